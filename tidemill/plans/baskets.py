@@ -100,6 +100,24 @@ def basket_combinations(lines: DataFrame, master: DataFrame, k: int = DEFAULT_K)
     return ranked.select("basket_rank", "order_count", "products")
 
 
+def approx_top_baskets(lines: DataFrame, master: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` most frequent baskets, counted by 64-bit fingerprint.
+
+    Baskets are counted by an xxhash64 fingerprint of the label array, so the counting
+    shuffle moves 8-byte keys instead of label arrays, with map-side partial counts. The
+    ``k`` winning fingerprints (a bounded, broadcast-sized set) then pick one label array
+    each by a semi-join. Counts are exact unless two distinct baskets share a fingerprint,
+    which for n baskets happens with probability about n^2 / 2^65.
+    """
+    baskets = order_baskets(lines, master).select(F.xxhash64("products").alias("fp"), "products")
+    counts = baskets.groupBy("fp").agg(F.count(F.lit(1)).alias("est_count"))
+    top = counts.orderBy(F.col("est_count").desc(), F.col("fp")).limit(k)
+    labels = baskets.join(F.broadcast(top.select("fp")), "fp", "left_semi").groupBy("fp").agg(
+        F.min("products").alias("products")
+    )
+    return labels.join(top, "fp").select("products", "est_count")
+
+
 def spread_products(top: DataFrame, width: int) -> DataFrame:
     """The wide layout: ``product_1 .. product_<width>`` beside the count, NULL-padded."""
     return top.select(
@@ -158,6 +176,10 @@ def resolve_material_ref_chains(master: DataFrame, max_rounds: int | None = None
     )
 
 
+def approx_top_baskets_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_top_baskets(*load_basket_tables(spark, root))
+
+
 def write_json_records(df: DataFrame, path: str) -> None:
     """One JSON object per row, NULL fields written out."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)

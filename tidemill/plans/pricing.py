@@ -162,7 +162,16 @@ def price_structure(conformed: DataFrame, product_master: DataFrame, division_li
     time) and sort-merge joins them otherwise.
     """
     keys = (*extra_keys, *GROUP)
-    stats = stats_from_histogram(price_histogram(_keyed(conformed), keys), keys)
+    return price_structure_from_histogram(
+        price_histogram(_keyed(conformed), keys), product_master, division_list, divisions, extra_keys
+    )
+
+
+def price_structure_from_histogram(hist: DataFrame, product_master: DataFrame, division_list: DataFrame,
+                                   divisions: Sequence[str] | None = None, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """The rounded, enriched report from a (group, price) histogram (see ``price_histogram``)."""
+    keys = (*extra_keys, *GROUP)
+    stats = stats_from_histogram(hist, keys)
     rounded = stats.select(
         *keys,
         round_half_even(F.col("min_price")).alias("min_price"),

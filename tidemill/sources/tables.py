@@ -19,10 +19,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read the Parquet files of table ``name`` under ``path`` as a file stream."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+def read_stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1,
+                      file_glob: str | None = None) -> DataFrame:
+    """Read Parquet files arriving in ``folder`` as a stream with table ``name``'s schema.
+
+    ``file_glob`` limits the files taken (``"<name>.parquet"`` reads one lake table out of a
+    lake folder); each trigger takes at most ``files_per_trigger`` new files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
+
+
+def lake_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Lake table ``name`` under ``root`` as a file stream."""
+    return read_stream_table(spark, root, name, file_glob=f"{name}.parquet")
