@@ -23,23 +23,14 @@ PRICE_DECIMAL = T.DecimalType(38, 13)
 
 
 def price_histogram(df: DataFrame, keys: Sequence[str], price: str = "unit_price", qty: str = "qty") -> DataFrame:
-    """Rows per group and distinct price: ``n_rows``, ``qty_sum`` (NULL as 0), ``price_sum``.
+    """Rows per group and distinct price: ``n_rows`` and ``qty_sum`` (NULL quantity as 0).
 
-    NULL prices form their own histogram row so that row counts stay exact.
+    NULL prices form their own histogram row so that row counts stay exact. The buffers
+    are fixed-width, so this stays a hash aggregation with map-side combine.
     """
     return df.groupBy(*keys, price).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.coalesce(F.col(qty), F.lit(0.0))).alias("qty_sum"),
-        F.sum(F.col(price).cast(PRICE_DECIMAL)).alias("price_sum"),
-    )
-
-
-def merge_histograms(hist: DataFrame, keys: Sequence[str], price: str = "unit_price") -> DataFrame:
-    """Add up histogram rows of the same group and price (for incremental maintenance)."""
-    return hist.groupBy(*keys, price).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("qty_sum").alias("qty_sum"),
-        F.sum("price_sum").alias("price_sum"),
     )
 
 
@@ -53,6 +44,8 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], price: str = "uni
     """
     p = F.col(price)
     n_price = F.when(p.isNotNull(), F.col("n_rows")).otherwise(F.lit(0))
+    # every row of a histogram bucket has the same price, so its exact sum is price * rows
+    bucket_sum = p.cast(PRICE_DECIMAL) * F.col("n_rows").cast(T.DecimalType(20, 0))
     by_price = Window.partitionBy(*keys).orderBy(p.asc_nulls_first())
     running = by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
@@ -72,7 +65,7 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], price: str = "uni
         F.sum("n_rows").alias("n_rows"),
         F.min(p).alias("min_price"),
         F.max(p).alias("max_price"),
-        (F.sum(F.when(p.isNotNull(), F.col("price_sum"))) / F.sum("_n")).alias("avg_exact"),
+        (F.sum(bucket_sum) / F.sum("_n")).alias("avg_exact"),
         ((F.max(F.when(holds(lo), p)).cast(PRICE_DECIMAL) + F.max(F.when(holds(hi), p)).cast(PRICE_DECIMAL))
          / 2).alias("median_exact"),
         best["price"].alias("mode_price"),

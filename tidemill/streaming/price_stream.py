@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.stats import PRICE_DECIMAL
 from tidemill.plans.pricing import GROUP, price_structure_from_histogram
 from tidemill.session import scratch_path
 from tidemill.sources.snapshots import SnapshotTable
@@ -21,10 +20,7 @@ from tidemill.sources.tables import lake_stream, read_table
 from tidemill.streaming.common import run_available, sub
 
 HIST_KEYS = (*GROUP, "unit_price")
-HIST_SCHEMA = (
-    "feed string, channel string, mat_no string, unit_price double, n_rows bigint, qty_sum double, "
-    "price_sum decimal(38,13)"
-)
+HIST_SCHEMA = "feed string, channel string, mat_no string, unit_price double, n_rows bigint, qty_sum double"
 
 
 def web_and_shop_rows(order_data: DataFrame) -> DataFrame:
@@ -46,7 +42,6 @@ def start_price_stream(order_stream: DataFrame, state_path: str, checkpoint: str
     running = web_and_shop_rows(order_stream).groupBy(*HIST_KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty_sum"),
-        F.sum(F.col("unit_price").cast(PRICE_DECIMAL)).alias("price_sum"),
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
