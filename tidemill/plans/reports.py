@@ -52,27 +52,27 @@ def header_rows(cells: DataFrame) -> DataFrame:
     return hdr.join(bounds, [*SHEET, "hdr_row"], "left")
 
 
-def report_header_columns(cells: DataFrame) -> DataFrame:
+def report_header_columns(cells: DataFrame, hdr: DataFrame | None = None) -> DataFrame:
     """Branch and unit of every measure column of every sheet with a header row.
 
     The branch is forward-filled from the row above the header (merged cells leave blanks),
     ``Branch_Code:`` and all spaces removed; the unit is the first parenthesised text of the
     header cell once dots are removed.
     """
-    hdr = header_rows(cells).where(F.col("first_sales").isNotNull())
+    hdr = (header_rows(cells) if hdr is None else hdr).where(F.col("first_sales").isNotNull())
     measure_cols = hdr.select(
         *SHEET, "hdr_row", F.explode(F.sequence("first_sales", "last_col")).alias("col_idx")
     )
     above = cells.join(hdr.select(*SHEET, "hdr_row"), list(SHEET)).where(
         F.col("row_idx") == F.col("hdr_row") - 1
-    ).select(*SHEET, "col_idx", F.col("value").alias("branch_raw"))
+    ).select(*SHEET, "col_idx", F.col("value").alias("branch_raw")).dropDuplicates([*SHEET, "col_idx"])
     grid = above.join(measure_cols.select(*SHEET, "col_idx", F.lit(True).alias("_measure")),
                       [*SHEET, "col_idx"], "full")
     w = Window.partitionBy(*SHEET).orderBy("col_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = grid.withColumn("_branch", F.last("branch_raw", ignorenulls=True).over(w)).where(F.col("_measure"))
     header_text = cells.join(hdr.select(*SHEET, "hdr_row"), list(SHEET)).where(
         F.col("row_idx") == F.col("hdr_row")
-    ).select(*SHEET, "col_idx", F.col("value").alias("header"))
+    ).select(*SHEET, "col_idx", F.col("value").alias("header")).dropDuplicates([*SHEET, "col_idx"])
     cols = filled.join(header_text, [*SHEET, "col_idx"], "left")
     branch = F.regexp_replace(F.replace(F.col("_branch"), F.lit("Branch_Code:"), F.lit("")), " ", "")
     undotted = F.replace(F.col("header"), F.lit("."), F.lit(""))
@@ -82,13 +82,20 @@ def report_header_columns(cells: DataFrame) -> DataFrame:
 
 
 def report_measures_long(cells: DataFrame) -> DataFrame:
-    """Every present figure of every article row in a non-Total measure column, as a number."""
-    cols = report_header_columns(cells).where(~F.coalesce(F.col("branch_id").contains("Total"), F.lit(False)))
-    hdr = header_rows(cells).select(*SHEET, "hdr_row")
+    """Every present figure of every article row in a non-Total measure column, as a number.
+
+    Copies of a cell (same position) count once: the figures are de-duplicated by position
+    after the joins, the only place where a copy could change a result.
+    """
+    hdr_all = header_rows(cells)
+    cols = report_header_columns(cells, hdr_all).where(~F.coalesce(F.col("branch_id").contains("Total"), F.lit(False)))
+    hdr = hdr_all.select(*SHEET, "hdr_row")
     articles = cells.where((F.col("col_idx") == 0) & (F.col("cell_type") == "int")).join(hdr, list(SHEET)).where(
         F.col("row_idx") > F.col("hdr_row")
     ).select(*SHEET, "row_idx", F.col("value").alias("shop_barcode"))
-    figures = cells.join(articles, [*SHEET, "row_idx"]).join(cols, [*SHEET, "col_idx"])
+    figures = cells.select(*SHEET, "row_idx", "col_idx", "value").join(articles, [*SHEET, "row_idx"]).join(
+        cols, [*SHEET, "col_idx"]
+    ).dropDuplicates([*SHEET, "row_idx", "col_idx"])
     return figures.select(
         *SHEET, "row_idx", "shop_barcode", "branch_id", "unit", F.col("value").try_cast("double").alias("value")
     )
@@ -120,18 +127,23 @@ def report_sheet_errors(cells: DataFrame) -> DataFrame:
 def normalize_sales_report(cells: DataFrame) -> DataFrame:
     """Tidy rows per sheet, article and branch: qty, amount and the period end as sale_date.
 
-    Rejected sheets (see :func:`report_sheet_errors`) yield nothing. The pivot of units into
-    columns is an aggregation with a fixed unit list, safe because duplicates reject the sheet.
+    Measures are computed once: counted per (article, branch, unit) to find repeats and
+    pivoted into ``qty`` and ``amount`` per (article, branch). Sheets that lack a period,
+    a readable date or a header, or repeat a measure, yield nothing (see
+    :func:`report_sheet_errors`); the per-sheet verdict is a small table joined back.
     """
-    cells = distinct_cells(cells)
-    good = report_period_end(cells).join(report_sheet_errors(cells), list(SHEET), "left_anti")
-    m = report_measures_long(cells).join(good.select(*SHEET, "period_end"), list(SHEET))
-    out = m.groupBy(*SHEET, "shop_barcode", "branch_id").agg(
-        F.max(F.when(F.col("unit") == "Qty", F.col("value"))).alias("qty"),
-        F.max(F.when(F.col("unit") == "THB", F.col("value"))).alias("amount"),
-        F.any_value("period_end").alias("sale_date"),
+    per_unit = report_measures_long(cells).groupBy(*SHEET, "shop_barcode", "branch_id", "unit").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("value").alias("_v")
+    )
+    per_branch = per_unit.groupBy(*SHEET, "shop_barcode", "branch_id").agg(
+        F.max("_n").alias("_max_n"),
+        F.max(F.when(F.col("unit") == "Qty", F.col("_v"))).alias("qty"),
+        F.max(F.when(F.col("unit") == "THB", F.col("_v"))).alias("amount"),
     )
-    return out
+    repeated = per_branch.where(F.col("_max_n") > 1).select(*SHEET).distinct()
+    dated = report_period_end(cells).where(F.col("period_end").isNotNull()).join(repeated, list(SHEET), "left_anti")
+    out = per_branch.join(dated.select(*SHEET, F.col("period_end").alias("sale_date")), list(SHEET))
+    return out.select(*SHEET, "shop_barcode", "branch_id", "qty", "amount", "sale_date")
 
 
 def write_tidy_rows(rows: DataFrame, path: str) -> None:
@@ -143,7 +155,7 @@ def write_tidy_rows(rows: DataFrame, path: str) -> None:
 # Jobs over a lake folder.
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_cells(load_cells(spark, root))
+    return load_cells(spark, root)
 
 
 def normalize_sales_report_job(spark: SparkSession, root: str) -> DataFrame:
