@@ -11,15 +11,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[8]", app_name: str = "tidemill", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[8]", app_name: str = "tidemill", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions from runtime sizes, and its
     skew-join split handles hot keys that survive the explicit salting in the jobs.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
