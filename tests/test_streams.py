@@ -26,9 +26,12 @@ def _split(src, parts, order=None, shuffle_seed=None):
 
 
 def _feed(folder, slices, start):
+    """Write slices as files whose modification times follow their order (the stream's arrival order)."""
     os.makedirs(folder, exist_ok=True)
     for k, s in enumerate(slices, start=start):
-        pq.write_table(s, os.path.join(folder, f"{k:04d}.parquet"))
+        path = os.path.join(folder, f"{k:04d}.parquet")
+        pq.write_table(s, path)
+        os.utime(path, (1_700_000_000 + 10 * k, 1_700_000_000 + 10 * k))
 
 
 def _run_twice(spark, workdir, src, table, parts, run, **split):

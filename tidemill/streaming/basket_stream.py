@@ -1,11 +1,11 @@
 """Basket counts kept current while web order lines stream in.
 
 An order's lines may arrive in several micro-batches, so an order's basket is only known
-from all of its lines. Spark's state store keeps, per order, the running quantity of each
-current SKU (a streaming aggregation on (order, SKU)); each micro-batch re-labels the
-orders it touched from the stored per-order items and replaces their baskets in a
-snapshot table keyed by order. Basket frequency is a count over that table, so an order
-is counted once, under the basket of all its lines, and replaying a batch changes nothing.
+from all of its lines. Spark's state store keeps each order's described lines (a streaming
+aggregation by order); every micro-batch receives the full line list of the orders it
+touched, labels them into baskets and appends those baskets to a log under its batch id.
+Basket frequency counts each order once, under its latest basket, so nothing is counted
+twice and a replayed batch (which overwrites its own folder) changes nothing.
 """
 
 from __future__ import annotations
@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from tidemill.functions.text import item_label
 from tidemill.plans.baskets import usable_master
 from tidemill.session import scratch_path
-from tidemill.sources.snapshots import SnapshotTable
 from tidemill.sources.tables import lake_stream, read_table
-from tidemill.streaming.common import run_available, sub
+from tidemill.streaming.common import latest_by_key, read_log, run_available, sub, write_batch
 
-ITEM_SCHEMA = "order_no string, sku string, description string, quantity double"
 BASKET_SCHEMA = "order_no string, products array<string>"
 
 
@@ -37,42 +35,37 @@ def described_line_stream(lines: DataFrame, master: DataFrame) -> DataFrame:
     return canon.join(desc, "sku", "inner").where(F.col("description").isNotNull() & F.col("sku").isNotNull())
 
 
-def baskets_of(items: DataFrame) -> DataFrame:
-    """Basket per order from (order, SKU, description, summed quantity) items."""
+def baskets_of(lines: DataFrame) -> DataFrame:
+    """Basket per order from its described lines (order_no, sku, description, quantity)."""
+    items = lines.groupBy("order_no", "sku").agg(
+        F.any_value("description").alias("description"),
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"),
+    )
     labelled = items.withColumn("label", item_label(F.col("description"), F.col("sku"), F.col("quantity")))
     return labelled.groupBy("order_no").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("sku", "label"))), lambda s: s["label"]).alias("products")
     )
 
 
-def start_basket_stream(line_stream: DataFrame, master: DataFrame, work_dir: str) -> SnapshotTable:
-    """Process the available lines; returns the per-order basket table."""
-    spark = line_stream.sparkSession
-    items = SnapshotTable(spark, sub(work_dir, "items"), ["order_no", "sku"])
-    baskets = SnapshotTable(spark, sub(work_dir, "baskets"), ["order_no"])
-    for table, schema in ((items, ITEM_SCHEMA), (baskets, BASKET_SCHEMA)):
-        if not table.exists():
-            table.create(schema)
-    running = described_line_stream(line_stream, master).groupBy("order_no", "sku").agg(
-        F.any_value("description").alias("description"),
-        F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"),
+def start_basket_stream(line_stream: DataFrame, master: DataFrame, log_dir: str, checkpoint: str) -> None:
+    """Process the available lines, appending the baskets of touched orders to ``log_dir``."""
+    per_order = described_line_stream(line_stream, master).groupBy("order_no").agg(
+        F.collect_list(F.struct("sku", "description", "quantity")).alias("lines")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        items.upsert(batch)
-        touched = batch.select("order_no").distinct()
-        current = items.read().join(touched, "order_no", "left_semi")
-        baskets.replace_groups(baskets_of(current), touched, ["order_no"])
-        batch.unpersist()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select("order_no", F.explode("lines").alias("l")).select("order_no", "l.*")
+        write_batch(baskets_of(lines), log_dir, batch_id)
 
-    run_available(running.writeStream.outputMode("update").foreachBatch(merge), sub(work_dir, "checkpoint"))
-    return baskets
+    run_available(per_order.writeStream.outputMode("update").foreachBatch(append), checkpoint)
 
 
 def basket_frequency_stream(line_stream: DataFrame, master: DataFrame, work_dir: str) -> DataFrame:
     """Process the available lines and return orders per distinct basket."""
-    baskets = start_basket_stream(line_stream, master, work_dir).read()
+    spark = line_stream.sparkSession
+    log_dir = sub(work_dir, "basket_log")
+    start_basket_stream(line_stream, master, log_dir, sub(work_dir, "checkpoint"))
+    baskets = latest_by_key(read_log(spark, log_dir, BASKET_SCHEMA), ["order_no"])
     return baskets.groupBy("products").agg(F.count(F.lit(1)).alias("order_count"))
 
 

@@ -18,32 +18,18 @@ from pyspark.sql import functions as F
 from tidemill.operators.fifo import DEFAULT_CHUNK, fifo_match
 from tidemill.session import scratch_path
 from tidemill.sources.tables import lake_stream
-from tidemill.streaming.common import run_available, sub
+from tidemill.streaming.common import committed_batches, run_available, sub
 
 CARRY_SCHEMA = "ID long, PRODORDER string, magnitude double"
 
 
-def _batches(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int = DEFAULT_CHUNK) -> str:
     """Process the available postings; returns the folder of emitted pairs."""
     spark = ledger_stream.sparkSession
     carry_dir, pairs_dir = sub(work_dir, "unclaimed"), sub(work_dir, "pairs")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        earlier = [b for b in _batches(spark, carry_dir) if b < batch_id]
+        earlier = [b for b in committed_batches(spark, carry_dir) if b < batch_id]
         carry = (spark.read.parquet(os.path.join(carry_dir, f"batch={earlier[-1]}")) if earlier
                  else spark.createDataFrame([], CARRY_SCHEMA))
         rows = batch.where(F.col("QUANTITY").isNotNull() & (F.col("QUANTITY") != 0)).select(
@@ -67,7 +53,7 @@ def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int
 
 def read_pairs(spark: SparkSession, pairs_dir: str) -> DataFrame:
     """All pairs emitted so far (one folder per committed batch)."""
-    done = _batches(spark, pairs_dir)
+    done = committed_batches(spark, pairs_dir)
     if not done:
         return spark.createDataFrame([], "prodorder string, minus_id long, plus_id long")
     paths = [os.path.join(pairs_dir, f"batch={b}") for b in done]

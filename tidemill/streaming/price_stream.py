@@ -1,11 +1,11 @@
 """Web and shop price structure kept current while order rows stream in.
 
 Rows arrive in load order (``UPDATED_AT``), often long after their order date; every row
-counts, whatever its date, so there is no watermark. The stream keeps one running
-histogram row per (feed, channel, SKU, price) in Spark's state store; each micro-batch
-replaces the changed histogram rows in a snapshot table (a replace, so a replayed batch
-changes nothing), and the report is computed from the histogram, whose size is bounded
-by distinct prices, not by rows.
+counts, whatever its date, so there is no watermark. Spark's state store keeps one running
+histogram row per (feed, channel, SKU, price). Each micro-batch appends the histogram rows
+it changed to a log under its batch id (a replay overwrites the same folder), so a batch
+writes only what changed; the report reads the latest row per histogram key, whose count
+is bounded by distinct prices, not by rows.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from tidemill.plans.pricing import GROUP, price_structure_from_histogram
 from tidemill.session import scratch_path
-from tidemill.sources.snapshots import SnapshotTable
 from tidemill.sources.tables import lake_stream, read_table
-from tidemill.streaming.common import run_available, sub
+from tidemill.streaming.common import latest_by_key, read_log, run_available, sub, write_batch
 
-HIST_KEYS = (*GROUP, "unit_price")
+HIST_KEYS = [*GROUP, "unit_price"]
 HIST_SCHEMA = "feed string, channel string, mat_no string, unit_price double, n_rows bigint, qty_sum double"
 
 
@@ -33,29 +32,29 @@ def web_and_shop_rows(order_data: DataFrame) -> DataFrame:
     ).where(F.col("channel").isNotNull() & F.col("mat_no").isNotNull())
 
 
-def start_price_stream(order_stream: DataFrame, state_path: str, checkpoint: str) -> SnapshotTable:
-    """Run the stream over what is available and return the histogram table it maintains."""
-    spark = order_stream.sparkSession
-    hist_table = SnapshotTable(spark, state_path, HIST_KEYS)
-    if not hist_table.exists():
-        hist_table.create(HIST_SCHEMA)
+def start_price_stream(order_stream: DataFrame, log_dir: str, checkpoint: str) -> None:
+    """Run the stream over what is available, appending changed histogram rows to ``log_dir``."""
     running = web_and_shop_rows(order_stream).groupBy(*HIST_KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty_sum"),
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        hist_table.upsert(batch)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(*HIST_KEYS, "n_rows", "qty_sum"), log_dir, batch_id)
 
-    run_available(running.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return hist_table
+    run_available(running.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+
+
+def current_histogram(spark: SparkSession, log_dir: str) -> DataFrame:
+    return latest_by_key(read_log(spark, log_dir, HIST_SCHEMA), HIST_KEYS)
 
 
 def price_structure_stream(spark: SparkSession, order_stream: DataFrame, product_master: DataFrame,
                            divisions: DataFrame, work_dir: str) -> DataFrame:
     """Process the available order rows and return the current report."""
-    hist = start_price_stream(order_stream, sub(work_dir, "histogram"), sub(work_dir, "checkpoint")).read()
-    return price_structure_from_histogram(hist, product_master, divisions)
+    log_dir = sub(work_dir, "histogram_log")
+    start_price_stream(order_stream, log_dir, sub(work_dir, "checkpoint"))
+    return price_structure_from_histogram(current_histogram(spark, log_dir), product_master, divisions)
 
 
 def price_structure_stream_job(spark: SparkSession, root: str) -> DataFrame:

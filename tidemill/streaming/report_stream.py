@@ -1,50 +1,57 @@
 """Sales report sheets normalised as their cells stream in.
 
-A sheet's cells may arrive in several micro-batches and in any order, and a sheet can
-only be normalised from all of its cells. Each batch adds its cells to a cell table
-(one cell per position, so replays and copies add nothing), re-normalises only the
-sheets it touched from all their stored cells, and replaces those sheets' rows in the
-output table.
+A sheet's cells may arrive in several micro-batches and in any order, and a sheet can only
+be normalised from all of its cells. Each micro-batch appends its cells to a cell log,
+re-normalises only the sheets it touched (from all their logged cells, copies counted
+once) and appends their tidy rows plus a record of every touched sheet to logs under its
+batch id. The current table takes, per sheet, the rows of the latest batch that touched
+it, so a sheet's rows are replaced, not appended, and a replayed batch, which overwrites
+its own folders, changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemill.plans.reports import SHEET, distinct_cells, normalize_sales_report
+from tidemill.plans.reports import SHEET, normalize_sales_report
 from tidemill.session import scratch_path
-from tidemill.sources.snapshots import SnapshotTable
 from tidemill.sources.tables import lake_stream
-from tidemill.streaming.common import run_available, sub
+from tidemill.streaming.common import read_log, run_available, sub, write_batch
 
 CELL_SCHEMA = "doc_id string, sheet string, row_idx int, col_idx int, value string, cell_type string"
 TIDY_SCHEMA = (
     "doc_id string, sheet string, shop_barcode string, branch_id string, qty double, amount double, sale_date date"
 )
+TOUCHED_SCHEMA = "doc_id string, sheet string"
 
 
-def start_report_stream(cell_stream: DataFrame, work_dir: str) -> SnapshotTable:
+def start_report_stream(cell_stream: DataFrame, work_dir: str) -> None:
     spark = cell_stream.sparkSession
-    cells = SnapshotTable(spark, sub(work_dir, "cells"), [*SHEET, "row_idx", "col_idx"])
-    tidy = SnapshotTable(spark, sub(work_dir, "tidy"), [*SHEET, "shop_barcode", "branch_id"])
-    for table, schema in ((cells, CELL_SCHEMA), (tidy, TIDY_SCHEMA)):
-        if not table.exists():
-            table.create(schema)
+    cells_log, tidy_log, touched_log = sub(work_dir, "cells"), sub(work_dir, "tidy"), sub(work_dir, "touched")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        new = distinct_cells(batch).persist()
-        cells.upsert(new)
-        touched = new.select(*SHEET).distinct()
-        sheet_cells = cells.read().join(touched, list(SHEET), "left_semi")
-        tidy.replace_groups(normalize_sales_report(sheet_cells), touched, list(SHEET))
-        new.unpersist()
+        write_batch(batch.dropDuplicates([*SHEET, "row_idx", "col_idx"]), cells_log, batch_id)
+        logged = read_log(spark, cells_log, CELL_SCHEMA)
+        touched = logged.where(F.col("batch_id") == batch_id).select(*SHEET).distinct()
+        sheet_cells = logged.join(touched, list(SHEET), "left_semi").drop("batch_id")
+        write_batch(normalize_sales_report(sheet_cells), tidy_log, batch_id)
+        write_batch(touched, touched_log, batch_id)
 
     run_available(cell_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"))
-    return tidy
+
+
+def current_rows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Per sheet, the tidy rows written by the latest batch that touched it."""
+    touched = read_log(spark, sub(work_dir, "touched"), TOUCHED_SCHEMA)
+    latest = touched.groupBy(*SHEET).agg(F.max("batch_id").alias("batch_id"))
+    rows = read_log(spark, sub(work_dir, "tidy"), TIDY_SCHEMA)
+    return rows.join(latest, [*SHEET, "batch_id"], "left_semi").drop("batch_id")
 
 
 def sales_report_stream(cell_stream: DataFrame, work_dir: str) -> DataFrame:
-    return start_report_stream(cell_stream, work_dir).read()
+    start_report_stream(cell_stream, work_dir)
+    return current_rows(cell_stream.sparkSession, work_dir)
 
 
 def sales_report_stream_job(spark: SparkSession, root: str) -> DataFrame:
