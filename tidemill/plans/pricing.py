@@ -183,12 +183,20 @@ def price_structure_from_histogram(hist: DataFrame, product_master: DataFrame, d
     master = product_master.select(
         F.col("SKU_ID").alias("mat_no"), F.col("DIVISION_NAME").alias("division"), F.col("SHORTNAME").alias("mat_desc")
     )
+    enriched = filter_divisions(rounded.join(master, "mat_no", "inner"), division_list, divisions)
+    return enriched.select(*extra_keys, "feed", "channel", "division", "mat_no", "mat_desc", *STAT_COLUMNS)
+
+
+def filter_divisions(df: DataFrame, division_list: DataFrame, divisions: Sequence[str] | None = None) -> DataFrame:
+    """Rows whose ``division`` is chosen; ``None`` chooses every name in ``division_list``.
+
+    A semi-join, so a name listed twice does not duplicate rows and a NULL division drops.
+    """
     if divisions is None:
         chosen = division_list.select(F.col("DIVISION_NAME").alias("division"))
     else:
         chosen = division_list.sparkSession.createDataFrame([(d,) for d in divisions], "division string")
-    enriched = rounded.join(master, "mat_no", "inner").join(chosen, "division", "left_semi")
-    return enriched.select(*extra_keys, "feed", "channel", "division", "mat_no", "mat_desc", *STAT_COLUMNS)
+    return df.join(chosen, "division", "left_semi")
 
 
 def price_structure_report(tables: dict[str, DataFrame], start=None, end=None, feeds: Sequence[str] | None = None,

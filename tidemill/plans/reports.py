@@ -10,10 +10,11 @@ and one header row) goes through a window, never the sheet's article rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.dates import period_end
+from tidemill.operators.relational import window_ffill
 from tidemill.sources.tables import read_table
 
 SHEET = ("doc_id", "sheet")
@@ -68,8 +69,7 @@ def report_header_columns(cells: DataFrame, hdr: DataFrame | None = None) -> Dat
     ).select(*SHEET, "col_idx", F.col("value").alias("branch_raw")).dropDuplicates([*SHEET, "col_idx"])
     grid = above.join(measure_cols.select(*SHEET, "col_idx", F.lit(True).alias("_measure")),
                       [*SHEET, "col_idx"], "full")
-    w = Window.partitionBy(*SHEET).orderBy("col_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = grid.withColumn("_branch", F.last("branch_raw", ignorenulls=True).over(w)).where(F.col("_measure"))
+    filled = window_ffill(grid, "branch_raw", list(SHEET), "col_idx", out="_branch").where(F.col("_measure"))
     header_text = cells.join(hdr.select(*SHEET, "hdr_row"), list(SHEET)).where(
         F.col("row_idx") == F.col("hdr_row")
     ).select(*SHEET, "col_idx", F.col("value").alias("header")).dropDuplicates([*SHEET, "col_idx"])

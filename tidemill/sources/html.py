@@ -219,3 +219,16 @@ _unescape = F.pandas_udf(_unescape_series, T.StringType())
 def decode_entities(c: Column) -> Column:
     """HTML character references decoded; text without ``&`` is passed through untouched."""
     return F.when(c.contains("&"), _unescape(c)).otherwise(c)
+
+
+def scan_html_attrs(pages: DataFrame, selectors: dict[str, tuple[str, str, bool, str]]) -> DataFrame:
+    """One column per selector: ``name -> (tag, data-item-id, prefix match, attribute)``.
+
+    The value is the decoded attribute of the first matching tag, '' when the tag has no
+    such attribute, and NULL when no tag matches.
+    """
+    cols = []
+    for name, (tag, item_id, prefix, attr) in selectors.items():
+        t = first_tag(F.col("html"), tag, item_id, prefix)
+        cols.append(F.when(t != "", decode_entities(F.coalesce(attribute(t, attr), F.lit("")))).alias(name))
+    return pages.select("*", *cols)
