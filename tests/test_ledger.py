@@ -97,3 +97,12 @@ def test_approx_orders_within_five_percent(spark, sf001):
     approx = {r.material: r.est_orders for r in ledger.approx_orders_per_material_job(spark, sf001).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+def test_net_production_per_material(spark, sf001):
+    rows = [(1, "P1", "M", 5.0), (2, "P1", "M", -5.0), (3, "P1", "M", 3.0), (4, "P2", "N", None), (5, "P2", None, 1.0)]
+    got = {r.material: (r.n_postings, r.n_orders, r.net_quantity)
+           for r in ledger.net_production_per_material(_ledger(spark, rows)).collect()}
+    assert got == {"M": (1, 1, 3.0), "N": (1, 1, 0.0)}
+    df = ledger.net_production_per_material_job(spark, sf001)
+    assert diff(df, duck(sf001, reference_sql("net_production_per_material"))) is None

@@ -116,6 +116,21 @@ def cancellation_summary_per_order(ledger: DataFrame, pairs: DataFrame | None =
     )
 
 
+def net_production_per_material(ledger: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per material: postings that stand once matched pairs are removed, and their net quantity.
+
+    Planners read production per material from this instead of summing raw postings, where
+    a wrong entry and its cancellation would both show. NULL quantities count 0; postings
+    without a material are left out.
+    """
+    net = ledger_net_of_cancellations(ledger, pairs).where(F.col("MATERIAL").isNotNull())
+    return net.groupBy(F.col("MATERIAL").alias("material")).agg(
+        F.count(F.lit(1)).alias("n_postings"),
+        F.countDistinct("PRODORDER").alias("n_orders"),
+        F.sum(F.coalesce(F.col("QUANTITY"), F.lit(0.0))).alias("net_quantity"),
+    )
+
+
 def orders_per_material(ledger: DataFrame) -> DataFrame:
     """Distinct production orders per material (exact)."""
     return ledger.where(F.col("MATERIAL").isNotNull()).groupBy(F.col("MATERIAL").alias("material")).agg(
@@ -171,6 +186,10 @@ def ledger_net_of_cancellations_job(spark: SparkSession, root: str) -> DataFrame
     return ledger_net_of_cancellations(load_ledger(spark, root))
 
 
+def net_production_per_material_job(spark: SparkSession, root: str) -> DataFrame:
+    return net_production_per_material(load_ledger(spark, root))
+
+
 def approx_orders_per_material_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_orders_per_material(load_ledger(spark, root))
 

@@ -217,8 +217,11 @@ _unescape = F.pandas_udf(_unescape_series, T.StringType())
 
 
 def decode_entities(c: Column) -> Column:
-    """HTML character references decoded; text without ``&`` is passed through untouched."""
-    return F.when(c.contains("&"), _unescape(c)).otherwise(c)
+    """HTML character references decoded; text without ``&`` is passed through untouched.
+
+    Only text holding ``&`` reaches the Python decoder; all other rows hand it a NULL.
+    """
+    return F.coalesce(_unescape(F.when(c.contains("&"), c)), c)
 
 
 def scan_html_attrs(pages: DataFrame, selectors: dict[str, tuple[str, str, bool, str]]) -> DataFrame:
