@@ -1,63 +1,59 @@
 """Cancellation matching while ledger postings stream in ascending ID.
 
-A posting's pair depends only on lower IDs, so every pair is final once emitted. The
-carried state is the set of still-unclaimed positives: each micro-batch runs the FIFO
-match over (unclaimed positives so far) + (its own postings), emits pairs for its
-negatives, and stores the new unclaimed set. Outputs and state are written per batch id,
-so a replayed batch overwrites exactly what it wrote before, and nothing is lost or
-emitted twice.
+A posting's pair depends only on lower IDs, so every pair is final once emitted. Each
+micro-batch appends three logs under its batch id: its positive postings, the pairs of its
+negatives, and the positives those pairs claim. To match a batch, the unclaimed positives
+of earlier batches are read back only for the (order, magnitude) keys the batch cancels,
+and the FIFO match runs over them plus the batch. Writes are proportional to the batch; a
+replayed batch overwrites its own folders, so nothing is lost or emitted twice. Arrival
+must follow ID order, as the ledger's load order does.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.fifo import DEFAULT_CHUNK, fifo_match
 from tidemill.session import scratch_path
 from tidemill.sources.tables import lake_stream
-from tidemill.streaming.common import committed_batches, run_available, sub
+from tidemill.streaming.common import read_log, run_available, sub, write_batch
 
-CARRY_SCHEMA = "ID long, PRODORDER string, magnitude double"
+KEYS = ["PRODORDER", "magnitude"]
+POSITIVE_SCHEMA = "ID long, PRODORDER string, magnitude double"
+CLAIM_SCHEMA = "ID long"
+PAIR_SCHEMA = "prodorder string, minus_id long, plus_id long"
 
 
 def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int = DEFAULT_CHUNK) -> str:
     """Process the available postings; returns the folder of emitted pairs."""
     spark = ledger_stream.sparkSession
-    carry_dir, pairs_dir = sub(work_dir, "unclaimed"), sub(work_dir, "pairs")
+    pos_log, claim_log, pair_log = sub(work_dir, "positives"), sub(work_dir, "claims"), sub(work_dir, "pairs")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        earlier = [b for b in committed_batches(spark, carry_dir) if b < batch_id]
-        carry = (spark.read.parquet(os.path.join(carry_dir, f"batch={earlier[-1]}")) if earlier
-                 else spark.createDataFrame([], CARRY_SCHEMA))
         rows = batch.where(F.col("QUANTITY").isNotNull() & (F.col("QUANTITY") != 0)).select(
             "ID", "PRODORDER", F.abs("QUANTITY").alias("magnitude"),
             F.when(F.col("QUANTITY") > 0, 1).otherwise(-1).alias("sign"),
-        )
-        both = rows.unionByName(carry.withColumn("sign", F.lit(1))).persist()
-        pairs = fifo_match(both, ["PRODORDER", "magnitude"], "ID", "sign", chunk_size).persist()
-        pairs.select(F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id").write.mode("overwrite").parquet(
-            os.path.join(pairs_dir, f"batch={batch_id}")
-        )
-        claimed = pairs.where(F.col("plus_id").isNotNull()).select(F.col("plus_id").alias("ID"))
-        unclaimed = both.where(F.col("sign") > 0).join(claimed, "ID", "left_anti").select("ID", "PRODORDER", "magnitude")
-        unclaimed.write.mode("overwrite").parquet(os.path.join(carry_dir, f"batch={batch_id}"))
+        ).persist()
+        cancelled = rows.where(F.col("sign") < 0).select(*KEYS).distinct()
+        earlier_pos = read_log(spark, pos_log, POSITIVE_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
+        earlier_claims = read_log(spark, claim_log, CLAIM_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
+        carry = earlier_pos.join(cancelled, KEYS, "left_semi").join(earlier_claims, "ID", "left_anti")
+        both = rows.join(cancelled, KEYS, "left_semi").unionByName(carry.withColumn("sign", F.lit(1)))
+        pairs = fifo_match(both, KEYS, "ID", "sign", chunk_size).persist()
+        write_batch(pairs.select(F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id"), pair_log, batch_id)
+        write_batch(pairs.where(F.col("plus_id").isNotNull()).select(F.col("plus_id").alias("ID")), claim_log, batch_id)
+        write_batch(rows.where(F.col("sign") > 0).select("ID", *KEYS), pos_log, batch_id)
         pairs.unpersist()
-        both.unpersist()
+        rows.unpersist()
 
     run_available(ledger_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"))
-    return pairs_dir
+    return pair_log
 
 
 def read_pairs(spark: SparkSession, pairs_dir: str) -> DataFrame:
     """All pairs emitted so far (one folder per committed batch)."""
-    done = committed_batches(spark, pairs_dir)
-    if not done:
-        return spark.createDataFrame([], "prodorder string, minus_id long, plus_id long")
-    paths = [os.path.join(pairs_dir, f"batch={b}") for b in done]
-    return spark.read.schema("prodorder string, minus_id long, plus_id long").parquet(*paths)
+    return read_log(spark, pairs_dir, PAIR_SCHEMA).drop("batch_id")
 
 
 def match_cancellations_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
