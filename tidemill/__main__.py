@@ -2,8 +2,8 @@
 
     python -m tidemill price-report LAKE OUT --start 2024-01-01 --end 2024-01-31 [--feeds Online Offline]
     python -m tidemill price-monthly LAKE OUT
-    python -m tidemill baskets LAKE OUT [--k 1000]
-    python -m tidemill tidy-reports LAKE OUT
+    python -m tidemill baskets LAKE OUT [--k 1000]       (OUT/top as JSON records, OUT/master_conflicts)
+    python -m tidemill tidy-reports LAKE OUT [--workbooks FOLDER]   (OUT/rows, OUT/rejected_sheets)
     python -m tidemill sun-load LAKE TARGET
     python -m tidemill places LAKE OUT
     python -m tidemill job NAME LAKE OUT
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("price-monthly", "tidy-reports", "places"):
         q = sub.add_parser(name)
         q.add_argument("lake"), q.add_argument("out")
+        if name == "tidy-reports":
+            q.add_argument("--workbooks", help="read .xlsx workbooks from this folder instead of the cell table")
     b = sub.add_parser("baskets")
     b.add_argument("lake"), b.add_argument("out"), b.add_argument("--k", type=int, default=1000)
     s = sub.add_parser("sun-load")
@@ -66,12 +68,21 @@ def main(argv: list[str] | None = None) -> None:
     elif args.cmd == "baskets":
         from tidemill.plans import baskets
 
-        baskets.write_json_records(baskets.basket_combinations(*baskets.load_basket_tables(spark, args.lake), k=args.k),
-                                   args.out)
+        lines, master = baskets.load_basket_tables(spark, args.lake)
+        baskets.write_json_records(baskets.basket_combinations(lines, master, k=args.k), f"{args.out}/top")
+        conflicts = baskets.material_master_conflicts(master).where("conflicting")
+        baskets.write_json_records(conflicts, f"{args.out}/master_conflicts")
     elif args.cmd == "tidy-reports":
         from tidemill.plans import reports
 
-        reports.write_tidy_rows(reports.normalize_sales_report(reports.load_cells(spark, args.lake)), args.out)
+        if args.workbooks:
+            from tidemill.sources.workbooks import scan_sheet_cells
+
+            cells = scan_sheet_cells(spark, args.workbooks)
+        else:
+            cells = reports.load_cells(spark, args.lake)
+        reports.write_tidy_rows(reports.normalize_sales_report(cells), f"{args.out}/rows")
+        reports.report_sheet_errors(cells).write.mode("overwrite").parquet(f"{args.out}/rejected_sheets")
     elif args.cmd == "sun-load":
         from tidemill.plans import sun
         from tidemill.sources.snapshots import SnapshotTable
