@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -54,11 +54,26 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    # floats sort coarsely (3 places) after the exact columns, so tiny float noise does not reorder rows
+    exact = tuple((x is None, str(type(x)), x if x is not None else 0) for x in row if not isinstance(x, float))
+    coarse = tuple(round(x, 3) for x in row if isinstance(x, float))
+    return exact, coarse
+
+
 def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in df[list(columns)].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(sdf) -> pd.DataFrame:
@@ -73,9 +88,7 @@ def diff(spark_df, expected: pd.DataFrame, limit: int = 5) -> str | None:
     if missing:
         return f"reference lacks columns {missing}"
     a, b = rows_of(got, cols), rows_of(expected, cols)
-    if a == b:
+    if len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)):
         return None
-    sa, sb = pd.Series(a).value_counts(), pd.Series(b).value_counts()
-    only_a = [r for r in sa.index if sa[r] != sb.get(r, 0)][:limit]
-    only_b = [r for r in sb.index if sb[r] != sa.get(r, 0)][:limit]
-    return f"{len(a)} vs {len(b)} rows; spark-only {only_a}; reference-only {only_b}"
+    pairs = [(x, y) for x, y in zip(a, b) if not _same(x, y)][:limit]
+    return f"{len(a)} vs {len(b)} rows; first differing pairs (spark, reference): {pairs}"

@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 
 # Exact price arithmetic: a double converts to its shortest decimal text (up to 13 places
 # for computed averages), so sums are exact and do not depend on summation order, and a
-# mean or median that is exactly half a cent rounds the same on every run.
-PRICE_DECIMAL = T.DecimalType(38, 13)
+# mean or median that is exactly half a cent rounds the same on every run. Prices below
+# 10^12 and bucket counts below 10^12 keep every product and sum inside 38 digits, so
+# Spark never has to round them.
+PRICE_DECIMAL = T.DecimalType(25, 13)
+COUNT_DECIMAL = T.DecimalType(12, 0)
 
 
 def price_histogram(df: DataFrame, keys: Sequence[str], price: str = "unit_price", qty: str = "qty") -> DataFrame:
@@ -45,7 +48,7 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], price: str = "uni
     p = F.col(price)
     n_price = F.when(p.isNotNull(), F.col("n_rows")).otherwise(F.lit(0))
     # every row of a histogram bucket has the same price, so its exact sum is price * rows
-    bucket_sum = p.cast(PRICE_DECIMAL) * F.col("n_rows").cast(T.DecimalType(20, 0))
+    bucket_sum = p.cast(PRICE_DECIMAL) * F.col("n_rows").cast(COUNT_DECIMAL)
     by_price = Window.partitionBy(*keys).orderBy(p.asc_nulls_first())
     running = by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)

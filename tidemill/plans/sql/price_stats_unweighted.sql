@@ -1,4 +1,5 @@
 -- Unrounded count, min, mean, median and max of price per feed, channel and SKU, whole history.
+-- Mean and median are taken on exact decimal prices.
 WITH conformed AS (
 SELECT CASE WHEN ONLINE = 1 THEN 'Online' ELSE 'Offline' END AS feed,
        CASE WHEN ONLINE = 1 THEN WEB_NAME ELSE 'Offline' END AS channel,
@@ -18,9 +19,21 @@ UNION ALL
 SELECT 'Storefront', 'Storefront', bill_mat_no, bill_unit_price, CAST(bill_date AS TIMESTAMP), bill_qty
 FROM stf_order
 WHERE bill_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31' AND bill_unit_price > 0
+), keyed AS (
+  SELECT * FROM conformed WHERE channel IS NOT NULL AND mat_no IS NOT NULL
+), ranked AS (
+  SELECT feed, channel, mat_no, unit_price,
+         row_number() OVER (PARTITION BY feed, channel, mat_no ORDER BY unit_price) AS rn,
+         count(*) OVER (PARTITION BY feed, channel, mat_no) AS cnt
+  FROM keyed WHERE unit_price IS NOT NULL
+), med AS (
+  SELECT feed, channel, mat_no,
+         (sum(CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(25,13))) FILTER (WHERE rn = (cnt + 1) // 2)
+          + sum(CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(25,13))) FILTER (WHERE rn = cnt // 2 + 1)) / 2 AS median_price
+  FROM ranked GROUP BY ALL
 )
-SELECT feed, channel, mat_no, count(*) AS n_rows, min(unit_price) AS min_price,
-       avg(unit_price) AS avg_price, median(unit_price) AS median_price, max(unit_price) AS max_price
-FROM conformed
-WHERE channel IS NOT NULL AND mat_no IS NOT NULL
-GROUP BY feed, channel, mat_no
+SELECT k.feed, k.channel, k.mat_no, count(*) AS n_rows, min(k.unit_price) AS min_price,
+       sum(CAST(CAST(k.unit_price AS VARCHAR) AS DECIMAL(25,13))) / count(k.unit_price) AS avg_price,
+       any_value(m.median_price) AS median_price, max(k.unit_price) AS max_price
+FROM keyed k LEFT JOIN med m USING (feed, channel, mat_no)
+GROUP BY k.feed, k.channel, k.mat_no
