@@ -37,8 +37,10 @@ def test_no_cartesian_product_and_python_only_for_pages(spark, sf001, name):
 
 
 def test_window_and_validity_filters_reach_the_scan(spark, sf001):
-    plan = _plan(pricing.conform_price_feeds_job(spark, sf001))
+    conformed = pricing.conform_price_feeds(pricing.load_feed_tables(spark, sf001), "2024-01-01", "2024-01-31")
+    plan = _plan(conformed)
     assert "PushedFilters: [IsNotNull(ORDER_CDATE), IsNotNull(AMOUNT), GreaterThanOrEqual(ORDER_CDATE" in plan
+    assert "LessThan(ORDER_CDATE,2024-02-01T00:00)" in plan and "LessThanOrEqual(sale_date,2024-01-31)" in plan
     assert "GreaterThan(unit_price,0.0)" in plan and "GreaterThan(bill_unit_price,0.0)" in plan
 
 

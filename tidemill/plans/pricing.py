@@ -10,7 +10,6 @@ combined, so a web shop literally called ``Offline`` never merges with the shop
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,8 +29,6 @@ GROUP = ("feed", "channel", "mat_no")
 STAT_COLUMNS = ("min_price", "max_price", "avg_price", "median_price", "mode_price")
 CONFORMED_SCHEMA = "feed string, channel string, mat_no string, unit_price double, sale_date timestamp_ntz, qty double"
 
-# Window used when a job is run over a whole lake: the full span of the sale history.
-HISTORY_START, HISTORY_END = dt.date(2022, 1, 1), dt.date(2024, 12, 31)
 
 
 @dataclass(frozen=True)
@@ -230,16 +227,22 @@ def skus_missing_from_master(conformed: DataFrame, product_master: DataFrame) ->
     )
 
 
-def rejected_feed_rows(tables: dict[str, DataFrame], start, end) -> DataFrame:
+def rejected_feed_rows(tables: dict[str, DataFrame], start=None, end=None) -> DataFrame:
     """Feed rows the report drops, each with the first rule it fails.
 
-    Rows considered: a NULL sale time or one inside the window. Rules in order: ``no_date``;
+    Rows considered: a NULL sale time or one inside the window (every row when both ends
+    are ``None``). Rules in order: ``no_date``;
     ``bad_flag`` and ``amount_not_positive`` for ``order_data`` or ``price_not_positive``
     for the others; then ``no_sku`` and, for Online, ``no_channel``.
     """
+    whole = start is None and end is None
+
+    def considered_rows(date: F.Column, dtype: T.DataType) -> F.Column:
+        return F.lit(True) if whole else date.isNull() | in_whole_days(date, dtype, start, end)
+
     od = tables["order_data"]
     flag = F.col("ONLINE")
-    considered = F.col("ORDER_CDATE").isNull() | in_whole_days(F.col("ORDER_CDATE"), T.TimestampNTZType(), start, end)
+    considered = considered_rows(F.col("ORDER_CDATE"), T.TimestampNTZType())
     reason = (
         F.when(F.col("ORDER_CDATE").isNull(), "no_date")
         .when(flag.isNull() | ~flag.isin(0, 1), "bad_flag")
@@ -264,7 +267,7 @@ def rejected_feed_rows(tables: dict[str, DataFrame], start, end) -> DataFrame:
             .when(F.col(spec.mat_no).isNull(), "no_sku")
         )
         parts.append(
-            tables[spec.table].where(date.isNull() | in_whole_days(date, dtype, start, end)).select(
+            tables[spec.table].where(considered_rows(date, dtype)).select(
                 F.lit(spec.name).alias("feed"), F.col(spec.mat_no).alias("mat_no"), price.alias("unit_price"),
                 date.cast(T.TimestampNTZType()).alias("sale_date"), F.col(spec.qty).alias("qty"), reason.alias("reason"),
             )
@@ -297,10 +300,10 @@ def approx_median_price(conformed: DataFrame) -> DataFrame:
     return approx_median(rows, GROUP)
 
 
-# Jobs over a lake folder: the whole sale history as window, all feeds, all listed divisions.
+# Jobs over a lake folder: every dated sale row, all feeds, all listed divisions.
 
 def conform_price_feeds_job(spark: SparkSession, root: str) -> DataFrame:
-    return conform_price_feeds(load_feed_tables(spark, root), HISTORY_START, HISTORY_END)
+    return conform_price_feeds(load_feed_tables(spark, root))
 
 
 def price_stats_unweighted_job(spark: SparkSession, root: str) -> DataFrame:
@@ -312,16 +315,17 @@ def weighted_mode_price_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_structure_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return price_structure_report(load_feed_tables(spark, root), HISTORY_START, HISTORY_END)
+    tables = load_feed_tables(spark, root)
+    return price_structure(conform_price_feeds(tables), tables["product_master"], tables["divisions"])
 
 
 def skus_missing_from_master_job(spark: SparkSession, root: str) -> DataFrame:
     tables = load_feed_tables(spark, root)
-    return skus_missing_from_master(conform_price_feeds(tables, HISTORY_START, HISTORY_END), tables["product_master"])
+    return skus_missing_from_master(conform_price_feeds(tables), tables["product_master"])
 
 
 def rejected_feed_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return rejected_feed_rows(load_feed_tables(spark, root), HISTORY_START, HISTORY_END)
+    return rejected_feed_rows(load_feed_tables(spark, root))
 
 
 def price_structure_monthly_job(spark: SparkSession, root: str) -> DataFrame:

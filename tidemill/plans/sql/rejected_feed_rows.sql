@@ -1,4 +1,4 @@
--- Feed rows the report drops over the whole history, with the first rule each fails.
+-- Feed rows the report drops, with the first rule each fails.
 SELECT * FROM (
   SELECT CASE WHEN ONLINE = 1 THEN 'Online' WHEN ONLINE = 0 THEN 'Offline' END AS feed,
          MAT_NO AS mat_no, PRICE AS unit_price, ORDER_CDATE AS sale_date, QUANTITY AS qty,
@@ -8,26 +8,22 @@ SELECT * FROM (
               WHEN MAT_NO IS NULL THEN 'no_sku'
               WHEN ONLINE = 1 AND WEB_NAME IS NULL THEN 'no_channel' END AS reason
   FROM order_data
-  WHERE ORDER_CDATE IS NULL OR CAST(ORDER_CDATE AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
   UNION ALL
   SELECT 'Sell-Out', mat_no, unit_price, CAST(sale_date AS TIMESTAMP), qty,
          CASE WHEN sale_date IS NULL THEN 'no_date'
               WHEN unit_price IS NULL OR unit_price <= 0 THEN 'price_not_positive'
               WHEN mat_no IS NULL THEN 'no_sku' END
   FROM md_sell_out
-  WHERE sale_date IS NULL OR sale_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
   UNION ALL
   SELECT 'Mattress', mat_no, unit_price, order_cdate, qty,
          CASE WHEN order_cdate IS NULL THEN 'no_date'
               WHEN unit_price IS NULL OR unit_price <= 0 THEN 'price_not_positive'
               WHEN mat_no IS NULL THEN 'no_sku' END
   FROM mtts_order
-  WHERE order_cdate IS NULL OR CAST(order_cdate AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
   UNION ALL
   SELECT 'Storefront', bill_mat_no, bill_unit_price, CAST(bill_date AS TIMESTAMP), bill_qty,
          CASE WHEN bill_date IS NULL THEN 'no_date'
               WHEN bill_unit_price IS NULL OR bill_unit_price <= 0 THEN 'price_not_positive'
               WHEN bill_mat_no IS NULL THEN 'no_sku' END
   FROM stf_order
-  WHERE bill_date IS NULL OR bill_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
-) WHERE reason IS NOT NULL
+  ) WHERE reason IS NOT NULL
