@@ -141,3 +141,14 @@ def test_approx_median_rank_bound(spark, sf001):
         mid, tol = (r.n + 1) / 2, max(1.0, 0.01 * r.n)
         # some rank in [below + 1, upto] holds the value; it must come within tol of the middle
         assert r.below + 1 - tol <= mid <= r.upto + tol
+
+
+def test_price_mode_changes(spark, sf001):
+    rows = [_od("Shop", "A", 10.0, TS(2024, 1, 10), 1.0), _od("Shop", "A", 12.5, TS(2024, 3, 10), 1.0),
+            _od("Shop", "A", 11.0, TS(2024, 4, 1), 1.0)]
+    t = _tables(spark, rows, master=[("A", "BEDDING", "Pillow")], divisions=["BEDDING"])
+    got = [(r.month, r.prev_month, r.prev_mode_price, r.mode_change)
+           for r in pricing.price_mode_changes(pricing.price_structure_monthly(t)).orderBy("month").collect()]
+    assert got == [(dt.date(2024, 1, 1), None, None, None), (dt.date(2024, 3, 1), dt.date(2024, 1, 1), 10.0, 2.5),
+                   (dt.date(2024, 4, 1), dt.date(2024, 3, 1), 12.5, -1.5)]
+    assert diff(pricing.price_mode_changes_job(spark, sf001), duck(sf001, reference_sql("price_mode_changes"))) is None

@@ -14,7 +14,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -288,6 +288,25 @@ def price_structure_monthly(tables: dict[str, DataFrame]) -> DataFrame:
     return price_structure(conformed, tables["product_master"], tables["divisions"], extra_keys=("month",))
 
 
+def price_mode_changes(monthly: DataFrame) -> DataFrame:
+    """Month-over-month movement of the weighted mode price per feed, channel and SKU.
+
+    For each month with a report row: the mode price, the mode price of the previous month
+    that has a row for the same feed, channel and SKU, and the change (NULL for the first
+    month). The window is partitioned by feed, channel and SKU and holds one row per month,
+    so its size is bounded by the number of months.
+    """
+    w = Window.partitionBy(*GROUP).orderBy("month")
+    prev = F.lag("mode_price").over(w)
+    prev_month = F.lag("month").over(w)
+    return monthly.select(
+        "month", *GROUP, "mode_price",
+        prev_month.alias("prev_month"),
+        prev.alias("prev_mode_price"),
+        round_half_even(F.col("mode_price") - prev).alias("mode_change"),
+    )
+
+
 def write_monthly(report: DataFrame, path: str) -> None:
     """Write monthly rows into a table partitioned by month; re-running a month replaces only it."""
     (report.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -332,5 +351,9 @@ def price_structure_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return price_structure_monthly(load_feed_tables(spark, root))
 
 
+def price_mode_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_mode_changes(price_structure_monthly_job(spark, root))
+
+
 def approx_median_price_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_median_price(conform_price_feeds_job(spark, root))
