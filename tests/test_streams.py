@@ -90,3 +90,19 @@ def test_place_stream(spark, sf001, workdir):
                      lambda s: place_stream.extract_places_stream(s, workdir + "/w"), order="fetched_at")
     assert out.count() == places.load_pages(spark, sf001).count()
     assert diff(out, duck(sf001, reference_sql("extract_places"))) is None
+
+
+def test_place_stream_keeps_running(spark, sf001, workdir):
+    slices = _split(os.path.join(sf001, "place_pages.parquet"), 2, order="fetched_at")
+    folder = os.path.join(workdir, "in")
+    _feed(folder, slices[:1], 0)
+    q = place_stream.start_place_stream(read_stream_table(spark, folder, "place_pages"), workdir + "/w", interval="1 second")
+    try:
+        q.processAllAvailable()
+        first = spark.read.parquet(workdir + "/w/records").count()
+        _feed(folder, slices[1:], 1)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert first == slices[0].num_rows
+    assert spark.read.parquet(workdir + "/w/records").count() == slices[0].num_rows + slices[1].num_rows

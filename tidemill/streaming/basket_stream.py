@@ -47,7 +47,8 @@ def baskets_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_basket_stream(line_stream: DataFrame, master: DataFrame, log_dir: str, checkpoint: str) -> None:
+def start_basket_stream(line_stream: DataFrame, master: DataFrame, log_dir: str, checkpoint: str,
+                        interval: str | None = None):
     """Process the available lines, appending the baskets of touched orders to ``log_dir``."""
     per_order = described_line_stream(line_stream, master).groupBy("order_no").agg(
         F.collect_list(F.struct("sku", "description", "quantity")).alias("lines")
@@ -57,7 +58,7 @@ def start_basket_stream(line_stream: DataFrame, master: DataFrame, log_dir: str,
         lines = batch.select("order_no", F.explode("lines").alias("l")).select("order_no", "l.*")
         write_batch(baskets_of(lines), log_dir, batch_id)
 
-    run_available(per_order.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    return run_available(per_order.writeStream.outputMode("update").foreachBatch(append), checkpoint, interval=interval)
 
 
 def basket_frequency_stream(line_stream: DataFrame, master: DataFrame, work_dir: str) -> DataFrame:

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_available(writer, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Start ``writer`` on everything available now, wait for it, and return the finished query.
+def run_available(writer, checkpoint: str, name: str | None = None, interval: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with its checkpoint and return the query.
 
-    With a saved checkpoint the query resumes where it stopped: files already taken are
-    not read again.
+    Without ``interval`` the query takes everything available now, is waited for and
+    returns finished. With an interval (``"1 minute"``) it keeps running, one micro-batch
+    per interval, and the running query is returned. Either way a saved checkpoint makes it
+    resume where it stopped: files already taken are not read again.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=interval) if interval else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     q = w.start()
+    if interval:
+        return q
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

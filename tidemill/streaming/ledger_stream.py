@@ -25,7 +25,8 @@ CLAIM_SCHEMA = "ID long"
 PAIR_SCHEMA = "prodorder string, minus_id long, plus_id long"
 
 
-def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int = DEFAULT_CHUNK) -> str:
+def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int = DEFAULT_CHUNK,
+                        interval: str | None = None) -> str:
     """Process the available postings; returns the folder of emitted pairs."""
     spark = ledger_stream.sparkSession
     pos_log, claim_log, pair_log = sub(work_dir, "positives"), sub(work_dir, "claims"), sub(work_dir, "pairs")
@@ -47,7 +48,7 @@ def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int
         pairs.unpersist()
         rows.unpersist()
 
-    run_available(ledger_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"))
+    run_available(ledger_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"), interval=interval)
     return pair_log
 
 

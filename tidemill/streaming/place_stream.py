@@ -15,12 +15,17 @@ from tidemill.sources.tables import lake_stream
 from tidemill.streaming.common import run_available, sub
 
 
+def start_place_stream(page_stream: DataFrame, work_dir: str, interval: str | None = None):
+    """Extract records of arriving pages into ``<work_dir>/records`` (a Parquet file sink)."""
+    records = extract_places(page_stream).select(*PLACE_COLUMNS)
+    sink = records.writeStream.format("parquet").option("path", sub(work_dir, "records")).outputMode("append")
+    return run_available(sink, sub(work_dir, "checkpoint"), interval=interval)
+
+
 def extract_places_stream(page_stream: DataFrame, work_dir: str) -> DataFrame:
     """Process the available pages; returns every record written so far."""
-    out = sub(work_dir, "records")
-    records = extract_places(page_stream).select(*PLACE_COLUMNS)
-    run_available(records.writeStream.format("parquet").option("path", out).outputMode("append"), sub(work_dir, "checkpoint"))
-    return page_stream.sparkSession.read.parquet(out)
+    start_place_stream(page_stream, work_dir)
+    return page_stream.sparkSession.read.parquet(sub(work_dir, "records"))
 
 
 def extract_places_stream_job(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ def web_and_shop_rows(order_data: DataFrame) -> DataFrame:
     ).where(F.col("channel").isNotNull() & F.col("mat_no").isNotNull())
 
 
-def start_price_stream(order_stream: DataFrame, log_dir: str, checkpoint: str) -> None:
+def start_price_stream(order_stream: DataFrame, log_dir: str, checkpoint: str, interval: str | None = None):
     """Run the stream over what is available, appending changed histogram rows to ``log_dir``."""
     running = web_and_shop_rows(order_stream).groupBy(*HIST_KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -42,7 +42,7 @@ def start_price_stream(order_stream: DataFrame, log_dir: str, checkpoint: str) -
     def append(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*HIST_KEYS, "n_rows", "qty_sum"), log_dir, batch_id)
 
-    run_available(running.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    return run_available(running.writeStream.outputMode("update").foreachBatch(append), checkpoint, interval=interval)
 
 
 def current_histogram(spark: SparkSession, log_dir: str) -> DataFrame:

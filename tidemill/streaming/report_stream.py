@@ -26,7 +26,7 @@ TIDY_SCHEMA = (
 TOUCHED_SCHEMA = "doc_id string, sheet string"
 
 
-def start_report_stream(cell_stream: DataFrame, work_dir: str) -> None:
+def start_report_stream(cell_stream: DataFrame, work_dir: str, interval: str | None = None):
     spark = cell_stream.sparkSession
     cells_log, tidy_log, touched_log = sub(work_dir, "cells"), sub(work_dir, "tidy"), sub(work_dir, "touched")
 
@@ -38,7 +38,7 @@ def start_report_stream(cell_stream: DataFrame, work_dir: str) -> None:
         write_batch(normalize_sales_report(sheet_cells), tidy_log, batch_id)
         write_batch(touched, touched_log, batch_id)
 
-    run_available(cell_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"))
+    return run_available(cell_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"), interval=interval)
 
 
 def current_rows(spark: SparkSession, work_dir: str) -> DataFrame:

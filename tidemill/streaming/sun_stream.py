@@ -28,7 +28,8 @@ def create_target(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, TARGET_KEYS).create(TARGET_SCHEMA)
 
 
-def start_sun_stream(page_stream: DataFrame, target: SnapshotTable, checkpoint: str) -> SnapshotTable:
+def start_sun_stream(page_stream: DataFrame, target: SnapshotTable, checkpoint: str,
+                     interval: str | None = None) -> SnapshotTable:
     """Upsert every available page into the existing ``target``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +43,7 @@ def start_sun_stream(page_stream: DataFrame, target: SnapshotTable, checkpoint:
         ).drop("_have")
         target.upsert(newer)
 
-    run_available(page_stream.writeStream.foreachBatch(merge), checkpoint)
+    run_available(page_stream.writeStream.foreachBatch(merge), checkpoint, interval=interval)
     return target
 
 
