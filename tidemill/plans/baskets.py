@@ -69,11 +69,12 @@ def basket_dropped_lines(lines: DataFrame, master: DataFrame) -> DataFrame:
 def order_sku_quantities(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Summed quantity and item label per order and current SKU.
 
-    Lines are hash-partitioned by order once; the per-(order, SKU) sum and the per-order
-    basket that follows both reuse that partitioning, so baskets cost one shuffle.
+    The sum is a partial aggregation shuffled on (order, SKU), so even an order holding a
+    large share of all lines is spread over tasks and pre-summed before the shuffle; the
+    per-order basket that follows only moves the order's distinct SKUs.
     """
     kept = _described_lines(lines, master).where(F.col("sku").isNotNull() & F.col("description").isNotNull())
-    summed = kept.repartition("order_no").groupBy("order_no", "sku").agg(
+    summed = kept.groupBy("order_no", "sku").agg(
         F.any_value("description").alias("description"),
         F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"),
     )
