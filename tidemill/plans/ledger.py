@@ -32,10 +32,20 @@ def cancelled_order_postings(ledger: DataFrame) -> DataFrame:
     return ledger.join(cancelled, "PRODORDER", "left_semi").select(*LEDGER_COLUMNS)
 
 
+def magnitude_key(quantity: F.Column) -> F.Column:
+    """The matching key of a quantity: the text of its absolute value.
+
+    Equal doubles have equal shortest text and different doubles different text, so the key
+    matches exactly; as a string it hashes the same in every operator, where a double key
+    would be normalised differently by joins and by explicit repartitioning and be shuffled twice.
+    """
+    return F.abs(quantity).cast("string")
+
+
 def _signed(ledger: DataFrame) -> DataFrame:
     """Postings that take part, reduced to orders and magnitudes that have a cancellation."""
     rows = ledger.where(F.col("QUANTITY").isNotNull() & (F.col("QUANTITY") != 0)).select(
-        "ID", "PRODORDER", F.abs("QUANTITY").alias("magnitude"),
+        "ID", "PRODORDER", magnitude_key(F.col("QUANTITY")).alias("magnitude"), "QUANTITY",
         F.when(F.col("QUANTITY") > 0, 1).otherwise(-1).alias("sign"),
     )
     keys = rows.where(F.col("sign") < 0).select("PRODORDER", "magnitude").distinct()
@@ -69,9 +79,11 @@ def reversal_candidates(ledger: DataFrame) -> DataFrame:
     """
     rows = _signed(ledger)
     minus = rows.where(F.col("sign") < 0).select("PRODORDER", "magnitude", F.col("ID").alias("minus_id"))
-    plus = rows.where(F.col("sign") > 0).select("PRODORDER", "magnitude", F.col("ID").alias("plus_id"))
+    plus = rows.where(F.col("sign") > 0).select(
+        "PRODORDER", "magnitude", F.col("ID").alias("plus_id"), F.col("QUANTITY").alias("quantity")
+    )
     joined = minus.join(plus, ["PRODORDER", "magnitude"]).where(F.col("plus_id") < F.col("minus_id"))
-    return joined.select(F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id", F.col("magnitude").alias("quantity"))
+    return joined.select(F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id", "quantity")
 
 
 def _claims(pairs: DataFrame) -> DataFrame:

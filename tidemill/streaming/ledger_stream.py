@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.fifo import DEFAULT_CHUNK, fifo_match
+from tidemill.plans.ledger import magnitude_key
 from tidemill.session import scratch_path
 from tidemill.sources.tables import lake_stream
 from tidemill.streaming.common import read_log, run_available, sub, write_batch
 
 KEYS = ["PRODORDER", "magnitude"]
-POSITIVE_SCHEMA = "ID long, PRODORDER string, magnitude double"
+POSITIVE_SCHEMA = "ID long, PRODORDER string, magnitude string"
 CLAIM_SCHEMA = "ID long"
 PAIR_SCHEMA = "prodorder string, minus_id long, plus_id long"
 
@@ -33,7 +34,7 @@ def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("QUANTITY").isNotNull() & (F.col("QUANTITY") != 0)).select(
-            "ID", "PRODORDER", F.abs("QUANTITY").alias("magnitude"),
+            "ID", "PRODORDER", magnitude_key(F.col("QUANTITY")).alias("magnitude"),
             F.when(F.col("QUANTITY") > 0, 1).otherwise(-1).alias("sign"),
         ).persist()
         cancelled = rows.where(F.col("sign") < 0).select(*KEYS).distinct()
