@@ -76,6 +76,12 @@ def test_storage_order_does_not_matter(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_duplicate_ledger_ids_are_rejected(spark):
+    rows = [(1, "P1", "M", 5.0), (2, "P1", "M", -5.0), (2, "P2", "M", -1.0)]
+    with pytest.raises(Exception, match="unique"):
+        ledger.match_cancellations(_ledger(spark, rows)).collect()
+
+
 def test_duplicate_ids_are_rejected(spark):
     rows = spark.createDataFrame([("k", 1, 1), ("k", 1, -1)], "k string, id long, s int")
     with pytest.raises(Exception, match="unique"):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.fifo import DEFAULT_CHUNK, fifo_match
+from tidemill.operators.relational import fail_on_duplicate_keys
 from tidemill.sources.tables import read_table
 
 LEDGER_COLUMNS = ("ID", "PRODORDER", "MATERIAL", "QUANTITY")
@@ -52,13 +53,19 @@ def _signed(ledger: DataFrame) -> DataFrame:
     return rows.join(keys, ["PRODORDER", "magnitude"], "left_semi")
 
 
-def match_cancellations(ledger: DataFrame, on_orphan: str = "keep", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+def match_cancellations(ledger: DataFrame, on_orphan: str = "keep", chunk_size: int = DEFAULT_CHUNK,
+                        check_ids: bool = True) -> DataFrame:
     """One row per negative posting: ``prodorder``, ``minus_id`` and the claimed ``plus_id``.
 
     ``on_orphan="keep"`` gives NULL ``plus_id`` for orphans; ``"error"`` raises
-    :class:`OrphanCancellations` naming (up to 20 of) them.
+    :class:`OrphanCancellations` naming (up to 20 of) them. With ``check_ids`` the job fails
+    when a posting that takes part shares its ID with another posting (a window over ID,
+    one shuffle of the reduced postings).
     """
-    pairs = fifo_match(_signed(ledger), ["PRODORDER", "magnitude"], "ID", "sign", chunk_size).select(
+    rows = _signed(ledger)
+    if check_ids:
+        rows = fail_on_duplicate_keys(rows, ["ID"], "ledger IDs must be unique")
+    pairs = fifo_match(rows, ["PRODORDER", "magnitude"], "ID", "sign", chunk_size).select(
         F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id"
     )
     if on_orphan == "error":
