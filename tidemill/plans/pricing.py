@@ -218,13 +218,17 @@ def write_price_report(report: DataFrame, out_dir: str, feeds: Sequence[str] | N
 
 
 def skus_missing_from_master(conformed: DataFrame, product_master: DataFrame) -> DataFrame:
-    """SKUs sold in the window that the product master lacks (exact text match)."""
-    rows = conformed.where(F.col("mat_no").isNotNull())
-    missing = rows.join(product_master, rows["mat_no"] == product_master["SKU_ID"], "left_anti")
-    return missing.groupBy("feed", "mat_no").agg(
+    """SKUs sold in the window that the product master lacks (exact text match).
+
+    Rows are counted per feed and SKU first (partial aggregation), so the anti-join with the
+    master sees one row per SKU instead of every sale row.
+    """
+    per_sku = conformed.where(F.col("mat_no").isNotNull()).groupBy("feed", "mat_no").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("total_qty"),
     )
+    skus = product_master.select(F.col("SKU_ID").alias("mat_no"))
+    return per_sku.join(skus, "mat_no", "left_anti").select("feed", "mat_no", "n_rows", "total_qty")
 
 
 def rejected_feed_rows(tables: dict[str, DataFrame], start=None, end=None) -> DataFrame:
