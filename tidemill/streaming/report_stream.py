@@ -32,11 +32,13 @@ def start_report_stream(cell_stream: DataFrame, work_dir: str, interval: str | N
 
     def step(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.dropDuplicates([*SHEET, "row_idx", "col_idx"]), cells_log, batch_id)
-        logged = read_log(spark, cells_log, CELL_SCHEMA)
-        touched = logged.where(F.col("batch_id") == batch_id).select(*SHEET).distinct()
+        touched = read_log(spark, cells_log, CELL_SCHEMA).where(F.col("batch_id") == batch_id).select(*SHEET).distinct()
+        touched = touched.persist()
+        logged = read_log(spark, cells_log, CELL_SCHEMA).where(F.col("batch_id") <= batch_id)
         sheet_cells = logged.join(touched, list(SHEET), "left_semi").drop("batch_id")
         write_batch(normalize_sales_report(sheet_cells), tidy_log, batch_id)
         write_batch(touched, touched_log, batch_id)
+        touched.unpersist()
 
     return run_available(cell_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"), interval=interval)
 
