@@ -130,7 +130,7 @@ def normalize_sales_report(cells: DataFrame) -> DataFrame:
     Measures are computed once: counted per (article, branch, unit) to find repeats and
     pivoted into ``qty`` and ``amount`` per (article, branch). Sheets that lack a period,
     a readable date or a header, or repeat a measure, yield nothing (see
-    :func:`report_sheet_errors`); the per-sheet verdict is a small table joined back.
+    :func:`report_sheet_errors`); the per-sheet outcome is a small table joined back.
     """
     per_unit = report_measures_long(cells).groupBy(*SHEET, "shop_barcode", "branch_id", "unit").agg(
         F.count(F.lit(1)).alias("_n"), F.max("value").alias("_v")
