@@ -86,9 +86,9 @@ def diff(spark_df, expected: pd.DataFrame, limit: int = 5) -> str | None:
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in expected.columns]
     if missing:
-        return f"reference lacks columns {missing}"
+        return f"SQL result lacks columns {missing}"
     a, b = rows_of(got, cols), rows_of(expected, cols)
     if len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)):
         return None
     pairs = [(x, y) for x, y in zip(a, b) if not _same(x, y)][:limit]
-    return f"{len(a)} vs {len(b)} rows; first differing pairs (spark, reference): {pairs}"
+    return f"{len(a)} vs {len(b)} rows; first differing pairs (spark, SQL): {pairs}"
