@@ -108,9 +108,12 @@ def approx_top_baskets(lines: DataFrame, master: DataFrame, k: int = DEFAULT_K)
     shuffle moves 8-byte keys instead of label arrays, with map-side partial counts. The
     ``k`` winning fingerprints (a bounded, broadcast-sized set) then pick one label array
     each by a semi-join. Counts are exact unless two distinct baskets share a fingerprint,
-    which for n baskets happens with probability about n^2 / 2^65.
+    which for n baskets happens with probability about n^2 / 2^65. The per-order baskets are
+    checkpointed once, since both passes read them.
     """
-    baskets = order_baskets(lines, master).select(F.xxhash64("products").alias("fp"), "products")
+    shared_root(lines.sparkSession)
+    # both passes read the baskets, so they are built once and kept in the shared folder
+    baskets = order_baskets(lines, master).select(F.xxhash64("products").alias("fp"), "products").checkpoint()
     counts = baskets.groupBy("fp").agg(F.count(F.lit(1)).alias("est_count"))
     top = counts.orderBy(F.col("est_count").desc(), F.col("fp")).limit(k)
     labels = baskets.join(F.broadcast(top.select("fp")), "fp", "left_semi").groupBy("fp").agg(
