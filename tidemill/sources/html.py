@@ -188,22 +188,25 @@ _ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 def _id_test(value: str, prefix: bool) -> str:
     v = value.replace(".", r"\.")
     if prefix:
-        return rf"""\sdata-item-id\s*=\s*(?:"{v}[^"]*"|'{v}[^']*')"""
-    return rf"""\sdata-item-id\s*=\s*(?:"{v}"|'{v}')"""
+        return rf"""\s(?i:data-item-id)\s*=\s*(?:"{v}[^"]*"|'{v}[^']*')"""
+    return rf"""\s(?i:data-item-id)\s*=\s*(?:"{v}"|'{v}')"""
 
 
 def first_tag(html: Column, tag: str, item_id: str, prefix: bool = False) -> Column:
-    """Text of the first ``<tag ...>`` whose ``data-item-id`` equals (or starts with) ``item_id``; '' if none."""
-    pattern = rf"<{tag}(?=[\s>/]){_ATTRS}?{_id_test(item_id, prefix)}{_ATTRS}>"
+    """Text of the first ``<tag ...>`` whose ``data-item-id`` equals (or starts with) ``item_id``; '' if none.
+
+    Tag and attribute names match in any case, as in HTML; attribute values match exactly.
+    """
+    pattern = rf"<(?i:{tag})(?=[\s>/]){_ATTRS}?{_id_test(item_id, prefix)}{_ATTRS}>"
     return F.regexp_extract(html, pattern, 0)
 
 
 def attribute(tag_text: Column, name: str) -> Column:
     """Raw (undecoded) value of attribute ``name`` in a tag's text; NULL when absent."""
-    dq = F.regexp_extract(tag_text, rf"""\s{name}\s*=\s*"([^"]*)\"""", 1)
-    sq = F.regexp_extract(tag_text, rf"""\s{name}\s*=\s*'([^']*)'""", 1)
-    has_dq = tag_text.rlike(rf"""\s{name}\s*=\s*\"""")
-    has_sq = tag_text.rlike(rf"""\s{name}\s*=\s*'""")
+    dq = F.regexp_extract(tag_text, rf"""\s(?i:{name})\s*=\s*"([^"]*)\"""", 1)
+    sq = F.regexp_extract(tag_text, rf"""\s(?i:{name})\s*=\s*'([^']*)'""", 1)
+    has_dq = tag_text.rlike(rf"""\s(?i:{name})\s*=\s*\"""")
+    has_sq = tag_text.rlike(rf"""\s(?i:{name})\s*=\s*'""")
     return F.when(has_dq, dq).when(has_sq, sq)
 
 
