@@ -240,6 +240,15 @@ class WordScores:
         self._add(group, sums)
         return sums
 
+    def best(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The most likely language of each text, by position, and its probability; 0 if there is none."""
+        if not self.model.languages:
+            return np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
+        sums = self.texts(texts)
+        logs, words = sums[:, :-1], sums[:, -1]
+        likely = np.exp(logs - logs.max(axis=1, keepdims=True, initial=-np.inf))
+        return logs.argmax(axis=1), np.where(words > 0, 1 / likely.sum(axis=1), 0.0)
+
     def _add(self, group: list[tuple[int, list[str]]], sums: np.ndarray) -> None:
         self.learn(set().union(*(chunks for _, chunks in group)))
         row = self.rows.__getitem__
@@ -259,17 +268,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         scores = WordScores(model)
 
         def work(texts: list[str]) -> dict[str, pa.Array]:
-            sums = scores.texts(texts)
-            logs, words = sums[:, :-1], sums[:, -1]
-            if not model.languages:
-                best, score, known = np.zeros(len(texts), dtype=int), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
-            else:
-                best = logs.argmax(axis=1)
-                score = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-                known = words > 0
+            best, score = scores.best(texts)
             return {
-                "lang_pred": pa.array([model.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], pa.string()),
-                "score": pa.array(np.where(known, score, 0.0)),
+                "lang_pred": pa.array([model.languages[b] if s else UNDETERMINED for b, s in zip(best, score, strict=True)], pa.string()),
+                "score": pa.array(score),
             }
 
         return work
@@ -277,6 +279,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return map_texts(docs, id_col, text_col, make, "lang_pred string, score double")
 
 
+def keep_known_languages(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", least_score: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs`` whose text has a language that the model is at least ``least_score`` sure of."""
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = WordScores(model)
+        for batch in batches:
+            _, score = scores.best([t or "" for t in batch.column(at).to_pylist()])
+            yield batch.filter(pa.array((score > 0) & (score >= least_score)))
+
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
+
+
 def document_languages_job(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, from a model that has not seen the held-out quarter of them."""
     docs = read_corpus(spark, root, "documents")

@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemill.llm.texts import column, map_texts, read_corpus
+from tidemill.llm.texts import column, map_texts, read_corpus, settled
 
 BACKOFF = 0.4
 LONGEST_WORD = 100
@@ -74,11 +74,22 @@ def is_frequent(pair: np.ndarray) -> np.ndarray:
 
 
 def learn_words(docs: DataFrame, text_col: str = "text") -> WordNumbers:
-    """Choose and count the words of the model; equally frequent words go by name."""
-    counts = word_counts(docs, text_col)
-    top = counts.where("word <> ''").orderBy(F.desc("n"), "word").limit(MODEL_WORDS - FIRST_WORD).collect()
+    """Choose and count the words of the model.
+
+    Words are taken by frequency until they no longer fit; words about as frequent as the first that does
+    not fit are left out with it, so that only the chosen ones reach the driver.
+    """
+    counts = settled(word_counts(docs, text_col).withColumn("level", F.floor(F.log("n") * 50)))
+    levels = counts.groupBy("level").agg(F.sum((F.col("word") != "").cast("long")).alias("words"), F.sum("n").alias("n")).collect()
+    least, room = 0, MODEL_WORDS - FIRST_WORD
+    for row in sorted(levels, key=lambda r: -r.level):
+        room -= row.words
+        if room < 0:
+            least = row.level + 1
+            break
+    top = counts.where((F.col("word") != "") & (F.col("level") >= least)).collect()
     texts = docs.where(column(text_col).rlike(r"\S")).count()
-    return WordNumbers([(r.word, r.n) for r in top], counts.agg(F.sum("n")).first()[0] or 0, texts)
+    return WordNumbers(sorted(((r.word, r.n) for r in top), key=lambda w: (-w[1], w[0])), sum(r.n for r in levels), texts)
 
 
 def frequent_pair_counts(docs: DataFrame, text_col: str, words: Broadcast) -> np.ndarray:

@@ -171,6 +171,15 @@ def near_copies(
     )
 
 
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay when each group of near copies keeps its smallest identifier.
+
+    Rows that share an identifier stay or go together; rows without one stay.
+    """
+    others = near_copies(docs, id_col, text_col).where(column(id_col) != F.col("component_id")).select(column(id_col).alias("_gone"))
+    return docs.join(others, column(id_col) == F.col("_gone"), "left_anti")
+
+
 def document_near_copies_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and its group of near copies."""
     found = near_copies(read_corpus(spark, root, "documents"))
