@@ -33,8 +33,9 @@ def test_hand_worked_pairs(spark):
     rows = [(i, "P1", "M", q) for i, q in ((1, -5.0), (2, 5.0), (3, 5.0), (4, 7.0), (5, -5.0), (6, -7.0), (7, -5.0), (8, 0.0))]
     got = {r.minus_id: r.plus_id for r in ledger.match_cancellations(_ledger(spark, rows)).collect()}
     assert got == {1: None, 5: 2, 6: 4, 7: 3}
-    with pytest.raises(ledger.OrphanCancellations, match=r"\[1\]"):
+    with pytest.raises(ledger.OrphanCancellations, match="^1 cancellations") as failed:
         ledger.match_cancellations(_ledger(spark, rows), on_orphan="error")
+    assert [r.minus_id for r in spark.read.parquet(failed.value.path).collect()] == [1]
 
 
 def test_derived_views(spark):

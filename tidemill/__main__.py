@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("price-monthly", "tidy-reports", "places"):
         q = sub.add_parser(name)
         q.add_argument("lake"), q.add_argument("out")
+        if name == "price-monthly":
+            q.add_argument("--month", help="load only the calendar month of this date")
         if name == "tidy-reports":
             q.add_argument("--workbooks", help="read .xlsx workbooks from this folder instead of the cell table")
     b = sub.add_parser("baskets")
@@ -52,19 +54,19 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("name"), j.add_argument("lake"), j.add_argument("out")
     args = ap.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     if args.cmd == "price-report":
         from tidemill.functions.dates import report_window
         from tidemill.plans import pricing
 
-        start, end = (args.start, args.end) if args.start and args.end else report_window(args.as_of)
+        start, end = pricing.whole_window(args.start, args.end) or report_window(args.as_of)
         report = pricing.price_structure_report(pricing.load_feed_tables(spark, args.lake), start, end,
                                                 args.feeds, args.divisions)
         print(pricing.write_price_report(report, args.out, args.feeds, start, end))
     elif args.cmd == "price-monthly":
         from tidemill.plans import pricing
 
-        pricing.write_monthly(pricing.price_structure_monthly(pricing.load_feed_tables(spark, args.lake)), args.out)
+        pricing.load_months(pricing.load_feed_tables(spark, args.lake), args.out, args.month)
     elif args.cmd == "baskets":
         from tidemill.plans import baskets
 
@@ -81,8 +83,9 @@ def main(argv: list[str] | None = None) -> None:
             cells = scan_sheet_cells(spark, args.workbooks)
         else:
             cells = reports.load_cells(spark, args.lake)
-        reports.write_tidy_rows(reports.normalize_sales_report(cells), f"{args.out}/rows")
-        reports.report_sheet_errors(cells).write.mode("overwrite").parquet(f"{args.out}/rejected_sheets")
+        loaded = cells.select("doc_id").distinct()
+        reports.write_tidy_rows(reports.normalize_sales_report(cells), f"{args.out}/rows", loaded)
+        reports.write_tidy_rows(reports.report_sheet_errors(cells), f"{args.out}/rejected_sheets", loaded)
     elif args.cmd == "sun-load":
         from tidemill.plans import sun
         from tidemill.sources.snapshots import SnapshotTable

@@ -6,12 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A double converts to its shortest decimal text, so sums do not depend on the order of the rows.
+QUANTITY_DECIMAL = "decimal(38,13)"
+
+
+def exact_sum(quantity: Column | str) -> Column:
+    """Sum of a quantity in decimal arithmetic, as a double; null and not-a-number count as 0."""
+    col = F.col(quantity) if isinstance(quantity, str) else quantity
+    return F.sum(F.coalesce(col.try_cast(QUANTITY_DECIMAL), F.lit(0).cast(QUANTITY_DECIMAL))).cast("double")
+
+
 def round_half_even(c: Column | str, digits: int = 2) -> Column:
-    """Round to ``digits`` decimals the way NumPy does: scale, round half to even, unscale.
+    """Round the decimal value of a double to ``digits`` places, halves to even; 1.015 gives 1.02.
 
-    ``F.round`` rounds halves up and ``F.bround`` rounds the decimal expansion of the double;
-    NumPy rounds the scaled binary value, which ``rint`` reproduces exactly.
+    Numbers beyond 25 digits have no places to round and stay as they are.
     """
-    scale = float(10**digits)
     col = F.col(c) if isinstance(c, str) else c
-    return F.rint(col * F.lit(scale)) / F.lit(scale)
+    return F.coalesce(F.bround(col.try_cast("decimal(38,13)"), digits).cast("double"), col)

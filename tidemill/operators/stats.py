@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.functions.numeric import exact_sum
+
 # Exact price arithmetic: a double converts to its shortest decimal text (up to 13 places
 # for computed averages), so sums are exact and do not depend on summation order, and a
 # mean or median that is exactly half a cent rounds the same on every run. Prices below
@@ -23,6 +25,8 @@ from pyspark.sql import types as T
 # Spark never has to round them.
 PRICE_DECIMAL = T.DecimalType(25, 13)
 COUNT_DECIMAL = T.DecimalType(12, 0)
+# A group with a price this large takes its mean and median from doubles instead.
+LARGE_PRICE = 1e12
 
 
 def price_histogram(df: DataFrame, keys: Sequence[str], price: str = "unit_price", qty: str = "qty") -> DataFrame:
@@ -33,7 +37,7 @@ def price_histogram(df: DataFrame, keys: Sequence[str], price: str = "unit_price
     """
     return df.groupBy(*keys, price).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.coalesce(F.col(qty), F.lit(0.0))).alias("qty_sum"),
+        exact_sum(qty).alias("qty_sum"),
     )
 
 
@@ -43,12 +47,14 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], price: str = "uni
     Output per group: ``n_rows`` (all rows), ``min_price``, ``max_price``, ``avg_exact`` and
     ``median_exact`` (decimals: mean, and middle value or mean of the two middle values),
     ``mode_price`` (price with the greatest summed quantity, ties to the lower price) and
-    ``mode_qty``. Statistics skip NULL prices; a group whose prices are all NULL gets NULLs.
+    ``mode_qty``. ``avg_large`` and ``median_large`` are set instead of the exact ones in a group with a
+    price of 10^12 or more. Statistics skip NULL prices; a group whose prices are all NULL gets NULLs.
     """
     p = F.col(price)
     n_price = F.when(p.isNotNull(), F.col("n_rows")).otherwise(F.lit(0))
     # every row of a histogram bucket has the same price, so its exact sum is price * rows
-    bucket_sum = p.cast(PRICE_DECIMAL) * F.col("n_rows").cast(COUNT_DECIMAL)
+    exact = F.when(F.abs(p) < LARGE_PRICE, p).cast(PRICE_DECIMAL)
+    bucket_sum = exact * F.col("n_rows").cast(COUNT_DECIMAL)
     by_price = Window.partitionBy(*keys).orderBy(p.asc_nulls_first())
     running = by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
@@ -69,8 +75,10 @@ def stats_from_histogram(hist: DataFrame, keys: Sequence[str], price: str = "uni
         F.min(p).alias("min_price"),
         F.max(p).alias("max_price"),
         (F.sum(bucket_sum) / F.sum("_n")).alias("avg_exact"),
-        ((F.max(F.when(holds(lo), p)).cast(PRICE_DECIMAL) + F.max(F.when(holds(hi), p)).cast(PRICE_DECIMAL))
-         / 2).alias("median_exact"),
+        ((F.max(F.when(holds(lo), exact)) + F.max(F.when(holds(hi), exact))) / 2).alias("median_exact"),
+        F.when(F.max(F.abs(p)) >= LARGE_PRICE, F.sum(p * F.col("_n")) / F.sum("_n")).alias("avg_large"),
+        F.when(F.max(F.abs(p)) >= LARGE_PRICE, (F.max(F.when(holds(lo), p)) + F.max(F.when(holds(hi), p))) / 2)
+        .alias("median_large"),
         best["price"].alias("mode_price"),
         (-best["neg_qty"]).alias("mode_qty"),
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.numeric import exact_sum
 from tidemill.functions.text import item_label
 from tidemill.operators.relational import top_k, unique_by_key
 from tidemill.session import shared_root
@@ -76,7 +77,7 @@ def order_sku_quantities(lines: DataFrame, master: DataFrame) -> DataFrame:
     kept = _described_lines(lines, master).where(F.col("sku").isNotNull() & F.col("description").isNotNull())
     summed = kept.groupBy("order_no", "sku").agg(
         F.any_value("description").alias("description"),
-        F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"),
+        exact_sum("quantity").alias("quantity"),
     )
     return summed.withColumn("label", item_label(F.col("description"), F.col("sku"), F.col("quantity")))
 

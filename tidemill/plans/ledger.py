@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.fifo import DEFAULT_CHUNK, fifo_match
 from tidemill.operators.relational import fail_on_duplicate_keys
+from tidemill.session import scratch_path
 from tidemill.sources.tables import read_table
 
 LEDGER_COLUMNS = ("ID", "PRODORDER", "MATERIAL", "QUANTITY")
 
 
 class OrphanCancellations(ValueError):
-    """Raised in strict mode when some cancellation has nothing to reverse."""
+    """Raised in strict mode when some cancellation has nothing to reverse; ``path`` holds a table of them."""
+
+    def __init__(self, message: str, path: str):
+        super().__init__(message)
+        self.path = path
 
 
 def load_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +63,8 @@ def match_cancellations(ledger: DataFrame, on_orphan: str = "keep", chunk_size:
     """One row per negative posting: ``prodorder``, ``minus_id`` and the claimed ``plus_id``.
 
     ``on_orphan="keep"`` gives NULL ``plus_id`` for orphans; ``"error"`` raises
-    :class:`OrphanCancellations` naming (up to 20 of) them. With ``check_ids`` the job fails
-    when a posting that takes part shares its ID with another posting (a window over ID,
+    :class:`OrphanCancellations` with their number and a table of all of them. With ``check_ids`` the job fails
+    when a posting that takes part shares its ID with another that takes part (a window over ID,
     one shuffle of the reduced postings).
     """
     rows = _signed(ledger)
@@ -69,9 +74,11 @@ def match_cancellations(ledger: DataFrame, on_orphan: str = "keep", chunk_size:
         F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id"
     )
     if on_orphan == "error":
-        orphans = [r["minus_id"] for r in pairs.where(F.col("plus_id").isNull()).select("minus_id").limit(20).collect()]
-        if orphans:
-            raise OrphanCancellations(f"cancellations with nothing to reverse, IDs {orphans}")
+        path = scratch_path(ledger.sparkSession, "orphan-cancellations")
+        pairs.where(F.col("plus_id").isNull()).select("prodorder", "minus_id").write.parquet(path)
+        count = ledger.sparkSession.read.parquet(path).count()
+        if count:
+            raise OrphanCancellations(f"{count} cancellations with nothing to reverse, listed in {path}", path)
     elif on_orphan != "keep":
         raise ValueError("on_orphan must be 'keep' or 'error'")
     return pairs
@@ -157,10 +164,13 @@ def orders_per_material(ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_orders_per_material(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct production orders per material (bounded-memory sketch)."""
+def approx_orders_per_material(ledger: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimate of distinct production orders per material from a theta sketch of bounded memory.
+
+    A sketch keeps 2^``log_entries`` hashes and is exact up to that many orders.
+    """
     return ledger.where(F.col("MATERIAL").isNotNull()).groupBy(F.col("MATERIAL").alias("material")).agg(
-        F.approx_count_distinct("PRODORDER", rsd).cast("double").alias("est_orders")
+        F.theta_sketch_estimate(F.theta_sketch_agg("PRODORDER", log_entries)).cast("double").alias("est_orders")
     )
 
 

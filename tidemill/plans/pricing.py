@@ -14,10 +14,12 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.sources.snapshots import write_groups
 from tidemill.functions.dates import in_whole_days, report_window, stamp
 from tidemill.functions.numeric import round_half_even
 from tidemill.operators.stats import approx_median, price_histogram, stats_from_histogram
@@ -129,8 +131,8 @@ def price_stats_unweighted(conformed: DataFrame) -> DataFrame:
     stats = stats_from_histogram(price_histogram(_keyed(conformed), GROUP), GROUP)
     return stats.select(
         *GROUP, "n_rows", "min_price",
-        F.col("avg_exact").cast("double").alias("avg_price"),
-        F.col("median_exact").cast("double").alias("median_price"),
+        F.coalesce("avg_large", F.col("avg_exact").cast("double")).alias("avg_price"),
+        F.coalesce("median_large", F.col("median_exact").cast("double")).alias("median_price"),
         "max_price",
     )
 
@@ -173,8 +175,8 @@ def price_structure_from_histogram(hist: DataFrame, product_master: DataFrame, d
         *keys,
         round_half_even(F.col("min_price")).alias("min_price"),
         round_half_even(F.col("max_price")).alias("max_price"),
-        F.bround("avg_exact", 2).cast("double").alias("avg_price"),
-        F.bround("median_exact", 2).cast("double").alias("median_price"),
+        F.coalesce("avg_large", F.bround("avg_exact", 2).cast("double")).alias("avg_price"),
+        F.coalesce("median_large", F.bround("median_exact", 2).cast("double")).alias("median_price"),
         round_half_even(F.col("mode_price")).alias("mode_price"),
     )
     master = product_master.select(
@@ -196,11 +198,17 @@ def filter_divisions(df: DataFrame, division_list: DataFrame, divisions: Sequenc
     return df.join(chosen, "division", "left_semi")
 
 
+def whole_window(start, end) -> tuple | None:
+    """The window if both dates are given, None if neither is; one date alone is an error."""
+    if (start is None) != (end is None):
+        raise ValueError("give both a start and an end date, or neither")
+    return None if start is None else (start, end)
+
+
 def price_structure_report(tables: dict[str, DataFrame], start=None, end=None, feeds: Sequence[str] | None = None,
                            divisions: Sequence[str] | None = None, as_of=None) -> DataFrame:
     """The price structure report for a window (default: one calendar month back to ``as_of``)."""
-    if start is None or end is None:
-        start, end = report_window(as_of)
+    start, end = whole_window(start, end) or report_window(as_of)
     conformed = conform_price_feeds(tables, start, end, feeds)
     return price_structure(conformed, tables["product_master"], tables["divisions"], divisions)
 
@@ -311,10 +319,24 @@ def price_mode_changes(monthly: DataFrame) -> DataFrame:
     )
 
 
-def write_monthly(report: DataFrame, path: str) -> None:
-    """Write monthly rows into a table partitioned by month; re-running a month replaces only it."""
-    (report.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+def write_monthly(report: DataFrame, path: str, loaded: DataFrame | None = None) -> None:
+    """Write monthly rows partitioned by month; re-running a month replaces only it (see ``write_groups``)."""
+    write_groups(report, path, "month", loaded)
+
+
+def load_months(tables: dict[str, DataFrame], path: str, month=None) -> None:
+    """Back-fill the monthly table: every month that has sales or is in the table already, or one month alone."""
+    report = price_structure_monthly(tables)
+    spark = report.sparkSession
+    if month is not None:
+        loaded = spark.range(1).select(F.trunc(F.lit(str(month)).cast("date"), "month").alias("month"))
+        write_monthly(report.join(F.broadcast(loaded), "month", "left_semi"), path, loaded)
+        return
+    try:
+        months = spark.read.parquet(path).select(F.col("month").cast("date")).distinct().collect()
+    except AnalysisException:  # nothing has been written yet
+        months = []
+    write_monthly(report, path, spark.createDataFrame([tuple(m) for m in months], "month date"))
 
 
 def approx_median_price(conformed: DataFrame) -> DataFrame:

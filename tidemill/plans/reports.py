@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.sources.snapshots import write_groups
 from tidemill.functions.dates import period_end
 from tidemill.operators.relational import window_ffill
 from tidemill.sources.tables import read_table
@@ -146,10 +147,13 @@ def normalize_sales_report(cells: DataFrame) -> DataFrame:
     return out.select(*SHEET, "shop_barcode", "branch_id", "qty", "amount", "sale_date")
 
 
-def write_tidy_rows(rows: DataFrame, path: str) -> None:
-    """Write tidy rows partitioned by workbook; re-loading a workbook replaces only its rows."""
-    (rows.repartition("doc_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("doc_id").parquet(path))
+def write_tidy_rows(rows: DataFrame, path: str, loaded: DataFrame | None = None) -> None:
+    """Write rows partitioned by workbook; re-loading a workbook replaces its rows only.
+
+    ``loaded`` lists the workbooks of this load (``doc_id``), including those that gave no rows; read the
+    table with ``snapshots.read_groups``.
+    """
+    write_groups(rows, path, "doc_id", loaded)
 
 
 # Jobs over a lake folder.

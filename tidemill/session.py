@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = "local[8]", app_name: str = "tidemill", **conf: str) -> SparkSession:
-    """A session with the settings the jobs are tuned for.
+def build_session(master: str | None = None, app_name: str = "tidemill", **conf: str) -> SparkSession:
+    """A session with the settings the jobs are tuned for, on the environment's master unless one is given.
 
     AQE re-plans joins and coalesces shuffle partitions from runtime sizes, and its
     skew-join split handles hot keys that survive the explicit salting in the jobs.

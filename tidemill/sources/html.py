@@ -188,8 +188,8 @@ _ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 def _id_test(value: str, prefix: bool) -> str:
     v = value.replace(".", r"\.")
     if prefix:
-        return rf"""\s(?i:data-item-id)\s*=\s*(?:"{v}[^"]*"|'{v}[^']*')"""
-    return rf"""\s(?i:data-item-id)\s*=\s*(?:"{v}"|'{v}')"""
+        return rf"""\s(?i:data-item-id)\s*=\s*(?:"{v}[^"]*"|'{v}[^']*'|{v}[^\s"'>]*)"""
+    return rf"""\s(?i:data-item-id)\s*=\s*(?:"{v}"|'{v}'|{v}(?=[\s>]))"""
 
 
 def first_tag(html: Column, tag: str, item_id: str, prefix: bool = False) -> Column:
@@ -207,7 +207,8 @@ def attribute(tag_text: Column, name: str) -> Column:
     sq = F.regexp_extract(tag_text, rf"""\s(?i:{name})\s*=\s*'([^']*)'""", 1)
     has_dq = tag_text.rlike(rf"""\s(?i:{name})\s*=\s*\"""")
     has_sq = tag_text.rlike(rf"""\s(?i:{name})\s*=\s*'""")
-    return F.when(has_dq, dq).when(has_sq, sq)
+    bare = F.regexp_extract(tag_text, rf"""\s(?i:{name})\s*=\s*([^\s"'>]+)""", 1)
+    return F.when(has_dq, dq).when(has_sq, sq).when(bare != "", bare)
 
 
 def _unescape_series(s: pd.Series) -> pd.Series:
@@ -233,8 +234,9 @@ def scan_html_attrs(pages: DataFrame, selectors: dict[str, tuple[str, str, bool,
     The value is the decoded attribute of the first matching tag, '' when the tag has no
     such attribute, and NULL when no tag matches.
     """
+    shown = F.regexp_replace("html", r"(?s)<!--.*?-->", "")
     cols = []
     for name, (tag, item_id, prefix, attr) in selectors.items():
-        t = first_tag(F.col("html"), tag, item_id, prefix)
+        t = first_tag(shown, tag, item_id, prefix)
         cols.append(F.when(t != "", decode_entities(F.coalesce(attribute(t, attr), F.lit("")))).alias(name))
     return pages.select("*", *cols)

@@ -33,5 +33,8 @@ def read_stream_table(spark: SparkSession, folder: str, name: str, files_per_tri
 
 
 def lake_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Lake table ``name`` under ``root`` as a file stream."""
+    """Lake table ``name`` under ``root`` as a file stream, whether it is one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_stream_table(spark, table_path(root, name), name)
     return read_stream_table(spark, root, name, file_glob=f"{name}.parquet")

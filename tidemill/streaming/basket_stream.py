@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.numeric import exact_sum
 from tidemill.functions.text import item_label
 from tidemill.plans.baskets import usable_master
 from tidemill.session import scratch_path
@@ -39,7 +40,7 @@ def baskets_of(lines: DataFrame) -> DataFrame:
     """Basket per order from its described lines (order_no, sku, description, quantity)."""
     items = lines.groupBy("order_no", "sku").agg(
         F.any_value("description").alias("description"),
-        F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity"),
+        exact_sum("quantity").alias("quantity"),
     )
     labelled = items.withColumn("label", item_label(F.col("description"), F.col("sku"), F.col("quantity")))
     return labelled.groupBy("order_no").agg(

@@ -37,6 +37,10 @@ def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int
             "ID", "PRODORDER", magnitude_key(F.col("QUANTITY")).alias("magnitude"),
             F.when(F.col("QUANTITY") > 0, 1).otherwise(-1).alias("sign"),
         ).persist()
+        _check_order(rows, [
+            read_log(spark, pos_log, POSITIVE_SCHEMA).where(F.col("batch_id") < batch_id).select("ID"),
+            read_log(spark, pair_log, PAIR_SCHEMA).where(F.col("batch_id") < batch_id).select("minus_id"),
+        ])
         cancelled = rows.where(F.col("sign") < 0).select(*KEYS).distinct()
         earlier_pos = read_log(spark, pos_log, POSITIVE_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
         earlier_claims = read_log(spark, claim_log, CLAIM_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
@@ -53,6 +57,14 @@ def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int
     return pair_log
 
 
+def _check_order(rows: DataFrame, earlier: list[DataFrame]) -> None:
+    """Fail if a posting arrives after a later one: its pairs could not be taken back."""
+    first = rows.agg(F.min("ID")).first()[0]
+    last = max((m for ids in earlier if (m := ids.agg(F.max(ids.columns[0])).first()[0]) is not None), default=None)
+    if first is not None and last is not None and first < last:
+        raise ValueError(f"ledger posting {first} arrived after posting {last}; postings must arrive in ascending ID")
+
+
 def read_pairs(spark: SparkSession, pairs_dir: str) -> DataFrame:
     """All pairs emitted so far (one folder per committed batch)."""
     return read_log(spark, pairs_dir, PAIR_SCHEMA).drop("batch_id")
