@@ -125,7 +125,7 @@ def encode_texts(
             raw, upto = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
             return [raw[a:b] for a, b in zip([0, *upto[:-1]], upto, strict=True)]
 
-        cache = ChunkCache(compute, most=500_000)
+        cache = ChunkCache(compute, most=250_000)
 
         def work(texts: list[str]) -> dict[str, pa.Array]:
             ids = fold_texts(
