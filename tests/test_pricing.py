@@ -151,4 +151,4 @@ def test_price_mode_changes(spark, sf001):
            for r in pricing.price_mode_changes(pricing.price_structure_monthly(t)).orderBy("month").collect()]
     assert got == [(dt.date(2024, 1, 1), None, None, None), (dt.date(2024, 3, 1), dt.date(2024, 1, 1), 10.0, 2.5),
                    (dt.date(2024, 4, 1), dt.date(2024, 3, 1), 12.5, -1.5)]
-    assert diff(pricing.price_mode_changes_job(spark, sf001), duck(sf001, reference_sql("price_mode_changes"))) is None
+    assert diff(pricing.price_mode_changes_job(spark, sf001), duck(sf001, reference_sql("price_mode_changes", "channel_price_gaps"))) is None

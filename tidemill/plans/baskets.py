@@ -192,6 +192,12 @@ def write_json_records(df: DataFrame, path: str) -> None:
 
 # Jobs over a lake folder.
 
+def basket_combinations_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent baskets as a flat sheet, as wide as the largest of them."""
+    top = basket_combinations(*load_basket_tables(spark, root))
+    return spread_products(top, top.agg(F.max(F.size("products"))).first()[0] or 0)
+
+
 def canonical_sku_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return canonical_sku_lines(*load_basket_tables(spark, root))
 

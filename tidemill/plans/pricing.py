@@ -319,6 +319,28 @@ def price_mode_changes(monthly: DataFrame) -> DataFrame:
     )
 
 
+def channel_price_gaps(conformed: DataFrame) -> DataFrame:
+    """SKUs that channels sell at different mode prices in one month, with the cheapest and dearest channel.
+
+    One row per month and SKU sold in at least two feed and channel pairs. Equal prices go to the first
+    feed, then the first channel. ``gap_pct`` is the difference in percent of the low price.
+    """
+    rows = _keyed(conformed).where(F.col("unit_price").isNotNull()).withColumn("month", F.trunc(F.to_date("sale_date"), "month"))
+    keys = ["month", *GROUP]
+    best = F.min(F.struct((-F.col("qty_sum")).alias("neg_qty"), F.col("unit_price").alias("price")))
+    modes = price_histogram(rows, keys).groupBy(*keys).agg(best["price"].alias("price"))
+    gaps = modes.groupBy("month", "mat_no").agg(
+        F.count("*").alias("n_channels"),
+        F.min(F.struct("price", "feed", "channel")).alias("low"),
+        F.min(F.struct((-F.col("price")).alias("neg_price"), "price", "feed", "channel")).alias("high"),
+    ).where("n_channels > 1")
+    return gaps.select(
+        "month", "mat_no", "n_channels",
+        *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("low", "high") for c in ("price", "feed", "channel")),
+        F.when(F.col("low.price") > 0, 100 * (F.col("high.price") - F.col("low.price")) / F.col("low.price")).alias("gap_pct"),
+    )
+
+
 def write_monthly(report: DataFrame, path: str, loaded: DataFrame | None = None) -> None:
     """Write monthly rows partitioned by month; re-running a month replaces only it (see ``write_groups``)."""
     write_groups(report, path, "month", loaded)
@@ -351,6 +373,10 @@ def conform_price_feeds_job(spark: SparkSession, root: str) -> DataFrame:
     return conform_price_feeds(load_feed_tables(spark, root))
 
 
+def channel_price_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return channel_price_gaps(conform_price_feeds_job(spark, root))
+
+
 def price_stats_unweighted_job(spark: SparkSession, root: str) -> DataFrame:
     return price_stats_unweighted(conform_price_feeds_job(spark, root))
 
