@@ -119,7 +119,7 @@ def test_monthly_rewrite_replaces_one_month(spark, workdir):
 
 @pytest.mark.parametrize("name", [
     "conform_price_feeds", "price_stats_unweighted", "weighted_mode_price", "price_structure_report",
-    "skus_missing_from_master", "rejected_feed_rows", "price_structure_monthly",
+    "skus_missing_from_master", "rejected_feed_rows", "price_structure_monthly", "channel_price_gaps",
 ])
 def test_matches_reference_sql(spark, sf001, name):
     df = getattr(pricing, f"{name}_job")(spark, sf001)
