@@ -102,25 +102,17 @@ def basket_combinations(lines: DataFrame, master: DataFrame, k: int = DEFAULT_K)
     return ranked.select("basket_rank", "order_count", "products")
 
 
-def approx_top_baskets(lines: DataFrame, master: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The ``k`` most frequent baskets, counted by 64-bit fingerprint.
-
-    Baskets are counted by an xxhash64 fingerprint of the label array, so the counting
-    shuffle moves 8-byte keys instead of label arrays, with map-side partial counts. The
-    ``k`` winning fingerprints (a bounded, broadcast-sized set) then pick one label array
-    each by a semi-join. Counts are exact unless two distinct baskets share a fingerprint,
-    which for n baskets happens with probability about n^2 / 2^65. The per-order baskets are
-    checkpointed once, since both passes read them.
+def approx_top_baskets(lines: DataFrame, master: DataFrame, k: int = DEFAULT_K, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` most frequent baskets from a frequent-items sketch, in one pass and bounded memory.
+
+    The sketch tracks ``tracked`` baskets; with more distinct ones than that, a count is off by at most
+    about 3.5 / ``tracked`` of all orders. Baskets pass through it as JSON text.
     """
-    shared_root(lines.sparkSession)
-    # both passes read the baskets, so they are built once and kept in the shared folder
-    baskets = order_baskets(lines, master).select(F.xxhash64("products").alias("fp"), "products").checkpoint()
-    counts = baskets.groupBy("fp").agg(F.count(F.lit(1)).alias("est_count"))
-    top = counts.orderBy(F.col("est_count").desc(), F.col("fp")).limit(k)
-    labels = baskets.join(F.broadcast(top.select("fp")), "fp", "left_semi").groupBy("fp").agg(
-        F.min("products").alias("products")
+    texts = order_baskets(lines, master).select(F.to_json("products").alias("basket"))
+    top = texts.agg(F.expr(f"approx_top_k(basket, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.from_json("item", "array<string>").alias("products"), F.col("count").alias("est_count")
     )
-    return labels.join(top, "fp").select("products", "est_count")
 
 
 def spread_products(top: DataFrame, width: int) -> DataFrame:
