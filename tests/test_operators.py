@@ -1,46 +1,13 @@
 from pyspark.sql import functions as F
 
-from tidemill.functions.text import split_key, strip_ws
-from tidemill.operators.relational import (
-    drop_blank, fail_on_duplicate_keys, project_columns, top_k, unique_by_key, unpivot_wide, window_ffill,
-)
+from tidemill.functions.text import strip_ws
+from tidemill.operators.relational import fail_on_duplicate_keys, top_k, unique_by_key
 from tidemill.sources.snapshots import upsert_rows
 
 
-def test_project_columns(spark):
-    df = spark.createDataFrame([(1, "a", 2.0)], "id int, name string, x double")
-    out = project_columns(df, keep=["name", "id"], rename={"name": "label"}, constants={"channel": "Offline"})
-    assert out.columns == ["label", "id", "channel"] and out.collect()[0].channel == "Offline"
-    assert project_columns(df, drop=["x"]).columns == ["id", "name"]
-
-
-def test_unpivot_then_pivot_round_trip(spark):
-    wide = spark.createDataFrame([("a1", "001", 2.0, 500.0), ("a2", "001", 1.0, None)],
-                                 "article string, branch string, Qty double, THB double")
-    long = unpivot_wide(wide, ["article", "branch"], "unit", "value")
-    assert long.count() == 4  # NULL values are kept
-    back = long.groupBy("article", "branch").pivot("unit", ["Qty", "THB"]).agg(F.first("value"))
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, wide.collect()), key=str)
-
-
-def test_drop_blank_keeps_null(spark):
-    df = spark.createDataFrame([("x", ""), ("y", None), ("", "z"), ("a", "b")], "a string, b string")
-    assert sorted(r.a for r in drop_blank(df, ["a", "b"]).collect()) == ["a", "y"]
-
-
-def test_window_ffill(spark):
-    df = spark.createDataFrame([("s", 0, "B1"), ("s", 1, None), ("s", 2, "B2"), ("s", 3, None), ("t", 0, None)],
-                               "s string, c int, v string")
-    got = {(r.s, r.c): r.v for r in window_ffill(df, "v", ["s"], "c", default="1").collect()}
-    assert got == {("s", 0): "B1", ("s", 1): "B1", ("s", 2): "B2", ("s", 3): "B2", ("t", 0): "1"}
-
-
-def test_split_key_and_strip(spark):
-    df = spark.createDataFrame([("001/Qty",), ("Total",), ("\t x \n",)], "k string")
-    b, u = split_key(F.col("k"))
-    rows = df.select(b.alias("b"), u.alias("u"), strip_ws(F.col("k")).alias("s")).collect()
-    assert [(r.b, r.u) for r in rows] == [("001", "Qty"), ("Total", None), ("\t x \n", None)]
-    assert rows[2].s == "x"
+def test_strip_takes_any_white_space(spark):
+    df = spark.createDataFrame([("\t x \n",)], "k string")
+    assert df.select(strip_ws(F.col("k")).alias("s")).first().s == "x"
 
 
 def test_unique_by_key_and_duplicates(spark):

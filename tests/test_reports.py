@@ -69,6 +69,18 @@ def test_rejections_and_reasons(spark):
     assert periods["bd"] is None and periods["np"] is None and periods["dup"] == dt.date(2024, 1, 5)
 
 
+def test_total_mismatches(spark):
+    sheet = {**SALES, 3: {**SALES[3], 7: 501}, 5: {0: 8850003, 1: "Topper", 2: 2, 3: 500, 6: 2}}
+    got = reports.report_total_mismatches(_cells(spark, _sheet("d.xlsx", "S", sheet)))
+    assert sorted(tuple(r)[2:] for r in got.collect()) == [
+        (3, "8850001", "THB", 500.0, 501.0), (5, "8850003", "THB", 500.0, None)]
+
+
+def test_sheet_is_read_in_three_scans(spark, sf001):
+    df = reports.normalize_sales_report_job(spark, sf001)
+    assert df._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 3
+
+
 def test_tidy_rows_write_replaces_one_workbook(spark, workdir):
     cells = _cells(spark, _sheet("a.xlsx", "S", SALES) + _sheet("b.xlsx", "S", SALES))
     tidy = reports.normalize_sales_report(cells)

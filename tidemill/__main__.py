@@ -19,7 +19,7 @@ import importlib
 
 from tidemill.session import build_session
 
-PLAN_MODULES = ("pricing", "baskets", "ledger", "reports", "sun", "places")
+PLAN_MODULES = ("pricing", "baskets", "ledger", "reports", "sun", "places", "workbooks")
 
 
 def _job(name: str):

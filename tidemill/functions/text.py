@@ -26,11 +26,6 @@ def remove_all(c: Column, *texts: str) -> Column:
     return c
 
 
-def split_key(key: Column, sep: str = "/") -> tuple[Column, Column]:
-    """``<branch>/<unit>`` column keys to (branch, unit) text; a missing part is NULL."""
-    parts = F.split(key, sep, 2)
-    return F.get(parts, 0), F.get(parts, 1)
-
 
 def clean_address(label: Column) -> Column:
     """Address from a button label: every ``ที่อยู่: `` removed, outer white space stripped."""

@@ -42,40 +42,3 @@ def fail_on_duplicate_keys(df: DataFrame, keys: Sequence[str], what: str) -> Dat
     return df.withColumn("_n", n).where(
         F.when(F.col("_n") > 1, F.raise_error(msg)).otherwise(F.lit(True))
     ).drop("_n")
-
-
-def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
-                    rename: dict[str, str] | None = None, constants: dict[str, object] | None = None) -> DataFrame:
-    """Select (and order) ``keep``, drop ``drop``, rename, then add constant columns."""
-    out = df.select(*keep) if keep is not None else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    if constants:
-        out = out.withColumns({k: F.lit(v) for k, v in constants.items()})
-    return out
-
-
-def window_ffill(df: DataFrame, col: str, partition: Sequence[str], order: str, out: str | None = None,
-                 default: object = None) -> DataFrame:
-    """Carry the last non-NULL ``col`` forward along ``order`` within ``partition`` (``default`` before any)."""
-    w = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = F.last(col, ignorenulls=True).over(w)
-    if default is not None:
-        filled = F.coalesce(filled, F.lit(default))
-    return df.withColumn(out or col, filled)
-
-
-def unpivot_wide(df: DataFrame, ids: Sequence[str], variable: str = "type", value: str = "value") -> DataFrame:
-    """Wide to long: one ``(ids..., variable, value)`` row per non-id column; NULL values are kept."""
-    values = [c for c in df.columns if c not in ids]
-    return df.unpivot(list(ids), values, variable, value)
-
-
-def drop_blank(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows holding the empty string in any of ``cols``; NULL is not blank and stays."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & ~F.col(c).eqNullSafe("")
-    return df.where(cond)

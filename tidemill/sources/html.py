@@ -25,9 +25,11 @@ try:
 except (ImportError, AttributeError):
     pass
 
-CELL_SCHEMA = (
-    "page_id long, section string, row_idx int, grid_col int, row_class string, rowspan int, text string"
+TABLE_SCHEMA = (
+    "has_header boolean, has_body boolean, "
+    "cells array<struct<section: string, row_idx: int, grid_col: int, row_class: string, rowspan: int, text: string>>"
 )
+_CELL_FIELDS = ("section", "row_idx", "grid_col", "row_class", "rowspan", "text")
 
 
 class _TableScanner(HTMLParser):
@@ -145,39 +147,22 @@ def scan_table(html: str, header_class: str, body_class: str) -> tuple[bool, boo
     return p.found_header, p.found_body, cells
 
 
-def scan_html_table(pages: DataFrame, header_class: str, body_class: str) -> DataFrame:
-    """One row per ``td`` of the first matching header row and body, plus one presence row per page.
+def scan_html_table(html: Column, header_class: str, body_class: str) -> Column:
+    """The first matching header row and body of a page: whether each was found, and every ``td`` of both.
 
-    Presence rows have a NULL ``section`` and ``text`` listing the found parts
-    (``"header"``, ``"body"``, comma-separated). Use :func:`table_cells` and
-    :func:`table_presence` to split them.
+    The result is one struct per page (``has_header``, ``has_body``, ``cells``), so a page is parsed once
+    however many of its parts a query uses.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out: list[tuple] = []
-            for page_id, html in zip(batch["page_id"], batch["html"]):
-                has_h, has_b, cells = scan_table(html, header_class, body_class)
-                found = ",".join(n for n, ok in (("header", has_h), ("body", has_b)) if ok)
-                out.append((page_id, None, None, None, None, None, found))
-                out.extend((page_id, *c) for c in cells)
-            yield pd.DataFrame(out, columns=["page_id", "section", "row_idx", "grid_col", "row_class", "rowspan", "text"])
+    def scan(pages: pd.Series) -> pd.DataFrame:
+        found = [scan_table(page, header_class, body_class) for page in pages]
+        return pd.DataFrame({
+            "has_header": [header for header, _, _ in found],
+            "has_body": [body for _, body, _ in found],
+            "cells": [[dict(zip(_CELL_FIELDS, cell)) for cell in cells] for _, _, cells in found],
+        })
 
-    return pages.select("page_id", "html").mapInPandas(scan, CELL_SCHEMA)
-
-
-def table_cells(scanned: DataFrame) -> DataFrame:
-    return scanned.where(F.col("section").isNotNull())
-
-
-def table_presence(scanned: DataFrame) -> DataFrame:
-    """Per page: ``has_header`` and ``has_body``."""
-    found = F.split(F.col("text"), ",")
-    return scanned.where(F.col("section").isNull()).select(
-        "page_id",
-        F.array_contains(found, "header").alias("has_header"),
-        F.array_contains(found, "body").alias("has_body"),
-    )
+    return F.pandas_udf(scan, TABLE_SCHEMA)(html)
 
 
 # Attribute extraction from the first tag matching a data-item-id test, by JVM regex.

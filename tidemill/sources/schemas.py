@@ -40,9 +40,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "report_cells": _schema(
         ("doc_id", S), ("sheet", S), ("row_idx", I), ("col_idx", I), ("value", S), ("cell_type", S),
     ),
+    # spreadsheet files
+    "workbooks": _schema(("book_id", L), ("kind", S), ("file_name", S), ("content", T.BinaryType())),
     # stored web pages
     "sun_pages": _schema(("page_id", L), ("station_code", S), ("url", S), ("fetched_at", TS), ("html", S)),
     "place_pages": _schema(
         ("page_id", L), ("keyword", S), ("url", S), ("share_url", S), ("fetched_at", TS), ("html", S),
     ),
 }
+
+# Header-row sheets of the workbooks that users hand in.
+ORDER_SHEET = _schema(("ORDER_NO", S), ("ORDER_CDATE", TS), ("MATERIAL", S), ("QUANTITY", D), ("REMARK", S))
+MASTER_SHEET = _schema(("MATERIAL", S), ("MATERIAL_REF", S), ("DESCRIPTION", S), ("CHANGED", TS))

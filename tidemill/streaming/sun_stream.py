@@ -33,7 +33,7 @@ def start_sun_stream(page_stream: DataFrame, target: SnapshotTable, checkpoint:
     """Upsert every available page into the existing ``target``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(daily_rows(batch), batch).select(
+        latest = latest_per_key(daily_rows(batch)).select(
             *TARGET_KEYS, "sunrise_time", "sunset_time",
             F.col("fetched_at").alias("src_fetched_at"), F.col("page_id").alias("src_page_id"),
         )
