@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.texts import column, map_texts, read_corpus, settled
@@ -157,11 +157,11 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     exploded = map_texts(docs, id_col, text_col, make(with_pairs=True), "pair array<long>, n array<int>").select(
         column(id_col).alias("id"), F.inline(F.arrays_zip("pair", "n"))
     )
-    # The count table and the pairs it is joined to are the same rows, so the join is a window over the pair.
-    # One of its words is not among the most frequent ones, so no pair has more than 1/256 of all words.
-    everywhere = Window.partitionBy("pair")
-    seen_pairs = exploded.select(
-        "id", "pair", "n", (F.sum("n").over(everywhere) - F.col("n")).alias("elsewhere")
+    # Counts are summed before they are shuffled, and the join may split the rows of a common pair over tasks.
+    # A pair that occurs once has no evidence elsewhere, so the count table leaves it out.
+    pair_counts = exploded.groupBy(F.col("pair").alias("counted")).agg(F.sum("n").alias("everywhere")).where("everywhere > 1")
+    seen_pairs = exploded.join(pair_counts, F.col("pair") == F.col("counted")).select(
+        "id", "pair", "n", (F.col("everywhere") - F.col("n")).alias("elsewhere")
     ).where("elsewhere > 0")
     numbers = docs.sparkSession.createDataFrame(
         pd.DataFrame({"number": np.arange(len(logs)), "log": logs}), "number long, log double"
