@@ -87,6 +87,7 @@ def test_json_records_keep_nulls(spark, workdir):
 @pytest.mark.parametrize("name", [
     "canonical_sku_lines", "order_sku_quantities", "order_baskets", "basket_frequency", "basket_combinations",
     "basket_dropped_lines", "material_master_conflicts", "resolve_material_ref_chains",
+    "products_bought_together",
 ])
 def test_matches_reference_sql(spark, sf001, name):
     df = getattr(baskets, f"{name}_job")(spark, sf001)

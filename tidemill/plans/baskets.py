@@ -95,6 +95,26 @@ def basket_frequency(lines: DataFrame, master: DataFrame) -> DataFrame:
     return order_baskets(lines, master).groupBy("products").agg(F.count(F.lit(1)).alias("order_count"))
 
 
+def products_bought_together(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """SKU pairs held by a common order, and how much more often than by chance (``lift``).
+
+    Orders with the same set of SKUs are counted first, so a popular bundle makes its pairs once. Quantities
+    and repeated lines do not matter, and every pair is reported, however rare.
+    """
+    held = _described_lines(lines, master).where(F.col("sku").isNotNull() & F.col("description").isNotNull())
+    orders = held.select("order_no", "sku").distinct().groupBy("order_no").agg(F.sort_array(F.collect_list("sku")).alias("skus"))
+    sets = orders.groupBy("skus").agg(F.count(F.lit(1)).alias("n"))
+    placed = sets.select("skus", "n", F.posexplode("skus").alias("at", "sku_a"))
+    later = F.slice("skus", F.col("at") + 2, F.size("skus"))
+    pairs = placed.select("sku_a", F.explode(later).alias("sku_b"), "n").groupBy("sku_a", "sku_b").agg(F.sum("n").alias("n_both"))
+    per_sku = placed.groupBy("sku_a").agg(F.sum("n").alias("n_a"))
+    n_orders = sets.select(F.sum("n")).scalar()
+    return pairs.join(per_sku, "sku_a").join(per_sku.toDF("sku_b", "n_b"), "sku_b").select(
+        "sku_a", "sku_b", "n_both", "n_a", "n_b",
+        (F.col("n_both").cast("double") * n_orders / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )
+
+
 def basket_combinations(lines: DataFrame, master: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` most frequent baskets; ties go to the lower comma-joined label text."""
     freq = basket_frequency(lines, master)
@@ -220,3 +240,7 @@ def material_master_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_material_ref_chains_job(spark: SparkSession, root: str) -> DataFrame:
     return resolve_material_ref_chains(read_table(spark, root, "material_master"))
+
+
+def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    return products_bought_together(*load_basket_tables(spark, root))
