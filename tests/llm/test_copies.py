@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.components import connected_components
 from tidemill.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tidemill.llm.simhash import covering_masks, fingerprint, fingerprint_links, near_copies, near_links
+from tidemill.llm.simhash import covering_masks, drop_near_copies, fingerprint, fingerprint_links, near_copies, near_links
 
 SCHEMA = "doc_id long, text string, kept string, _n int"
 
@@ -143,3 +143,11 @@ def test_near_copies_have_the_smallest_identifier(spark):
     found = {(r.doc_id, r.component_id) for r in near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {(10, 9), (9, 9), (8, 7), (7, 7), (6, 6), (None, 9)}
     assert near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_dropping_near_copies_keeps_columns_of_any_name(spark):
+    rows = [(3, "one two three four five", "x", 1), (1, "one two three four five", "y", 2), (2, "six seven eight nine", None, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone string, `a.component_id` int")
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[1], rows[2]]

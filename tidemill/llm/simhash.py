@@ -176,8 +176,12 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Rows that share an identifier stay or go together; rows without one stay.
     """
-    others = near_copies(docs, id_col, text_col).where(column(id_col) != F.col("component_id")).select(column(id_col).alias("_gone"))
-    return docs.join(others, column(id_col) == F.col("_gone"), "left_anti")
+    copies = near_copies(docs, id_col, text_col).where(column(id_col) != F.col("component_id"))
+    # The input may have any column names, also the one given here.
+    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    own_id = F.col(plain.columns[docs.columns.index(id_col)])
+    gone = copies.select(column(id_col).alias("gone"))
+    return plain.join(gone, own_id == F.col("gone"), "left_anti").toDF(*docs.columns)
 
 
 def document_near_copies_job(spark: SparkSession, root: str) -> DataFrame:
