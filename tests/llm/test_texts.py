@@ -100,10 +100,18 @@ def _is_subsequence(part, whole):
     return all(x in rest for x in part)
 
 
-def test_scores_equal_their_definition(spark):
-    texts = ["the cat sat on the mat", "The cat ran", "the cat sat", "zebra zebra zebra", None, "", "the cat sat on the mat", "x" * 5000]
+# Nonsense words made up to outnumber those that tasks hold.
+MANY_WORDS = " ".join(f"w{i}" for i in range(70_000))
+
+
+@pytest.mark.parametrize("texts", [
+    ["the cat sat on the mat", "The cat ran", "the cat sat", "zebra zebra zebra", None, "", "the cat sat on the mat", "x" * 5000],
+    [MANY_WORDS, "one two three", "four five", "one two", "w7 w8 w9 w7", "a" * 101 + " " + "b" * 101, "c" * 101 + " " + "d" * 101],
+    [MANY_WORDS, *["the cat sat"] * 3, "the one cat two sat", "the one", "two sat one", "the four cat"],
+])
+def test_scores_equal_their_definition(spark, texts):
     table = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "doc_id long, text string, log_likelihood double")
-    words = [["<s>", *("" if len(w) > 100 else w for w in (t or "").lower().split())] for t in texts]
+    words = [["<s>", *(t or "").lower().split()] for t in texts]
     single = Counter(w for ws in words for w in ws[1:])
     total = sum(single.values())
     single["<s>"] = sum(len(ws) > 1 for ws in words)

@@ -5,34 +5,37 @@ backs off to a fixed part of the second word's own share. What a document says a
 evidence: its own occurrences are taken out of a pair's count before it is scored, so a text scores well
 only if other documents read like it.
 
-The model is a relation. Documents are exploded into their distinct word pairs, the pairs are counted by
-key over the whole corpus, and the counts are joined back to the pairs and summed per document. Two bounded
-tables keep this even. The words of the model are the most frequent ones, as many as fit in 16 bits, and
-all others share one entry, as is usual for such models. Pairs of two very frequent words, which nearly
-every document has, are counted in a table of their own that every task holds.
+The model is a relation and has every word and every pair of the corpus. Documents are exploded into their
+distinct word pairs, which are dealt out by key, counted where they meet and summed per document. Words are
+known by a hash of 63 bits, so no task needs the vocabulary. Two bounded tables that every task holds keep
+the work even and the keys short: frequent words go by a small number, and pairs of two very frequent
+words, which nearly every document has, are counted apart. Any other pair has at most the share of the
+corpus that its rarer word has. A pair with a hashed word is dealt out by that word and so meets the word's own count.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.texts import column, map_texts, read_corpus, settled
 
 BACKOFF = 0.4
-LONGEST_WORD = 100
-# Numbers of words: 0 for all that are not in the model, 1 for the start of a text, then by frequency.
-OTHER_WORD, TEXT_START, FIRST_WORD = 0, 1, 2
-MODEL_WORDS = 1 << 16
-FREQUENT_WORDS = 1 << 8
+# Keys of words: by frequency from FIRST_WORD on for frequent words, a negative hash for all others.
+# TEXT_START stands before the first word of a text.
+NO_WORD, TEXT_START, FIRST_WORD = 0, 1, 2
+# What an exploded row counts: a pair of numbered words, a hashed word with the word before or after it, or by itself.
+NUMBERED, BEFORE, AFTER, ALONE = range(4)
+NUMBERED_WORDS = 1 << 16
+FREQUENT_WORDS = 1 << 9
+MIX = np.int64(0x1E3779B97F4A7C17)
 
 
 def split_words(text: str) -> list[str]:
@@ -40,76 +43,142 @@ def split_words(text: str) -> list[str]:
     return text.lower().split()
 
 
+def hash_words(words: np.ndarray) -> np.ndarray:
+    """A negative number for each word, the same in every process."""
+    return (pd.util.hash_array(words, categorize=False) | np.uint64(1 << 63)).view(np.int64)
+
+
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often each word occurs in all texts: (word, n). Words that are too long for a model count as ''."""
+    """How often each word occurs in all texts: (word, n), with words as their hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pa.array([w if len(w) <= LONGEST_WORD else "" for t in batch.column("text").to_pylist() for w in split_words(t)], pa.string())
-            found = words.value_counts()
-            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
+            found = pa.array([w for t in batch.column("text").to_pylist() for w in split_words(t)], pa.large_string()).value_counts()
+            words = hash_words(np.array(found.field("values").to_pylist(), dtype=object))
+            yield pa.RecordBatch.from_arrays([pa.array(words), found.field("counts")], names=["word", "n"])
 
     texts = docs.select(column(text_col).alias("text")).where("text is not null")
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class WordNumbers:
-    """The words of the model by number, and how often each occurs."""
+class WordKeys:
+    """The keys of words, and how often each numbered word occurs."""
 
-    def __init__(self, top: list[tuple[str, int]], total: int, texts: int):
-        self.numbers = {word: i for i, (word, _) in enumerate(top, FIRST_WORD)}
-        self.counts = np.array([max(total - sum(n for _, n in top), 0), texts, *(n for _, n in top)], dtype=np.int64)
+    def __init__(self, top: list[tuple[int, int]], total: int, texts: int):
+        by_hash = sorted((word, i) for i, (word, _) in enumerate(top, FIRST_WORD))
+        # The last entry is no hash, so that a search always ends on an entry.
+        self.hashes, self.numbers = np.array([*by_hash, (0, 0)], dtype=np.int64).T.copy()
+        self.counts = np.array([1, texts, *(n for _, n in top)], dtype=np.int64)
         self.total = total
-
-    def pairs(self, text: str) -> np.ndarray:
-        """Every word of a text with the one before it, as first number * 65,536 + second number."""
-        words = split_words(text)
-        numbers = np.fromiter((self.numbers.get(w, OTHER_WORD) for w in words), dtype=np.int64, count=len(words))
-        return np.r_[TEXT_START, numbers[:-1]] * MODEL_WORDS + numbers if len(numbers) else numbers
-
-
-def is_frequent(pair: np.ndarray) -> np.ndarray:
+        self.met: dict[str, int] = {}
+
+    def keys(self, words: list[str]) -> np.ndarray:
+        """The key of each word; numbered words are remembered once met."""
+        keys = np.fromiter((self.met.get(w, 0) for w in words), dtype=np.int64, count=len(words))
+        new = np.flatnonzero(keys == 0)
+        if len(new):
+            names = np.array([words[i] for i in new], dtype=object)
+            hashes = hash_words(names)
+            at = np.searchsorted(self.hashes, hashes)
+            numbered = self.hashes[at] == hashes
+            keys[new] = np.where(numbered, self.numbers[at], hashes)
+            self.met.update(zip(names[numbered].tolist(), self.numbers[at[numbered]].tolist(), strict=True))
+        return keys
+
+    def pairs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of all words of a text, and before them of the words they follow."""
+        second = self.keys(split_words(text))
+        return np.r_[TEXT_START, second[:-1]][: len(second)], second
+
+
+def is_frequent(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Whether both words of a pair are very frequent."""
-    return (pair // MODEL_WORDS < FREQUENT_WORDS) & (pair % MODEL_WORDS < FREQUENT_WORDS)
+    return (first >= 0) & (first < FREQUENT_WORDS) & (second >= 0) & (second < FREQUENT_WORDS)
 
 
-def learn_words(docs: DataFrame, text_col: str = "text") -> WordNumbers:
-    """Choose and count the words of the model.
+def learn_words(counts: DataFrame, texts: int) -> WordKeys:
+    """Number the frequent words.
 
     Words are taken by frequency until they no longer fit; words about as frequent as the first that does
-    not fit are left out with it, so that only the chosen ones reach the driver.
+    not fit go by their hashes with it, so that only the chosen ones reach the driver.
     """
-    counts = settled(word_counts(docs, text_col).withColumn("level", F.floor(F.log("n") * 50)))
-    levels = counts.groupBy("level").agg(F.sum((F.col("word") != "").cast("long")).alias("words"), F.sum("n").alias("n")).collect()
-    least, room = 0, MODEL_WORDS - FIRST_WORD
+    levelled = counts.withColumn("level", F.floor(F.log("n") * 50))
+    levels = levelled.groupBy("level").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    least, room = 0, NUMBERED_WORDS - FIRST_WORD
     for row in sorted(levels, key=lambda r: -r.level):
         room -= row.words
         if room < 0:
             least = row.level + 1
             break
-    top = counts.where((F.col("word") != "") & (F.col("level") >= least)).collect()
-    texts = docs.where(column(text_col).rlike(r"\S")).count()
-    return WordNumbers(sorted(((r.word, r.n) for r in top), key=lambda w: (-w[1], w[0])), sum(r.n for r in levels), texts)
+    top = levelled.where(F.col("level") >= least).collect()
+    return WordKeys(sorted(((r.word, r.n) for r in top), key=lambda w: (-w[1], w[0])), sum(r.n for r in levels), texts)
 
 
 def frequent_pair_counts(docs: DataFrame, text_col: str, words: Broadcast) -> np.ndarray:
-    """How often each pair of very frequent words occurs in all texts, by pair number."""
+    """How often each pair of very frequent words occurs in all texts, by the numbers of both."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, int] = Counter()
+        sums = np.zeros(FREQUENT_WORDS**2, dtype=np.int64)
         for batch in batches:
-            pairs = [words.value.pairs(t) for t in batch.column("text").to_pylist()]
-            found, n = np.unique(np.concatenate([p[is_frequent(p)] for p in pairs]), return_counts=True)
-            sums.update(dict(zip(found.tolist(), n.tolist(), strict=True)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int64()), pa.array(list(sums.values()), pa.int64())], names=["pair", "n"]
-        )
+            for text in batch.column("text").to_pylist():
+                first, second = words.value.pairs(text)
+                often = is_frequent(first, second)
+                pair, n = np.unique(first[often] * FREQUENT_WORDS + second[often], return_counts=True)
+                sums[pair] += n
+        found = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums[found])], names=["pair", "n"])
 
     texts = docs.select(column(text_col).alias("text")).where("text is not null")
-    rows = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    table = np.zeros(FREQUENT_WORDS * MODEL_WORDS, dtype=np.int64)
-    table[[r.pair for r in rows]] = [r.n for r in rows]
-    return table.reshape(FREQUENT_WORDS, MODEL_WORDS)[:, :FREQUENT_WORDS].copy()
+    rows = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(FREQUENT_WORDS**2, dtype=np.int64)
+    table[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return table.reshape(FREQUENT_WORDS, FREQUENT_WORDS)
+
+
+def explode_pairs(text: str, words: WordKeys) -> list[np.ndarray]:
+    """The distinct pairs of a text but the very frequent ones, and its hashed words: word, other, role and n.
+
+    A pair of two hashed words is given twice, once for each of them.
+    """
+    first, second = words.pairs(text)
+    alone, n_alone = np.unique(second[second < 0], return_counts=True)
+    rare = ~is_frequent(first, second)
+    first, second = first[rare], second[rare]
+    _, at, n = np.unique(first * MIX + second, return_index=True, return_counts=True)
+    first, second = first[at], second[at]
+    numbered, before, after = (first >= 0) & (second >= 0), second < 0, first < 0
+    sizes = [int(numbered.sum()), int(before.sum()), int(after.sum()), len(alone)]
+    return [
+        np.concatenate([first[numbered] * NUMBERED_WORDS + second[numbered], second[before], first[after], alone]),
+        np.concatenate([np.full(sizes[0], NO_WORD), first[before], second[after], np.full(sizes[3], NO_WORD)]),
+        np.repeat([NUMBERED, BEFORE, AFTER, ALONE], sizes),
+        np.concatenate([n[numbered], n[before], n[after], n_alone]),
+    ]
+
+
+def pair_scores(exploded: DataFrame, logs: np.ndarray, back: float) -> DataFrame:
+    """What pairs seen elsewhere add to a score, and the counts of hashed words: (id, n_words, seen, score)."""
+    role, n = F.col("role"), F.col("n")
+    # One exchange by word serves both windows.
+    counted = exploded.repartition("word").withColumn(
+        "elsewhere", F.sum("n").over(Window.partitionBy("word", "role", "other")) - n
+    ).withColumn("times", F.sum(F.when(role == ALONE, n)).over(Window.partitionBy("word")))
+    numbers = exploded.sparkSession.createDataFrame(pd.DataFrame({"number": np.arange(len(logs)), "log": logs}), "number long, log double")
+    one, two = (F.broadcast(numbers.toDF(f"{side}_number", f"{side}_log")) for side in ("one", "two"))
+    is_numbered = role == NUMBERED
+    found = (
+        counted.where((role == ALONE) | (F.col("elsewhere") > 0))
+        .join(one, F.when(is_numbered, F.shiftright("word", 16)).otherwise(F.col("other")) == F.col("one_number"), "left")
+        .join(two, F.when(is_numbered, F.col("word").bitwiseAND(NUMBERED_WORDS - 1)).otherwise(NO_WORD) == F.col("two_number"), "left")
+    )
+    word_log = F.when(is_numbered, 0.0).otherwise(F.log("times"))
+    # The second row of a pair of two hashed words only brings the count of its first word.
+    rest = (role == AFTER) & (F.col("other") < 0)
+    gain = F.log("elsewhere") - F.coalesce("one_log", F.lit(0.0)) - F.col("two_log") - word_log - back
+    return found.select(
+        "id", F.lit(0).cast("long").alias("n_words"), F.when((role == ALONE) | rest, 0).otherwise(n).cast("long").alias("seen"),
+        (n * F.when(role == ALONE, word_log).when(rest, -word_log).otherwise(gain)).alias("score"),
+    )
 
 
 def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = BACKOFF) -> DataFrame:
@@ -120,60 +189,41 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     evidence for the others, copies included. Rows with the same identifier, or with none, are parts of one
     document and give one result.
     """
-    words = docs.sparkSession.sparkContext.broadcast(learn_words(docs, text_col))
+    every_word = settled(word_counts(docs, text_col))
+    words = docs.sparkSession.sparkContext.broadcast(learn_words(every_word, docs.where(column(text_col).rlike(r"\S")).count()))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_pair_counts(docs, text_col, words))
-    counts, total = words.value.counts, max(words.value.total, 1)
-    logs = np.log(np.maximum(counts, 1))
+    total = max(words.value.total, 1)
+    logs = np.log(np.maximum(words.value.counts, 1))
     back = math.log(backoff) - math.log(total)
 
-    def make(with_pairs: bool):
-        def work(texts: list[str]) -> dict[str, pa.Array]:
-            sizes, seen, score, rare, times = [], [], [], [], []
-            for text in texts:
-                every = words.value.pairs(text)
-                pair, n = np.unique(every, return_counts=True)
-                often = is_frequent(pair)
-                if with_pairs:
-                    rare.append(pair[~often])
-                    times.append(n[~often])
-                    continue
-                first, second = pair[often] // MODEL_WORDS, pair[often] % MODEL_WORDS
-                elsewhere = frequent.value[first, second] - n[often]
-                known = elsewhere > 0
-                gain = np.log(np.maximum(elsewhere, 1)) - logs[first] - logs[second] - back
-                sizes.append(len(every))
-                seen.append(int(n[often][known].sum()))
-                score.append(float((logs[every % MODEL_WORDS] + back).sum() + (n[often] * gain)[known].sum()))
-            if with_pairs:
-                ends = pa.array(np.r_[0, np.cumsum([len(p) for p in rare])].astype(np.int32))
-                return {
-                    "pair": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rare))),
-                    "n": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(times).astype(np.int32))),
-                }
-            return {"n_words": pa.array(sizes, pa.int64()), "seen": pa.array(seen, pa.int64()), "score": pa.array(score, pa.float64())}
-
-        return lambda: work
-
-    exploded = map_texts(docs, id_col, text_col, make(with_pairs=True), "pair array<long>, n array<int>").select(
-        column(id_col).alias("id"), F.inline(F.arrays_zip("pair", "n"))
-    )
-    # Counts are summed before they are shuffled, and the join may split the rows of a common pair over tasks.
-    # A pair that occurs once has no evidence elsewhere, so the count table leaves it out.
-    pair_counts = exploded.groupBy(F.col("pair").alias("counted")).agg(F.sum("n").alias("everywhere")).where("everywhere > 1")
-    seen_pairs = exploded.join(pair_counts, F.col("pair") == F.col("counted")).select(
-        "id", "pair", "n", (F.col("everywhere") - F.col("n")).alias("elsewhere")
-    ).where("elsewhere > 0")
-    numbers = docs.sparkSession.createDataFrame(
-        pd.DataFrame({"number": np.arange(len(logs)), "log": logs}), "number long, log double"
-    )
-    first, second = (numbers.toDF(f"{side}_number", f"{side}_log") for side in ("first", "second"))
-    gain = F.log("elsewhere") - F.col("first_log") - F.col("second_log") - back
-    rare = (
-        seen_pairs.join(F.broadcast(first), F.shiftright("pair", 16) == F.col("first_number"))
-        .join(F.broadcast(second), F.col("pair").bitwiseAND(MODEL_WORDS - 1) == F.col("second_number"))
-        .select("id", F.lit(0).cast("long").alias("n_words"), F.col("n").cast("long").alias("seen"), (F.col("n") * gain).alias("score"))
-    )
-    plain = map_texts(docs, id_col, text_col, make(with_pairs=False), "n_words long, seen long, score double")
+    def explode(texts: list[str]) -> dict[str, pa.Array]:
+        parts = [explode_pairs(text, words.value) for text in texts]
+        ends = pa.array(np.r_[0, np.cumsum([len(p[0]) for p in parts])].astype(np.int32))
+        kinds = {"word": np.int64, "other": np.int64, "role": np.int32, "n": np.int32}
+        return {
+            name: pa.ListArray.from_arrays(ends, pa.array(np.concatenate([p[i] for p in parts]).astype(kind)))
+            for i, (name, kind) in enumerate(kinds.items())
+        }
+
+    def score(texts: list[str]) -> dict[str, pa.Array]:
+        sizes, seen, scores = [], [], []
+        for text in texts:
+            first, second = words.value.pairs(text)
+            often = is_frequent(first, second)
+            pair, n = np.unique(first[often] * FREQUENT_WORDS + second[often], return_counts=True)
+            elsewhere = frequent.value.ravel()[pair] - n
+            known = elsewhere > 0
+            gain = np.log(np.maximum(elsewhere, 1)) - logs[pair // FREQUENT_WORDS] - logs[pair % FREQUENT_WORDS] - back
+            sizes.append(len(second))
+            seen.append(int(n[known].sum()))
+            scores.append(float(logs[second[second >= 0]].sum() + len(second) * back + (n * gain)[known].sum()))
+        return {"n_words": pa.array(sizes, pa.int64()), "seen": pa.array(seen, pa.int64()), "score": pa.array(scores, pa.float64())}
+
+    exploded = map_texts(
+        docs, id_col, text_col, lambda: explode, "word array<long>, other array<long>, role array<int>, n array<int>"
+    ).select(column(id_col).alias("id"), F.inline(F.arrays_zip("word", "other", "role", "n")))
+    rare = pair_scores(exploded, logs, back)
+    plain = map_texts(docs, id_col, text_col, lambda: score, "n_words long, seen long, score double")
     return plain.toDF("id", "n_words", "seen", "score").unionByName(rare).groupBy("id").agg(
         F.sum("n_words").alias("n_words"), F.sum("seen").alias("seen_words"), F.sum("score").alias("log_likelihood")
     ).withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))).withColumnRenamed("id", id_col)
