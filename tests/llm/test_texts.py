@@ -73,6 +73,18 @@ def test_page_keeps_its_article_only():
     assert (page.article, page.marked) == (["One & two", "ab c d", "e"], True)
 
 
+def test_names_made_from_headings_rule_nothing_out():
+    body = (
+        "<h2 id='related-work'>Related work</h2><p id=notice-1>First<section id='search-methods'><h3 class=search>Search</h3>"
+        "<p>Second</p></section><div class='share-prices' data-role=search>Third</div><section id=search>Fourth</section>"
+    )
+    lines = ["Related work", "First", "Search", "Second", "Third", "Fourth"]
+    frame = "<div class='wide share'>Share</div><ul role=navigation><li>Next</ul>"
+    assert read_page(f"<article id=social-notice class='post comments-open'>{body}{frame}</article>").article == lines
+    plain = body.replace("class='share-prices' ", "").replace("id=search>", "id=search-2>")
+    assert read_page(f"{plain}{frame}<div class=cookie-notice>Accept</div><div id=comments>Reply</div>").plain == lines
+
+
 def test_frame_of_unmarked_pages_is_found_by_comparison(spark):
     frame = "<div>Our site</div><div>{}</div><div>Imprint</div>"
     pages = [(i, f"http://a.example/news/{i}", frame.format(f"Story {i} tells of things that differ from others")) for i in range(6)]

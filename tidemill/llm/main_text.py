@@ -31,7 +31,7 @@ TOKEN = re.compile(
     r"|<[a-z/!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-HINT = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+HINT = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # Elements that start and end a line of text.
 BLOCKS = frozenset(
@@ -42,8 +42,9 @@ SPACES = frozenset(("br", "td", "th"))
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
 
-# Elements and words in class, id or role that mark what surrounds an article.
+# Elements that mark what surrounds an article, and words that mark it in the class, id or role of a container.
 FRAME = frozenset("aside button dialog footer form header head menu nav".split())
+CONTAINERS = frozenset("article center details div dl fieldset figure ol section table ul".split())
 FRAME_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup "
@@ -96,7 +97,7 @@ def read_page(source: str) -> Page:
             parts.append(" ")
         if closes:
             articles -= tag in ARTICLES and articles > 0
-        elif tag not in EMPTY and _surrounds(tag, token["attributes"]):
+        elif tag not in EMPTY and _surrounds(tag, token["attributes"], articles > 0):
             end_line()
             frame, depth, frame_articles = tag, 1, articles
         elif tag in ARTICLES:
@@ -108,15 +109,25 @@ def read_page(source: str) -> Page:
     return page
 
 
-def _surrounds(tag: str, attributes: str) -> bool:
+def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is a part of the frame.
+
+    Ids are often made from headings and say what a text is about, so no part of an id counts, and inside an
+    article no id at all. There, and on an article itself, a class has to be one of the words; elsewhere a part of it is enough.
+    """
     if tag in FRAME:
         return True
-    if tag in ("html", "body") or not attributes:
+    if tag not in CONTAINERS:
         return False
-    return any(
-        word in FRAME_WORDS
-        for found in HINT.finditer(attributes) for word in re.split(r"[^a-z0-9]+", (found[1] or found[2] or found[3] or "").lower())
-    )
+    for name, *values in HINT.findall(attributes):
+        names = "".join(values).lower().split()
+        if name.lower() == "id" and (in_article or tag in ARTICLES):
+            continue
+        if name.lower() == "class" and not in_article and tag not in ARTICLES:
+            names = [part for n in names for part in re.split(r"[^a-z0-9]+", n)]
+        if not FRAME_WORDS.isdisjoint(names):
+            return True
+    return False
 
 
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:
