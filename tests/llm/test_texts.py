@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tidemill.llm.chat_format import conversation_digests, expand_examples, format_conversations
+from tidemill.llm.chat_format import conversation_digests, expand_examples, format_conversations, formatted_digests
 from tidemill.llm.language_id import (
     Segmentations, identify_languages, keep_known_languages, learn_languages, load_pieces,
 )
@@ -166,6 +167,15 @@ def test_conversations_are_read_back_whole(spark):
     assert conversation_digests(table.limit(0)).collect() == []
 
 
+def test_loss_digest_is_taken_from_under_the_mask(spark):
+    # A short conversation made up for the test.
+    turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "hello")], "conv_id long, turn long, role string, text string")
+    shifted = format_conversations(turns).withColumn(
+        "examples", F.transform("examples", lambda e: e.withField("context_chars", e["context_chars"] - 1))
+    )
+    assert formatted_digests(shifted).first().loss_sha256 == hashlib.sha256(b"\nhell").hexdigest()
+
+
 def test_pipeline_keeps_one_of_each_text_in_a_language(spark):
     path = Path(__file__).parents[2] / "corpus_pipeline.py"
     spec = importlib.util.spec_from_file_location("corpus_pipeline", path)

@@ -97,15 +97,21 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     string, the length and digest of all text under the loss masks of its examples, and the length of the
     formatted string.
     """
+    return formatted_digests(format_conversations(turns))
+
+
+def formatted_digests(formatted: DataFrame) -> DataFrame:
+    """The digests of formatted conversations; text under a loss mask is cut out of the formatted string."""
     back = read_turns(F.col("formatted"))
-    read = format_conversations(turns).withColumn("turns", back).withColumns({
+    read = formatted.withColumn("turns", back).withColumns({
         "n_turns": F.size("turns").cast("long"),
         "turns_sha256": F.sha2(
             F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256
         ),
         "formatted_chars": F.length("formatted").cast("long"),
     }).drop("turns")
-    reply = F.when(F.col("turn").isNotNull(), F.struct("turn", unescape(F.col("reply")).alias("reply")))
+    masked = F.substring("formatted", (F.col("context_chars") + 1).cast("int"), F.length("reply"))
+    reply = F.when(F.col("turn").isNotNull(), F.struct("turn", unescape(masked).alias("reply")))
     whole = ["conv_id", "n_turns", "turns_sha256", "formatted_chars"]
     loss = expand_examples(read, keep_silent=True).groupBy(*whole).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(reply)), lambda e: e["reply"]), "").alias("loss")
