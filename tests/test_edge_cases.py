@@ -69,6 +69,20 @@ def test_place_tags_in_comments_do_not_count_and_values_need_no_quotes(spark):
     assert [r.address for r in found] == ["new", None]
 
 
+def test_tags_of_any_length_and_comments_without_end(spark):
+    # Pages made up for the test: tags of a megabyte, and buttons that only look like the one asked for.
+    long_name, many = "x" * 1_000_000, " data-n='1'" * 100_000
+    pages = {
+        0: f"<button {long_name} data-item-id='address' aria-label='a'>", 1: f"<button{many} aria-label=b data-item-id=address>",
+        2: f"<button title='{long_name}>' data-item-id='address'/>", 3: "<!-- open <button data-item-id='address' aria-label='no'>",
+        4: """<button title=" data-item-id='address'" aria-label='no'>""", 5: "<button aria-label = 'c' DATA-ITEM-ID = 'address'\n>",
+        6: "<buttons data-item-id='address'>", 7: "<button data-item-id='address'", 8: f"<button {long_name}",
+    }
+    table = spark.createDataFrame(list(pages.items()), "page_id int, html string")
+    found = scan_html_attrs(table, {"address": ("button", "address", False, "aria-label")}).collect()
+    assert {r.page_id: r.address for r in found if r.address is not None} == {0: "a", 1: "b", 2: "", 5: "c"}
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf001, workdir):
     for name in ("order_lines", "material_master", "prod_ledger"):
         key = "ID" if name == "prod_ledger" else read_table(spark, sf001, name).columns[0]

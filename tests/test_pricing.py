@@ -120,6 +120,7 @@ def test_monthly_rewrite_replaces_one_month(spark, workdir):
 @pytest.mark.parametrize("name", [
     "conform_price_feeds", "price_stats_unweighted", "weighted_mode_price", "price_structure_report",
     "skus_missing_from_master", "rejected_feed_rows", "price_structure_monthly", "channel_price_gaps",
+    "price_month_restatements",
 ])
 def test_matches_reference_sql(spark, sf001, name):
     df = getattr(pricing, f"{name}_job")(spark, sf001)
@@ -151,4 +152,31 @@ def test_price_mode_changes(spark, sf001):
            for r in pricing.price_mode_changes(pricing.price_structure_monthly(t)).orderBy("month").collect()]
     assert got == [(dt.date(2024, 1, 1), None, None, None), (dt.date(2024, 3, 1), dt.date(2024, 1, 1), 10.0, 2.5),
                    (dt.date(2024, 4, 1), dt.date(2024, 3, 1), 12.5, -1.5)]
-    assert diff(pricing.price_mode_changes_job(spark, sf001), duck(sf001, reference_sql("price_mode_changes", "channel_price_gaps"))) is None
+    assert diff(pricing.price_mode_changes_job(spark, sf001), duck(sf001, reference_sql("price_mode_changes"))) is None
+
+
+def test_late_rows_restate_their_month_only(spark, workdir):
+    def order(price, when, qty, loaded, mat="A"):
+        return ("o", "Shop", mat, price, when, qty, 1.0, 1, loaded)
+
+    january, february = TS(2024, 1, 31, 23), TS(2024, 2, 1)
+    rows = [
+        order(10.0, january, 0.3, january), order(12.0, january, 0.1, february), order(12.0, january, 0.2, february),
+        order(None, january, 5.0, february), order(7.0, february, 1.0, TS(2024, 2, 29)), order(9.0, january, 1.0, february, "B"),
+        order(9.0, january, 1.0, february, "Unlisted"),
+    ]
+    t = _tables(spark, rows, master=[("A", "BEDDING", "Pillow"), ("B", "BEDDING", "Sheet")], divisions=["BEDDING", "BEDDING"])
+    found = {r.mat_no: tuple(r)[4:] for r in pricing.price_month_restatements(t).collect()}
+    # The quantities at 10 and at 12 are equal once added exactly, so the mode stays at the lower price.
+    mean = 34 / 3
+    assert found == {
+        "A": (3, 10.0, 10.0, 10.0, 12.0, 10.0, pytest.approx(mean), 10.0, 12.0, 10.0, 10.0),
+        "B": (1, None, 9.0, None, 9.0, None, 9.0, None, 9.0, None, 9.0),
+    }
+    path = workdir + "/monthly"
+    before = pricing.price_structure_monthly(t).withColumn("min_price", F.lit(-1.0))
+    pricing.write_monthly(before, path)
+    pricing.restate_months(t, path)
+    assert sorted({(r.month.month, r.min_price) for r in spark.read.parquet(path).collect()}) == [(1, 9.0), (1, 10.0), (2, -1.0)]
+    pricing.restate_months(t, path, "2024-02-01")
+    assert sorted({(r.month.month, r.min_price) for r in spark.read.parquet(path).collect()}) == [(1, 9.0), (1, 10.0), (2, 7.0)]

@@ -1,5 +1,6 @@
 """Streams fed in several files and restarted part-way must end where the batch jobs do."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 from tests.oracle import diff, duck
 from tidemill.plans import places, sun
 from tidemill.plans.sql import reference_sql
+from tidemill.sources.schemas import SCHEMAS
 from tidemill.sources.tables import read_stream_table, read_table
 from tidemill.streaming import basket_stream, ledger_stream, place_stream, price_stream, report_stream, sun_stream
 
@@ -106,3 +108,14 @@ def test_place_stream_keeps_running(spark, sf001, workdir):
         q.stop()
     assert first == slices[0].num_rows
     assert spark.read.parquet(workdir + "/w/records").count() == slices[0].num_rows + slices[1].num_rows
+
+
+def test_price_stream_adds_quantities_exactly(spark, workdir):
+    # Three made-up sales: both prices sold 0.3, though 0.1 + 0.2 is more than that in floating point.
+    when = dt.datetime(2024, 1, 1)
+    rows = [("o", "Shop", "A", price, when, qty, 1.0, 1, when) for price, qty in ((10.0, 0.3), (12.0, 0.1), (12.0, 0.2))]
+    spark.createDataFrame(rows, SCHEMAS["order_data"]).write.parquet(workdir + "/in")
+    master = spark.createDataFrame([("A", "BEDDING", "Pillow")], SCHEMAS["product_master"])
+    divisions = spark.createDataFrame([("BEDDING",)], SCHEMAS["divisions"])
+    orders = read_stream_table(spark, workdir + "/in", "order_data")
+    assert price_stream.price_structure_stream(spark, orders, master, divisions, workdir + "/w").first().mode_price == 10.0

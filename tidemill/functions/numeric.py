@@ -11,9 +11,14 @@ QUANTITY_DECIMAL = "decimal(38,13)"
 
 
 def exact_sum(quantity: Column | str) -> Column:
-    """Sum of a quantity in decimal arithmetic, as a double; null and not-a-number count as 0."""
+    """Sum of a quantity in decimal arithmetic, as a double; null and not-a-number count as 0.
+
+    Numbers of more than 25 digits before the point are added as doubles.
+    """
     col = F.col(quantity) if isinstance(quantity, str) else quantity
-    return F.sum(F.coalesce(col.try_cast(QUANTITY_DECIMAL), F.lit(0).cast(QUANTITY_DECIMAL))).cast("double")
+    exact = col.try_cast(QUANTITY_DECIMAL)
+    large = F.when(col.isNotNull() & exact.isNull() & ~F.isnan(col.cast("double")), col.cast("double")).otherwise(F.lit(0.0))
+    return F.sum(F.coalesce(exact, F.lit(0).cast(QUANTITY_DECIMAL))).cast("double") + F.sum(large)
 
 
 def round_half_even(c: Column | str, digits: int = 2) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidemill.sources.snapshots import write_groups
 from tidemill.functions.dates import in_whole_days, report_window, stamp
-from tidemill.functions.numeric import round_half_even
+from tidemill.functions.numeric import exact_sum, round_half_even
 from tidemill.operators.stats import approx_median, price_histogram, stats_from_histogram
 from tidemill.sources.schemas import SCHEMAS
 from tidemill.sources.tables import read_table
@@ -290,16 +290,60 @@ def rejected_feed_rows(tables: dict[str, DataFrame], start=None, end=None) -> Da
     return out.where(F.col("reason").isNotNull())
 
 
-def price_structure_monthly(tables: dict[str, DataFrame]) -> DataFrame:
-    """The report for every calendar month at once: the month is one more grouping key.
+def price_structure_monthly(tables: dict[str, DataFrame], months: DataFrame | None = None) -> DataFrame:
+    """The report for every calendar month at once, or for the listed ``months``: the month is one more grouping key.
 
     One pass over each feed replaces a loop of per-month reports; a month with no valid
     row yields nothing.
     """
     conformed = conform_price_feeds(tables).withColumn("month", F.trunc(F.to_date("sale_date"), "month"))
+    if months is not None:
+        conformed = conformed.join(months.select("month"), "month", "left_semi")
     return price_structure(conformed, tables["product_master"], tables["divisions"], extra_keys=("month",))
 
 
+def _web_and_shop_months(order_data: DataFrame) -> DataFrame:
+    """Valid web and shop rows with their month and whether they were loaded after it had ended."""
+    online = F.col("ONLINE") == 1
+    month = F.trunc(F.to_date("ORDER_CDATE"), "month")
+    return order_data.where(F.col("ONLINE").isin(0, 1) & (F.col("AMOUNT") > 0) & F.col("ORDER_CDATE").isNotNull()).select(
+        month.alias("month"), F.when(online, "Online").otherwise("Offline").alias("feed"),
+        F.when(online, F.col("WEB_NAME")).otherwise("Offline").alias("channel"), F.col("MAT_NO").alias("mat_no"),
+        F.col("PRICE").alias("unit_price"), F.col("QUANTITY").alias("qty"),
+        F.coalesce(F.trunc(F.to_date("UPDATED_AT"), "month") > month, F.lit(False)).alias("late"),
+    )
+
+
+def price_month_restatements(tables: dict[str, DataFrame]) -> DataFrame:
+    """Monthly web and shop prices that changed because order rows were loaded after the month had ended.
+
+    One row per month, feed, channel and SKU of a listed division with such a row: their number, and the unrounded
+    price statistics without them (``old_``) and with them (``new_``). Both come from one histogram that holds each price
+    once, with its rows and quantity before and after; only groups with late rows are taken further.
+    """
+    keys = ["month", *GROUP]
+    late, qty = F.col("late"), F.col("qty")
+    hist = _keyed(_web_and_shop_months(tables["order_data"])).groupBy(*keys, "unit_price").agg(
+        F.count_if(late).alias("late_rows"), F.count("*").alias("new_rows"), F.count_if(~late).alias("old_rows"),
+        exact_sum(qty).alias("new_qty"), exact_sum(F.when(~late, qty)).alias("old_qty"),
+    )
+    sold = filter_divisions(
+        tables["product_master"].select(F.col("SKU_ID").alias("mat_no"), F.col("DIVISION_NAME").alias("division")), tables["divisions"]
+    )
+    changed = hist.withColumn("late_rows", F.sum("late_rows").over(Window.partitionBy(*keys))).where("late_rows > 0").join(
+        sold, "mat_no", "left_semi"
+    )
+    versions = [F.struct(F.lit(v).alias("version"), F.col(f"{v}_rows").alias("n_rows"), F.col(f"{v}_qty").alias("qty_sum")) for v in ("old", "new")]
+    both = changed.select(*keys, "late_rows", "unit_price", F.inline(F.array(*versions))).where("n_rows > 0")
+    stats = stats_from_histogram(both, [*keys, "late_rows", "version"]).withColumns({
+        "avg_price": F.coalesce("avg_large", F.col("avg_exact").cast("double")),
+        "median_price": F.coalesce("median_large", F.col("median_exact").cast("double")),
+    })
+    return stats.groupBy(*keys, "late_rows").agg(*(
+        F.max(F.when(F.col("version") == v, F.col(c))).alias(f"{v}_{c}") for c in STAT_COLUMNS for v in ("old", "new")
+    ))
+
+
 def price_mode_changes(monthly: DataFrame) -> DataFrame:
     """Month-over-month movement of the weighted mode price per feed, channel and SKU.
 
@@ -361,6 +405,15 @@ def load_months(tables: dict[str, DataFrame], path: str, month=None) -> None:
     write_monthly(report, path, spark.createDataFrame([tuple(m) for m in months], "month date"))
 
 
+def restate_months(tables: dict[str, DataFrame], path: str, month=None) -> None:
+    """Replace the months with late order rows in the monthly table, or one chosen month; the others stay as they are."""
+    if month is not None:
+        load_months(tables, path, month)
+        return
+    affected = _keyed(_web_and_shop_months(tables["order_data"])).where("late").select("month").distinct()
+    write_monthly(price_structure_monthly(tables, affected), path, affected)
+
+
 def approx_median_price(conformed: DataFrame) -> DataFrame:
     """Approximate median price per feed, channel and SKU, with exact row counts."""
     rows = _keyed(conformed).where(F.col("unit_price").isNotNull())
@@ -409,3 +462,7 @@ def price_mode_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_median_price_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_median_price(conform_price_feeds_job(spark, root))
+
+
+def price_month_restatements_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_month_restatements(load_feed_tables(spark, root))

@@ -165,35 +165,39 @@ def scan_html_table(html: Column, header_class: str, body_class: str) -> Column:
     return F.pandas_udf(scan, TABLE_SCHEMA)(html)
 
 
-# Attribute extraction from the first tag matching a data-item-id test, by JVM regex.
+# Attributes of the first tag with a given data-item-id, by JVM regular expressions. Every repetition is possessive,
+# so a match neither goes back nor takes a deeper stack for a longer tag.
 
-_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+_ATTRIBUTE = r"""(?<=[\s"'/])[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?"""
+_VALUE = r"""(?s)^[^=]*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(.*+))"""
 
 
-def _id_test(value: str, prefix: bool) -> str:
-    v = value.replace(".", r"\.")
-    if prefix:
-        return rf"""\s(?i:data-item-id)\s*=\s*(?:"{v}[^"]*"|'{v}[^']*'|{v}[^\s"'>]*)"""
-    return rf"""\s(?i:data-item-id)\s*=\s*(?:"{v}"|'{v}'|{v}(?=[\s>]))"""
+def tags(html: Column, tag: str) -> Column:
+    """The text of every ``<tag ...>`` of a page, in any case; a ``>`` inside quotes does not end a tag."""
+    return F.regexp_extract_all(html, F.lit(rf"""<(?i:{tag})(?=[\s>/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""), F.lit(0))
+
+
+def attribute(tag_text: Column, name: str) -> Column:
+    """Raw (undecoded) value of a tag's first attribute ``name``, '' when it has none; NULL when absent."""
+    own = F.filter(
+        F.regexp_extract_all(tag_text, F.lit(_ATTRIBUTE), F.lit(0)),
+        lambda a: F.lower(F.regexp_extract(a, r"^[^\s=]++", 0)) == name,
+    )
+    first = F.get(own, F.lit(0))
+    return F.concat(*(F.regexp_extract(first, _VALUE, kind) for kind in (1, 2, 3)))
 
 
 def first_tag(html: Column, tag: str, item_id: str, prefix: bool = False) -> Column:
-    """Text of the first ``<tag ...>`` whose ``data-item-id`` equals (or starts with) ``item_id``; '' if none.
+    """Text of the first ``<tag ...>`` whose ``data-item-id`` equals (or starts with) ``item_id``; NULL if none.
 
     Tag and attribute names match in any case, as in HTML; attribute values match exactly.
     """
-    pattern = rf"<(?i:{tag})(?=[\s>/]){_ATTRS}?{_id_test(item_id, prefix)}{_ATTRS}>"
-    return F.regexp_extract(html, pattern, 0)
+    def is_item(text: Column) -> Column:
+        value = attribute(text, "data-item-id")
+        return value.startswith(item_id) if prefix else value == item_id
 
-
-def attribute(tag_text: Column, name: str) -> Column:
-    """Raw (undecoded) value of attribute ``name`` in a tag's text; NULL when absent."""
-    dq = F.regexp_extract(tag_text, rf"""\s(?i:{name})\s*=\s*"([^"]*)\"""", 1)
-    sq = F.regexp_extract(tag_text, rf"""\s(?i:{name})\s*=\s*'([^']*)'""", 1)
-    has_dq = tag_text.rlike(rf"""\s(?i:{name})\s*=\s*\"""")
-    has_sq = tag_text.rlike(rf"""\s(?i:{name})\s*=\s*'""")
-    bare = F.regexp_extract(tag_text, rf"""\s(?i:{name})\s*=\s*([^\s"'>]+)""", 1)
-    return F.when(has_dq, dq).when(has_sq, sq).when(bare != "", bare)
+    # Only tags that hold the text at all are taken apart.
+    return F.get(F.filter(tags(html, tag), lambda t: t.contains(item_id) & is_item(t)), F.lit(0))
 
 
 def _unescape_series(s: pd.Series) -> pd.Series:
@@ -219,9 +223,9 @@ def scan_html_attrs(pages: DataFrame, selectors: dict[str, tuple[str, str, bool,
     The value is the decoded attribute of the first matching tag, '' when the tag has no
     such attribute, and NULL when no tag matches.
     """
-    shown = F.regexp_replace("html", r"(?s)<!--.*?-->", "")
+    shown = F.regexp_replace("html", r"(?s)<!--.*?(?:-->|\z)", "")
     cols = []
     for name, (tag, item_id, prefix, attr) in selectors.items():
         t = first_tag(shown, tag, item_id, prefix)
-        cols.append(F.when(t != "", decode_entities(F.coalesce(attribute(t, attr), F.lit("")))).alias(name))
+        cols.append(F.when(t.isNotNull(), decode_entities(F.coalesce(attribute(t, attr), F.lit("")))).alias(name))
     return pages.select("*", *cols)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.numeric import exact_sum
 from tidemill.plans.pricing import GROUP, price_structure_from_histogram
 from tidemill.session import scratch_path
 from tidemill.sources.tables import lake_stream, read_table
@@ -36,7 +37,7 @@ def start_price_stream(order_stream: DataFrame, log_dir: str, checkpoint: str, i
     """Run the stream over what is available, appending changed histogram rows to ``log_dir``."""
     running = web_and_shop_rows(order_stream).groupBy(*HIST_KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.coalesce(F.col("qty"), F.lit(0.0))).alias("qty_sum"),
+        exact_sum("qty").alias("qty_sum"),
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
