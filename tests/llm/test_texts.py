@@ -176,6 +176,16 @@ def test_loss_digest_is_taken_from_under_the_mask(spark):
     assert formatted_digests(shifted).first().loss_sha256 == hashlib.sha256(b"\nhell").hexdigest()
 
 
+def test_very_long_conversation(spark):
+    # 40,000 turns made up for the test.
+    turns = spark.range(40_000).selectExpr("1L as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "repeat('ab<| ', 20) as text")
+    found = conversation_digests(turns).first()
+    text = "ab<| " * 20
+    assert (found.n_turns, found.loss_chars) == (40_000, 20_000 * len(text))
+    assert found.loss_sha256 == hashlib.sha256((text * 20_000).encode()).hexdigest()
+    assert found.turns_sha256 == hashlib.sha256((f"user\n{text}\nassistant\n{text}\n" * 20_000).encode()).hexdigest()
+
+
 def test_pipeline_keeps_one_of_each_text_in_a_language(spark):
     path = Path(__file__).parents[2] / "corpus_pipeline.py"
     spec = importlib.util.spec_from_file_location("corpus_pipeline", path)

@@ -59,17 +59,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
-def expand_examples(formatted: DataFrame, keep_silent: bool = False) -> DataFrame:
+def expand_examples(formatted: DataFrame) -> DataFrame:
     """One row per assistant turn: the conversation's columns, turn, context_chars, reply and context.
 
     The text of an example is ``context`` followed by ``reply`` and the end marker; the loss mask covers
-    ``reply``. Select ``context`` only where it is consumed: together, the contexts of one conversation
-    grow with the square of its length. With ``keep_silent`` a conversation without assistant turns gives
-    one row with null in the columns of an example.
+    ``reply``. Select ``context`` and ``formatted`` only where they are consumed: together, the contexts of one conversation
+    grow with the square of its length.
     """
     own = [c for c in formatted.columns if c != "examples"]
-    explode = F.inline_outer if keep_silent else F.inline
-    return formatted.select(*own, explode("examples")).withColumn(
+    return formatted.select(*own, F.inline("examples")).withColumn(
         "context", F.substring("formatted", F.lit(1), F.col("context_chars").cast("int"))
     )
 
@@ -78,16 +76,15 @@ def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation as an array of (role, text), as they were before escaping."""
     parts = F.split(formatted, r"<\|im_end\|>\n")
     return F.transform(
-        F.slice(parts, 1, F.size(parts) - 1),
-        lambda part: F.struct(
-            unescape(F.replace(_role(part), F.lit(LINE_FEED), F.lit("\n"))).alias("role"),
-            unescape(F.substring(part, len(TURN_START) + F.length(_role(part)) + 2, F.length(part))).alias("text"),
-        ),
+        F.slice(parts, 1, F.size(parts) - 1), lambda part: F.struct(*(c.alias(n) for n, c in zip(("role", "text"), _read_turn(part))))
     )
 
 
-def _role(part: Column) -> Column:
-    return F.substring(F.substring_index(part, "\n", 1), F.lit(len(TURN_START) + 1), F.length(part))
+def _read_turn(part: Column) -> tuple[Column, Column]:
+    """Role and text of one written turn without its end marker."""
+    role = F.substring(F.substring_index(part, "\n", 1), F.lit(len(TURN_START) + 1), F.length(part))
+    text = F.substring(part, len(TURN_START) + F.length(role) + 2, F.length(part))
+    return unescape(F.replace(role, F.lit(LINE_FEED), F.lit("\n"))), unescape(text)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -101,22 +98,40 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def formatted_digests(formatted: DataFrame) -> DataFrame:
-    """The digests of formatted conversations; text under a loss mask is cut out of the formatted string."""
-    back = read_turns(F.col("formatted"))
-    read = formatted.withColumn("turns", back).withColumns({
-        "n_turns": F.size("turns").cast("long"),
-        "turns_sha256": F.sha2(
-            F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256
-        ),
-        "formatted_chars": F.length("formatted").cast("long"),
-    }).drop("turns")
-    masked = F.substring("formatted", (F.col("context_chars") + 1).cast("int"), F.length("reply"))
-    reply = F.when(F.col("turn").isNotNull(), F.struct("turn", unescape(masked).alias("reply")))
-    whole = ["conv_id", "n_turns", "turns_sha256", "formatted_chars"]
-    loss = expand_examples(read, keep_silent=True).groupBy(*whole).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(reply)), lambda e: e["reply"]), "").alias("loss")
+    """The digests of formatted conversations; text under a loss mask is cut out of the formatted string.
+
+    The string is taken apart once, and each mask is read in its own turn, so the work grows with the length of a conversation. A mask
+    that begins before its turn covers nothing.
+    """
+    written = F.split("formatted", r"<\|im_end\|>\n")
+    # A mask for each turn up to the last reply, null for turns that are only context.
+    no_mask = F.get("examples", F.lit(-1))
+
+    def with_context(example: Column, k: Column) -> Column:
+        before = F.when(k > 0, F.get("examples", k - 1)["turn"]).otherwise(-1)
+        return F.concat(F.array_repeat(no_mask, (example["turn"] - before - 1).cast("int")), F.array(example))
+
+    masks = F.flatten(F.transform("examples", with_context))
+    turns = formatted.select(
+        "conv_id", F.slice(written, 1, F.size(written) - 1).alias("part"), masks.alias("mask")
+    ).select("conv_id", F.posexplode(F.arrays_zip("part", "mask")).alias("n", "turn")).select("conv_id", "n", "turn.*")
+    size = F.length("part") + len(TURN_END)
+    upto = Window.partitionBy("conv_id").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("mask.context_chars") - (F.sum(size).over(upto) - size)
+    masked = F.when(start >= 0, F.substring("part", (start + 1).cast("int"), F.length("mask.reply")))
+    role, text = _read_turn(F.col("part"))
+    read = turns.select(
+        "conv_id", "n", size.alias("size"), unescape(masked).alias("reply"),
+        F.concat(role, F.lit("\n"), text, F.lit("\n")).alias("turn"),
+    )
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("n", name))), lambda t: t[name]), "")
+
+    whole = read.groupBy("conv_id").agg(
+        F.count("*").alias("n_turns"), in_order("turn").alias("turns"), in_order("reply").alias("loss"), F.sum("size").alias("formatted_chars")
     )
-    return loss.select(
-        "conv_id", "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"),
+    return whole.select(
+        "conv_id", "n_turns", F.sha2("turns", 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
     )
