@@ -26,14 +26,11 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 16
 
 
-def fifo_match(rows: DataFrame, keys: Sequence[str], id_col: str, sign_col: str,
-               chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    """Pair every removal (sign -1) with the oldest unclaimed earlier addition (sign +1) of its key.
+def _scan(rows: DataFrame, keys: list[str], id_col: str, sign_col: str, chunk_size: int) -> DataFrame:
+    """Every row with its rank among the additions or matched removals of its key, and how many removals are matched in all.
 
-    ``rows`` holds ``keys``, a unique ``id_col`` giving time order, and ``sign_col`` in {+1, -1}.
-    Returns one row per removal: ``keys``, ``minus_id`` and ``plus_id`` (NULL for an orphan).
+    ``_rank`` is NULL for an orphan.
     """
-    keys = list(keys)
     sign = F.col(sign_col)
     base = rows.select(*keys, F.col(id_col).alias("_id"), sign.cast("long").alias("_s")).withColumn(
         "_chunk", F.floor(F.col("_id") / F.lit(chunk_size))
@@ -61,30 +58,49 @@ def fifo_match(rows: DataFrame, keys: Sequence[str], id_col: str, sign_col: str,
         F.sum(is_plus).alias("_cplus"), F.sum(is_minus).alias("_cminus"),
     )
     wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
     offsets = (
         summary.withColumn("_off_bal", F.coalesce(F.sum("_tot").over(wc), F.lit(0)))
         .withColumn("_off_plus", F.coalesce(F.sum("_cplus").over(wc), F.lit(0)))
         .withColumn("_off_minus", F.coalesce(F.sum("_cminus").over(wc), F.lit(0)))
         .withColumn("_abs_min", F.col("_off_bal") + F.col("_cmin"))
         .withColumn("_prev_min", F.min("_abs_min").over(wc))
-        .select(*part, "_off_bal", "_off_plus", "_off_minus", "_prev_min")
+        .withColumn("_matched", F.sum("_cminus").over(whole) - F.greatest(F.lit(0), -F.min("_abs_min").over(whole)))
+        .select(*part, "_off_bal", "_off_plus", "_off_minus", "_prev_min", "_matched")
     )
     scanned = local.join(offsets, part, "inner")
     run_min = F.least(F.col("_prev_min"), F.col("_off_bal") + F.col("_min"))
     run_min_before = F.least(F.col("_prev_min"), F.col("_off_bal") + F.col("_min_before"))
     orphans = F.greatest(F.lit(0), -run_min)
     orphans_before = F.coalesce(F.greatest(F.lit(0), -run_min_before), F.lit(0))
-    scanned = scanned.select(
-        *keys, "_id", "_s",
-        (F.col("_off_plus") + F.col("_plus")).alias("_n_plus"),
-        (F.col("_off_minus") + F.col("_minus")).alias("_n_minus"),
-        orphans.alias("_orphans"),
-        orphans_before.alias("_orphans_before"),
+    removal_rank = F.when(orphans == orphans_before, F.col("_off_minus") + F.col("_minus") - orphans)
+    return scanned.select(
+        *keys, "_id", "_s", "_matched",
+        F.when(F.col("_s") > 0, F.col("_off_plus") + F.col("_plus")).otherwise(removal_rank).alias("_rank"),
     )
-    minus = scanned.where(F.col("_s") < 0).select(
-        *keys,
-        F.col("_id").alias("minus_id"),
-        F.when(F.col("_orphans") == F.col("_orphans_before"), F.col("_n_minus") - F.col("_orphans")).alias("_rank"),
-    )
-    plus = scanned.where(F.col("_s") > 0).select(*keys, F.col("_n_plus").alias("_rank"), F.col("_id").alias("plus_id"))
+
+
+def fifo_match(rows: DataFrame, keys: Sequence[str], id_col: str, sign_col: str,
+               chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Pair every removal (sign -1) with the oldest unclaimed earlier addition (sign +1) of its key.
+
+    ``rows`` holds ``keys``, a unique ``id_col`` giving time order, and ``sign_col`` in {+1, -1}.
+    Returns one row per removal: ``keys``, ``minus_id`` and ``plus_id`` (NULL for an orphan).
+    """
+    keys = list(keys)
+    scanned = _scan(rows, keys, id_col, sign_col, chunk_size)
+    minus = scanned.where(F.col("_s") < 0).select(*keys, F.col("_id").alias("minus_id"), "_rank")
+    plus = scanned.where(F.col("_s") > 0).select(*keys, "_rank", F.col("_id").alias("plus_id"))
     return minus.join(plus, [*keys, "_rank"], "left").select(*keys, "minus_id", "plus_id")
+
+
+def fifo_label(rows: DataFrame, keys: Sequence[str], id_col: str, sign_col: str,
+               chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Whether each row is part of a pair, without naming the other one: ``keys``, ``id_col``, ``sign_col`` and ``matched``.
+
+    The matched removals of a key take its first additions, so comparing ranks is enough and no pairs have to be joined.
+    """
+    keys = list(keys)
+    scanned = _scan(rows, keys, id_col, sign_col, chunk_size)
+    matched = F.coalesce(F.col("_rank") <= F.col("_matched"), F.lit(False))
+    return scanned.select(*keys, F.col("_id").alias(id_col), F.col("_s").alias(sign_col), matched.alias("matched"))

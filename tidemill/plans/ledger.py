@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.fifo import DEFAULT_CHUNK, fifo_match
+from tidemill.functions.numeric import exact_sum
+from tidemill.operators.fifo import DEFAULT_CHUNK, fifo_label, fifo_match
 from tidemill.operators.relational import fail_on_duplicate_keys
+from tidemill.plans.pricing import load_feed_tables, units_sold
 from tidemill.session import scratch_path
 from tidemill.sources.tables import read_table
 
@@ -48,14 +50,15 @@ def magnitude_key(quantity: F.Column) -> F.Column:
     return F.abs(quantity).cast("string")
 
 
-def _signed(ledger: DataFrame) -> DataFrame:
+def _signed(ledger: DataFrame, check_ids: bool = False) -> DataFrame:
     """Postings that take part, reduced to orders and magnitudes that have a cancellation."""
     rows = ledger.where(F.col("QUANTITY").isNotNull() & (F.col("QUANTITY") != 0)).select(
         "ID", "PRODORDER", magnitude_key(F.col("QUANTITY")).alias("magnitude"), "QUANTITY",
         F.when(F.col("QUANTITY") > 0, 1).otherwise(-1).alias("sign"),
     )
     keys = rows.where(F.col("sign") < 0).select("PRODORDER", "magnitude").distinct()
-    return rows.join(keys, ["PRODORDER", "magnitude"], "left_semi")
+    rows = rows.join(keys, ["PRODORDER", "magnitude"], "left_semi")
+    return fail_on_duplicate_keys(rows, ["ID"], "ledger IDs must be unique") if check_ids else rows
 
 
 def match_cancellations(ledger: DataFrame, on_orphan: str = "keep", chunk_size: int = DEFAULT_CHUNK,
@@ -67,9 +70,7 @@ def match_cancellations(ledger: DataFrame, on_orphan: str = "keep", chunk_size:
     when a posting that takes part shares its ID with another that takes part (a window over ID,
     one shuffle of the reduced postings).
     """
-    rows = _signed(ledger)
-    if check_ids:
-        rows = fail_on_duplicate_keys(rows, ["ID"], "ledger IDs must be unique")
+    rows = _signed(ledger, check_ids)
     pairs = fifo_match(rows, ["PRODORDER", "magnitude"], "ID", "sign", chunk_size).select(
         F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id"
     )
@@ -100,45 +101,44 @@ def reversal_candidates(ledger: DataFrame) -> DataFrame:
     return joined.select(F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id", "quantity")
 
 
-def _claims(pairs: DataFrame) -> DataFrame:
-    """IDs taking part in a matched pair, with their role."""
-    matched = pairs.where(F.col("plus_id").isNotNull())
-    return matched.select(F.col("minus_id").alias("ID"), F.lit("minus").alias("role")).unionByName(
-        matched.select(F.col("plus_id").alias("ID"), F.lit("plus").alias("role"))
-    )
+def _labels(ledger: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """Cancellations and the postings that one claims, by ID: ``sign`` and ``matched``; taken from ``pairs`` if given."""
+    if pairs is None:
+        return fifo_label(_signed(ledger, check_ids=True), ["PRODORDER", "magnitude"], "ID", "sign").select("ID", "sign", "matched")
+    matched = F.col("plus_id").isNotNull()
+    both = [
+        F.struct(F.col(c).alias("ID"), F.lit(sign).cast("long").alias("sign"), matched.alias("matched")) for c, sign in (("minus_id", -1), ("plus_id", 1))
+    ]
+    return pairs.select(F.inline(F.array(*both))).where(F.col("ID").isNotNull())
 
 
 def unclaimed_positives(ledger: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Positive postings of cancelled orders that no cancellation claims."""
-    pairs = match_cancellations(ledger) if pairs is None else pairs
     positives = cancelled_order_postings(ledger).where(F.col("QUANTITY") > 0)
-    return positives.join(_claims(pairs), "ID", "left_anti").select(*LEDGER_COLUMNS)
+    return positives.join(_labels(ledger, pairs).where("matched"), "ID", "left_anti").select(*LEDGER_COLUMNS)
 
 
 def orphan_cancellations(ledger: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Negative postings with no earlier posting to reverse."""
-    pairs = match_cancellations(ledger) if pairs is None else pairs
-    orphans = pairs.where(F.col("plus_id").isNull()).select(F.col("minus_id").alias("ID"))
+    orphans = _labels(ledger, pairs).where("sign < 0 and not matched")
     return ledger.join(orphans, "ID", "left_semi").select(*LEDGER_COLUMNS)
 
 
 def ledger_net_of_cancellations(ledger: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The ledger without matched cancellations and the postings they reverse."""
-    pairs = match_cancellations(ledger) if pairs is None else pairs
-    return ledger.join(_claims(pairs), "ID", "left_anti").select(*LEDGER_COLUMNS)
+    return ledger.join(_labels(ledger, pairs).where("matched"), "ID", "left_anti").select(*LEDGER_COLUMNS)
 
 
 def cancellation_summary_per_order(ledger: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per cancelled order: postings, cancellations, matched, orphans and net quantity."""
-    pairs = match_cancellations(ledger) if pairs is None else pairs
-    postings = cancelled_order_postings(ledger).join(_claims(pairs), "ID", "left")
-    q = F.col("QUANTITY")
+    postings = cancelled_order_postings(ledger).join(_labels(ledger, pairs).where("matched"), "ID", "left")
+    q, matched = F.col("QUANTITY"), F.count_if(F.col("sign") < 0)
     return postings.groupBy(F.col("PRODORDER").alias("prodorder")).agg(
         F.count(F.lit(1)).alias("n_postings"),
         F.count(F.when(q < 0, 1)).alias("n_cancellations"),
-        F.count(F.when(F.col("role") == "minus", 1)).alias("n_matched"),
-        (F.count(F.when(q < 0, 1)) - F.count(F.when(F.col("role") == "minus", 1))).alias("n_orphans"),
-        F.coalesce(F.sum(F.when(F.col("role").isNull(), F.coalesce(q, F.lit(0.0)))), F.lit(0.0)).alias("net_quantity"),
+        matched.alias("n_matched"),
+        (F.count(F.when(q < 0, 1)) - matched).alias("n_orphans"),
+        F.coalesce(F.sum(F.when(F.col("sign").isNull(), F.coalesce(q, F.lit(0.0)))), F.lit(0.0)).alias("net_quantity"),
     )
 
 
@@ -157,6 +157,21 @@ def net_production_per_material(ledger: DataFrame, pairs: DataFrame | None = Non
     )
 
 
+def production_sales_balance(ledger: DataFrame, sales: DataFrame) -> DataFrame:
+    """Units produced against units sold per SKU, to find stock that piles up and SKUs sold without production.
+
+    ``sales`` holds (mat_no, qty) of every sale, gifts and returns included. Both sides are reduced to sums before they meet, and a side
+    without rows counts 0. Rows without a SKU are left out.
+    """
+    made = ledger.select(F.col("MATERIAL").alias("mat_no"), F.col("QUANTITY").alias("produced"), F.lit(None).cast("double").alias("sold"))
+    units = made.unionByName(sales.select("mat_no", F.lit(None).cast("double").alias("produced"), F.col("qty").alias("sold")))
+    sums = units.where(F.col("mat_no").isNotNull()).groupBy("mat_no").agg(
+        exact_sum("produced").alias("produced_qty"), exact_sum("sold").alias("sold_qty"),
+        exact_sum(F.coalesce("produced", -F.col("sold"))).alias("balance_qty"),
+    )
+    return sums.select("mat_no", "produced_qty", "sold_qty", "balance_qty")
+
+
 def orders_per_material(ledger: DataFrame) -> DataFrame:
     """Distinct production orders per material (exact)."""
     return ledger.where(F.col("MATERIAL").isNotNull()).groupBy(F.col("MATERIAL").alias("material")).agg(
@@ -225,3 +240,7 @@ def approx_orders_per_material_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_summary_per_order_job(spark: SparkSession, root: str) -> DataFrame:
     return cancellation_summary_per_order(load_ledger(spark, root))
+
+
+def production_sales_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    return production_sales_balance(load_ledger(spark, root), units_sold(load_feed_tables(spark, root)))

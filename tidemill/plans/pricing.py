@@ -10,6 +10,7 @@ combined, so a web shop literally called ``Offline`` never merges with the shop
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -122,6 +123,18 @@ def conform_price_feeds(tables: dict[str, DataFrame], start=None, end=None,
     return out
 
 
+def units_sold(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every sale of the four feed tables, whatever its price, amount or flag: ``(mat_no, sale_date, qty)``."""
+    parts = [tables["order_data"].select(F.col("MAT_NO").alias("mat_no"), F.col("ORDER_CDATE").alias("sale_date"), F.col("QUANTITY").alias("qty"))]
+    parts += [
+        tables[spec.table].select(
+            F.col(spec.mat_no).alias("mat_no"), F.col(spec.date).cast(T.TimestampNTZType()).alias("sale_date"), F.col(spec.qty).cast("double").alias("qty")
+        )
+        for spec in TRADE_FEEDS.values()
+    ]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("channel").isNotNull() & F.col("mat_no").isNotNull())
 

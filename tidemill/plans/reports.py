@@ -180,6 +180,19 @@ def normalize_sales_report(cells: DataFrame) -> DataFrame:
         *SHEET, "shop_barcode", "branch_id", "qty", "amount", F.col("period_end").alias("sale_date"))
 
 
+def sales_reported_twice(tidy: DataFrame) -> DataFrame:
+    """Figures that several report sheets give for one article, branch and period end, so that totals do not count them twice.
+
+    ``tidy`` holds one row per sheet, article and branch. ``agree`` says whether all sheets give the same quantity and amount, where
+    NULL equals only NULL.
+    """
+    figures = F.struct("qty", "amount")
+    return tidy.groupBy("shop_barcode", "branch_id", "sale_date").agg(
+        F.count(F.lit(1)).alias("n_sheets"), F.min("qty").alias("low_qty"), F.max("qty").alias("high_qty"),
+        F.min("amount").alias("low_amount"), F.max("amount").alias("high_amount"), (F.min(figures) == F.max(figures)).alias("agree"),
+    ).where("n_sheets > 1")
+
+
 def write_tidy_rows(rows: DataFrame, path: str, loaded: DataFrame | None = None) -> None:
     """Write rows partitioned by workbook; re-loading a workbook replaces its rows only.
 
@@ -221,3 +234,7 @@ def report_period_end_job(spark: SparkSession, root: str) -> DataFrame:
 
 def report_total_mismatches_job(spark: SparkSession, root: str) -> DataFrame:
     return report_total_mismatches(_cells(spark, root))
+
+
+def sales_reported_twice_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales_reported_twice(normalize_sales_report(_cells(spark, root)))
