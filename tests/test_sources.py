@@ -91,7 +91,7 @@ def test_stored_workbooks_become_typed_tables(spark):
                      '<row/><row><c><v>2.0</v></c><c s="1"><v>45292.5</v></c>' + text("o1") + "<c><v>1011001</v></c></row>"
                      "<row>" + text("3") + text("2024-02-29 10:00:00") + text("o2") + "</row>"),
                     ("Notes", "<row>" + text("ORDER_NO") + "</row><row>" + text("o3") + "</row>")], styles)
-    master = _xlsx([("Master", "<row>" + "".join(map(text, ["MATERIAL", "MATERIAL REF", "CHANGED"])) + "</row>"
+    master = _xlsx([("Master", "<row>" + "".join(map(text, ["MATERIAL", "MATERIAL REF", "CHANGED", "DESCRIPTION"])) + "</row>"
                      "<row><c><v>7</v></c>" + text("8") + '<c s="2"><v>45292</v></c></row>')], styles)
     books = spark.createDataFrame(
         [(1, "orders", "a.xlsx", orders), (2, "orders", "cut.xlsx", orders[:200]), (3, "master", "m.xlsx", master),
@@ -103,3 +103,49 @@ def test_stored_workbooks_become_typed_tables(spark):
     cells = load_report_workbooks(books)
     assert {r.sheet for r in cells.where("doc_id = 'r.xlsx'").collect()} == {"Orders", "Notes"}
     assert {r.doc_id for r in cells.where("cell_type = 'unreadable'").collect()} == {"cut.xlsx", "none.xlsx"}
+
+
+def test_workbooks_that_cannot_be_loaded(spark, workdir):
+    from tidemill.plans.reports import load_reports
+    from tidemill.plans.workbooks import load_order_table, master_workbook_rows, order_workbook_lines, workbook_errors
+    from tidemill.sources.snapshots import read_groups
+    from tidemill.sources.workbooks import scan_workbooks
+
+    # Workbooks made up for the test.
+    def sheet(*rows):
+        return "".join("<row>" + "".join(f'<c t="inlineStr"><is><t>{v}</t></is></c>' if v else "<c/>" for v in row) + "</row>" for row in rows)
+
+    names = ("QUANTITY", "MATERIAL", "ORDER_CDATE", "REMARK", "ORDER_NO")
+    good = _xlsx([("Orders", sheet(names, ("2", "A", "2024-01-01 00:00:00", "", "o1"), ("", "", "", "only a remark", ""), ("3d", "", "2024-01-01", "", "")))])
+    lacking = _xlsx([("Orders", sheet((" MATERIAL", "ORDER_NO", "order_cdate"), ("A", "o2", "x"))), ("Second", sheet(names))])
+    bad_number = _xlsx([("Orders", sheet(names) + '<row><c><v>n/a</v></c></row>')])
+    master = _xlsx([("Master", sheet(("MATERIAL", "MATERIAL_REF", "DESCRIPTION"), ("A", "B", "C")))])
+    empty = _xlsx([("Empty", "")])
+    files = [("orders", good), ("orders", lacking), ("orders", good[:-40]), ("orders", bad_number), ("master", master), ("master", empty),
+             ("report", empty), ("report", b""), ("orders", None), ("orders", good)]
+
+    def table(contents):
+        return spark.createDataFrame([(i, kind, f"{i}.xlsx", data) for i, (kind, data) in enumerate(contents)],
+                                     "book_id long, kind string, file_name string, content binary")
+
+    books = table(files)
+    assert {r.book_id: (r.reason, r.missing_columns) for r in workbook_errors(books).collect()} == {
+        1: ("missing_column", ["MATERIAL", "ORDER_CDATE", "QUANTITY"]), 2: ("unreadable", None), 4: ("missing_column", ["MATERIAL REF"]),
+        5: ("missing_column", ["DESCRIPTION", "MATERIAL", "MATERIAL REF"]), 7: ("unreadable", None), 8: ("unreadable", None),
+    }
+    lines = order_workbook_lines(books).collect()
+    assert sorted((r.source_doc, r.ORDER_NO, r.QUANTITY, r.ORDER_CDATE is None) for r in lines if r.ORDER_NO) == [("0.xlsx", "o1", 2.0, False), ("9.xlsx", "o1", 2.0, False)]
+    assert sorted((r.source_doc, r.QUANTITY, r.ORDER_CDATE) for r in lines if not r.ORDER_NO) == [("0.xlsx", None, None), ("3.xlsx", None, None), ("9.xlsx", None, None)]
+    assert master_workbook_rows(books).collect() == []
+
+    load_order_table(books, workdir + "/orders")
+    load_order_table(table([("orders", good[:100])]), workdir + "/orders")
+    assert {r.source_doc for r in read_groups(spark, workdir + "/orders", "source_doc").collect()} == {"3.xlsx", "9.xlsx"}
+
+    # A report that was good and then cut short leaves none of its rows and is listed.
+    report = _xlsx([("Jan", sheet(("Period: Jan-01-2024 - Jan-31-2024",), ("", "", "Branch_Code: 001"), ("Article", "Description", "Sales (Qty.)"))
+                     + '<row><c><v>885</v></c><c/><c><v>4</v></c></row>')])
+    for content, n_rows, reasons in ((report, 1, []), (report[:90], 0, ["unreadable"])):
+        load_reports(scan_workbooks(table([("report", content)])), workdir + "/reports")
+        assert read_groups(spark, workdir + "/reports/rows", "doc_id").count() == n_rows
+        assert [r.reason for r in read_groups(spark, workdir + "/reports/rejected_sheets", "doc_id").collect()] == reasons

@@ -4,6 +4,7 @@
     python -m tidemill price-monthly LAKE OUT
     python -m tidemill baskets LAKE OUT [--k 1000]       (OUT/top as JSON records, OUT/master_conflicts)
     python -m tidemill tidy-reports LAKE OUT [--workbooks FOLDER]   (OUT/rows, OUT/rejected_sheets)
+    python -m tidemill sun-create TARGET                 (the empty table that sun-load needs)
     python -m tidemill sun-load LAKE TARGET
     python -m tidemill places LAKE OUT
     python -m tidemill job NAME LAKE OUT
@@ -19,7 +20,7 @@ import importlib
 
 from tidemill.session import build_session
 
-PLAN_MODULES = ("pricing", "baskets", "ledger", "reports", "sun", "places", "workbooks")
+PLAN_MODULES = ("pricing", "baskets", "ledger", "reports", "sun", "places", "workbooks", "forecast")
 
 
 def _job(name: str):
@@ -48,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
             q.add_argument("--workbooks", help="read .xlsx workbooks from this folder instead of the cell table")
     b = sub.add_parser("baskets")
     b.add_argument("lake"), b.add_argument("out"), b.add_argument("--k", type=int, default=1000)
+    sub.add_parser("sun-create").add_argument("target")
     s = sub.add_parser("sun-load")
     s.add_argument("lake"), s.add_argument("target")
     j = sub.add_parser("job")
@@ -76,16 +78,15 @@ def main(argv: list[str] | None = None) -> None:
         baskets.write_json_records(conflicts, f"{args.out}/master_conflicts")
     elif args.cmd == "tidy-reports":
         from tidemill.plans import reports
+        from tidemill.sources.workbooks import scan_workbook_files
 
-        if args.workbooks:
-            from tidemill.sources.workbooks import scan_sheet_cells
+        cells = scan_workbook_files(spark, args.workbooks) if args.workbooks else reports.load_cells(spark, args.lake)
+        reports.load_reports(cells, args.out)
+    elif args.cmd == "sun-create":
+        from tidemill.plans import sun
+        from tidemill.sources.snapshots import SnapshotTable
 
-            cells = scan_sheet_cells(spark, args.workbooks)
-        else:
-            cells = reports.load_cells(spark, args.lake)
-        loaded = cells.select("doc_id").distinct()
-        reports.write_tidy_rows(reports.normalize_sales_report(cells), f"{args.out}/rows", loaded)
-        reports.write_tidy_rows(reports.report_sheet_errors(cells), f"{args.out}/rejected_sheets", loaded)
+        SnapshotTable(spark, args.target, sun.TARGET_KEYS).create(sun.TARGET_SCHEMA)
     elif args.cmd == "sun-load":
         from tidemill.plans import sun
         from tidemill.sources.snapshots import SnapshotTable

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemill.sources.snapshots import write_groups
 from tidemill.functions.dates import period_end
 from tidemill.sources.tables import read_table
+from tidemill.sources.workbooks import readable, unreadable
 
 SHEET = ("doc_id", "sheet")
 
@@ -202,6 +203,18 @@ def write_tidy_rows(rows: DataFrame, path: str, loaded: DataFrame | None = None)
     write_groups(rows, path, "doc_id", loaded)
 
 
+def load_reports(cells: DataFrame, out: str) -> None:
+    """Write the tidy rows of a load to ``out/rows`` and the sheets that give none to ``out/rejected_sheets``.
+
+    Workbooks that cannot be read are rejected as a whole, without a sheet name. Whatever an earlier load left of the same workbooks is replaced.
+    """
+    loaded = cells.select("doc_id").distinct()
+    sheets = readable(cells)
+    broken = unreadable(cells).select("doc_id", F.lit(None).cast("string").alias("sheet"), F.lit("unreadable").alias("reason"))
+    write_tidy_rows(normalize_sales_report(sheets), f"{out}/rows", loaded)
+    write_tidy_rows(report_sheet_errors(sheets).unionByName(broken), f"{out}/rejected_sheets", loaded)
+
+
 # Jobs over a lake folder.
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:

@@ -99,7 +99,10 @@ def _cell_value(cell: ET.Element, shared: list[str], date_styles: set[int], from
         return raw.replace("T", " "), "date"
     if kind != "n":
         return raw, "str"
-    number = float(raw)
+    try:
+        number = float(raw)
+    except ValueError:
+        return raw, "str"
     if int(cell.get("s", 0)) in date_styles:
         try:
             return date_text(number, from_1904), "date"
@@ -188,17 +191,20 @@ def unreadable(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("cell_type") == UNREADABLE).select("doc_id", F.col("value").alias("reason"))
 
 
-def scan_sheet_cells(spark: SparkSession, paths: str | Sequence[str], sheets: Sequence[str] | None = None,
-                     first_only: bool = False) -> DataFrame:
-    """Typed, positioned cells of every sheet (the named ones, or the first) of the workbooks at ``paths``.
-
-    ``doc_id`` is the file name. Paths may be folders or glob patterns.
-    """
+def scan_workbook_files(spark: SparkSession, paths: str | Sequence[str], sheets: Sequence[str] | None = None,
+                        first_only: bool = False) -> DataFrame:
+    """Cells of the workbooks at ``paths``, folders or glob patterns, as ``scan_workbooks`` gives them; ``doc_id`` is the file name."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(
         paths if isinstance(paths, str) else list(paths)
     )
     named = files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
-    return readable(scan_workbooks(named, sheets=sheets, first_only=first_only))
+    return scan_workbooks(named, sheets=sheets, first_only=first_only)
+
+
+def scan_sheet_cells(spark: SparkSession, paths: str | Sequence[str], sheets: Sequence[str] | None = None,
+                     first_only: bool = False) -> DataFrame:
+    """Typed, positioned cells of every sheet (the named ones, or the first) of the readable workbooks at ``paths``."""
+    return readable(scan_workbook_files(spark, paths, sheets, first_only))
 
 
 def scan_sheet_table(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
@@ -208,12 +214,19 @@ def scan_sheet_table(spark: SparkSession, paths: str | Sequence[str], schema: T.
     return sheet_table(cells, schema)
 
 
-def sheet_table(cells: DataFrame, schema: T.StructType) -> DataFrame:
+def header_rows(cells: DataFrame) -> DataFrame:
+    """The texts in the first row with cells of each workbook, as ``names``; meant for cells of one sheet of each."""
+    rows = cells.groupBy("doc_id", "row_idx").agg(F.collect_set("value").alias("names"))
+    return rows.groupBy("doc_id").agg(F.min_by("names", "row_idx").alias("names"))
+
+
+def sheet_table(cells: DataFrame, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
     """A header-row table from sheet cells: the first row with cells names the columns, later rows are records.
 
     Only the columns of ``schema`` are kept, cast to its types (NULL where a cell does not
     cast); a column missing from a workbook is NULL. A blank in a column name counts as an underscore.
-    ``doc_id`` and the sheet row index are kept as ``source_doc`` and ``source_row``.
+    ``doc_id`` and the sheet row index are kept as ``source_doc`` and ``source_row``. With ``required`` column names, sheets
+    that lack one of them give no rows, and neither do rows without a value in any of them.
     """
     rows = cells.groupBy("doc_id", "sheet", "row_idx").agg(F.collect_list(F.struct("col_idx", "value")).alias("_cells"))
     # The running first row of a sheet is its header, so a sheet is read once and passes through in order.
@@ -221,10 +234,26 @@ def sheet_table(cells: DataFrame, schema: T.StructType) -> DataFrame:
     records = rows.select("*", F.first("_cells").over(in_order).alias("_header"), F.row_number().over(in_order).alias("_n"))
 
     def value(name: str) -> Column:
-        named = F.filter("_header", lambda h: F.replace(F.trim(h.value), F.lit(" "), F.lit("_")) == name)
+        named = F.filter("_header", lambda h: F.replace(h.value, F.lit(" "), F.lit("_")) == name)
         return F.array_min(F.filter("_cells", lambda c: c.col_idx == F.array_min(named).col_idx)).value
 
-    return records.where(F.col("_n") > 1).select(
-        *[value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
+    kept = F.col("_n") > 1
+    if required:
+        wanted = F.filter("_header", lambda h: h.value.isin(*required))
+        places = F.transform(wanted, lambda h: h.col_idx)
+        kept &= F.size(F.array_distinct(F.transform(wanted, lambda h: h.value))) == len(required)
+        kept &= F.exists("_cells", lambda c: F.array_contains(places, c.col_idx))
+    return records.where(kept).select(
+        *[_typed(value(f.name), f.dataType).alias(f.name) for f in schema.fields],
         F.col("doc_id").alias("source_doc"), F.col("row_idx").alias("source_row"),
     )
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """A cell's text as a number or as a time to the nearest second, NULL if it is not written as one; other types by a plain cast."""
+    if isinstance(kind, T.DoubleType):
+        return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast(kind))
+    if isinstance(kind, T.TimestampNTZType):
+        time = F.when(text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?$"), text.try_cast(kind))
+        return F.substring((time + F.expr("interval '0.5' second")).cast("string"), 1, 19).cast(kind)
+    return text.try_cast(kind)
