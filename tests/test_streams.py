@@ -3,7 +3,10 @@
 import datetime as dt
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.oracle import diff, duck
 from tidemill.plans import places, sun
@@ -63,7 +66,7 @@ def test_basket_stream(spark, sf001, workdir):
 
 def test_ledger_stream(spark, sf001, workdir):
     out = _run_twice(spark, workdir, os.path.join(sf001, "prod_ledger.parquet"), "prod_ledger", 5,
-                     lambda s: ledger_stream.match_cancellations_stream(s, workdir + "/w", chunk_size=64), order="ID")
+                     lambda s: ledger_stream.match_cancellations_stream(s, workdir + "/w"), order="ID")
     assert diff(out, duck(sf001, reference_sql("match_cancellations"))) is None
 
 
@@ -119,3 +122,31 @@ def test_price_stream_adds_quantities_exactly(spark, workdir):
     divisions = spark.createDataFrame([("BEDDING",)], SCHEMAS["divisions"])
     orders = read_stream_table(spark, workdir + "/in", "order_data")
     assert price_stream.price_structure_stream(spark, orders, master, divisions, workdir + "/w").first().mode_price == 10.0
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.booleans(), max_size=30), st.integers(0, 30))
+def test_claims_in_batches_equal_a_queue(signs, cut):
+    ids = np.arange(1, len(signs) + 1)
+    sign = np.where(np.array(signs, dtype=bool), 1, -1)
+    queue, expected = [], []
+    for i, s in zip(ids.tolist(), sign.tolist()):
+        if s > 0:
+            queue.append(i)
+        else:
+            expected.append((i, queue.pop(0) if queue else -1))
+    found, unclaimed = [], np.empty(0, dtype=np.int64)
+    for part in (slice(None, cut), slice(cut, None)):
+        minus, plus, unclaimed = ledger_stream.claim_postings(ids[part], sign[part], unclaimed)
+        found += zip(minus.tolist(), plus.tolist())
+    assert found == expected and unclaimed.tolist() == queue
+
+
+def test_basket_stream_keeps_one_row_per_order_and_sku(spark, workdir):
+    # One made-up order whose lines name the same product 10,000 times.
+    when = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([("1", when, "A", 0.1)] * 10_000, SCHEMAS["order_lines"]).coalesce(1).write.parquet(workdir + "/in")
+    master = spark.createDataFrame([("A", None, "Pillow")], SCHEMAS["material_master"])
+    lines = read_stream_table(spark, workdir + "/in", "order_lines")
+    assert basket_stream.basket_frequency_stream(lines, master, workdir + "/w").collect() == [(["Pillow (A)_ [1000]"], 1)]
+    assert spark.read.parquet(workdir + "/w/item_log").count() == 1

@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None) -> None:
         from tidemill.plans import sun
         from tidemill.sources.snapshots import SnapshotTable
 
-        SnapshotTable(spark, args.target, sun.TARGET_KEYS).create(sun.TARGET_SCHEMA)
+        SnapshotTable(spark, args.target, sun.TARGET_KEYS).create(sun.TARGET_SCHEMA, ["station_code"])
     elif args.cmd == "sun-load":
         from tidemill.plans import sun
         from tidemill.sources.snapshots import SnapshotTable

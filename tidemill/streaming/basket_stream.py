@@ -1,11 +1,9 @@
 """Basket counts kept current while web order lines stream in.
 
 An order's lines may arrive in several micro-batches, so an order's basket is only known
-from all of its lines. Spark's state store keeps each order's described lines (a streaming
-aggregation by order); every micro-batch receives the full line list of the orders it
-touched, labels them into baskets and appends those baskets to a log under its batch id.
-Basket frequency counts each order once, under its latest basket, so nothing is counted
-twice and a replayed batch (which overwrites its own folder) changes nothing.
+from all of its lines. Spark's state store keeps one exact sum of quantities per order and SKU, however many lines an order has.
+Each micro-batch appends the sums it changed to a log under its batch id, which a replayed batch overwrites. Baskets are made from the
+latest sums when the counts are read, so each order counts once, under its latest basket.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from tidemill.session import scratch_path
 from tidemill.sources.tables import lake_stream, read_table
 from tidemill.streaming.common import latest_by_key, read_log, run_available, sub, write_batch
 
-BASKET_SCHEMA = "order_no string, products array<string>"
+ITEM_SCHEMA = "order_no string, sku string, description string, quantity double"
 
 
 def described_line_stream(lines: DataFrame, master: DataFrame) -> DataFrame:
@@ -36,12 +34,8 @@ def described_line_stream(lines: DataFrame, master: DataFrame) -> DataFrame:
     return canon.join(desc, "sku", "inner").where(F.col("description").isNotNull() & F.col("sku").isNotNull())
 
 
-def baskets_of(lines: DataFrame) -> DataFrame:
-    """Basket per order from its described lines (order_no, sku, description, quantity)."""
-    items = lines.groupBy("order_no", "sku").agg(
-        F.any_value("description").alias("description"),
-        exact_sum("quantity").alias("quantity"),
-    )
+def baskets_of(items: DataFrame) -> DataFrame:
+    """Basket per order from its items (order_no, sku, description, quantity)."""
     labelled = items.withColumn("label", item_label(F.col("description"), F.col("sku"), F.col("quantity")))
     return labelled.groupBy("order_no").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("sku", "label"))), lambda s: s["label"]).alias("products")
@@ -50,25 +44,22 @@ def baskets_of(lines: DataFrame) -> DataFrame:
 
 def start_basket_stream(line_stream: DataFrame, master: DataFrame, log_dir: str, checkpoint: str,
                         interval: str | None = None):
-    """Process the available lines, appending the baskets of touched orders to ``log_dir``."""
-    per_order = described_line_stream(line_stream, master).groupBy("order_no").agg(
-        F.collect_list(F.struct("sku", "description", "quantity")).alias("lines")
-    )
+    """Process the available lines, appending the changed quantities per order and SKU to ``log_dir``."""
+    items = described_line_stream(line_stream, master).groupBy("order_no", "sku", "description").agg(exact_sum("quantity").alias("quantity"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("order_no", F.explode("lines").alias("l")).select("order_no", "l.*")
-        write_batch(baskets_of(lines), log_dir, batch_id)
+        write_batch(batch, log_dir, batch_id)
 
-    return run_available(per_order.writeStream.outputMode("update").foreachBatch(append), checkpoint, interval=interval)
+    return run_available(items.writeStream.outputMode("update").foreachBatch(append), checkpoint, interval=interval)
 
 
 def basket_frequency_stream(line_stream: DataFrame, master: DataFrame, work_dir: str) -> DataFrame:
     """Process the available lines and return orders per distinct basket."""
     spark = line_stream.sparkSession
-    log_dir = sub(work_dir, "basket_log")
+    log_dir = sub(work_dir, "item_log")
     start_basket_stream(line_stream, master, log_dir, sub(work_dir, "checkpoint"))
-    baskets = latest_by_key(read_log(spark, log_dir, BASKET_SCHEMA), ["order_no"])
-    return baskets.groupBy("products").agg(F.count(F.lit(1)).alias("order_count"))
+    items = latest_by_key(read_log(spark, log_dir, ITEM_SCHEMA), ["order_no", "sku"])
+    return baskets_of(items).groupBy("products").agg(F.count(F.lit(1)).alias("order_count"))
 
 
 def basket_frequency_stream_job(spark: SparkSession, root: str) -> DataFrame:

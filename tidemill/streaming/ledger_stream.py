@@ -1,68 +1,73 @@
 """Cancellation matching while ledger postings stream in ascending ID.
 
-A posting's pair depends only on lower IDs, so every pair is final once emitted. Each
-micro-batch appends three logs under its batch id: its positive postings, the pairs of its
-negatives, and the positives those pairs claim. To match a batch, the unclaimed positives
-of earlier batches are read back only for the (order, magnitude) keys the batch cancels,
-and the FIFO match runs over them plus the batch. Writes are proportional to the batch; a
-replayed batch overwrites its own folders, so nothing is lost or emitted twice. Arrival
-must follow ID order, as the ledger's load order does.
+A posting's pair depends only on lower IDs of its order and magnitude, so every pair is final once emitted. Spark's state store keeps,
+for each order and magnitude, the postings that no cancellation has claimed yet, eight bytes each, and the last ID. A micro-batch
+touches only the keys it has postings of and reads no earlier posting or pair. Its pairs are written under its batch id, so a replayed
+batch, which starts from the same state, overwrites them with the same rows. Arrival must follow ID order, as the ledger's load order does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemill.operators.fifo import DEFAULT_CHUNK, fifo_match
 from tidemill.plans.ledger import magnitude_key
 from tidemill.session import scratch_path
 from tidemill.sources.tables import lake_stream
 from tidemill.streaming.common import read_log, run_available, sub, write_batch
 
 KEYS = ["PRODORDER", "magnitude"]
-POSITIVE_SCHEMA = "ID long, PRODORDER string, magnitude string"
-CLAIM_SCHEMA = "ID long"
 PAIR_SCHEMA = "prodorder string, minus_id long, plus_id long"
-
-
-def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int = DEFAULT_CHUNK,
-                        interval: str | None = None) -> str:
+STATE_SCHEMA = "last_id long, unclaimed binary"
+
+
+def claim_postings(ids: np.ndarray, signs: np.ndarray, unclaimed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Let each cancellation claim the oldest posting before it that is still unclaimed.
+
+    ``ids`` are in ascending order and later than ``unclaimed``. Returns the cancellations, what each claims (-1 for nothing) and
+    what stays unclaimed.
+    """
+    postings = np.concatenate([unclaimed, ids[signs > 0]])
+    # Postings that came before each cancellation, and cancellations before it that found one.
+    known = len(unclaimed) + np.cumsum(signs > 0)[signs < 0]
+    claimed, taken = np.full(len(known), -1, dtype=np.int64), 0
+    for i, n in enumerate(known.tolist()):
+        if taken < n:
+            claimed[i] = postings[taken]
+            taken += 1
+    return ids[signs < 0], claimed, postings[taken:]
+
+
+def _match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches)).sort_values("ID")
+    ids = rows["ID"].to_numpy(dtype=np.int64)
+    last, unclaimed = state.get if state.exists else (None, b"")
+    if last is not None and ids[0] <= last:
+        raise ValueError(f"ledger posting {ids[0]} arrived after posting {last}; postings must arrive in ascending ID")
+    minus, plus, rest = claim_postings(ids, rows["sign"].to_numpy(), np.frombuffer(unclaimed, dtype=np.int64))
+    state.update((int(ids[-1]), rest.tobytes()))
+    if len(minus):
+        yield pd.DataFrame({"prodorder": key[0], "minus_id": minus, "plus_id": pd.Series(plus, dtype="Int64").mask(plus < 0)})
+
+
+def start_ledger_stream(ledger_stream: DataFrame, work_dir: str, interval: str | None = None) -> str:
     """Process the available postings; returns the folder of emitted pairs."""
-    spark = ledger_stream.sparkSession
-    pos_log, claim_log, pair_log = sub(work_dir, "positives"), sub(work_dir, "claims"), sub(work_dir, "pairs")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("QUANTITY").isNotNull() & (F.col("QUANTITY") != 0)).select(
-            "ID", "PRODORDER", magnitude_key(F.col("QUANTITY")).alias("magnitude"),
-            F.when(F.col("QUANTITY") > 0, 1).otherwise(-1).alias("sign"),
-        ).persist()
-        _check_order(rows, [
-            read_log(spark, pos_log, POSITIVE_SCHEMA).where(F.col("batch_id") < batch_id).select("ID"),
-            read_log(spark, pair_log, PAIR_SCHEMA).where(F.col("batch_id") < batch_id).select("minus_id"),
-        ])
-        cancelled = rows.where(F.col("sign") < 0).select(*KEYS).distinct()
-        earlier_pos = read_log(spark, pos_log, POSITIVE_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
-        earlier_claims = read_log(spark, claim_log, CLAIM_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
-        carry = earlier_pos.join(cancelled, KEYS, "left_semi").join(earlier_claims, "ID", "left_anti")
-        both = rows.join(cancelled, KEYS, "left_semi").unionByName(carry.withColumn("sign", F.lit(1)))
-        pairs = fifo_match(both, KEYS, "ID", "sign", chunk_size).persist()
-        write_batch(pairs.select(F.col("PRODORDER").alias("prodorder"), "minus_id", "plus_id"), pair_log, batch_id)
-        write_batch(pairs.where(F.col("plus_id").isNotNull()).select(F.col("plus_id").alias("ID")), claim_log, batch_id)
-        write_batch(rows.where(F.col("sign") > 0).select("ID", *KEYS), pos_log, batch_id)
-        pairs.unpersist()
-        rows.unpersist()
-
-    run_available(ledger_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"), interval=interval)
-    return pair_log
+    pair_log = sub(work_dir, "pairs")
+    postings = ledger_stream.where(F.col("QUANTITY").isNotNull() & (F.col("QUANTITY") != 0)).select(
+        "ID", "PRODORDER", magnitude_key(F.col("QUANTITY")).alias("magnitude"), F.when(F.col("QUANTITY") > 0, 1).otherwise(-1).alias("sign")
+    )
+    pairs = postings.groupBy(*KEYS).applyInPandasWithState(_match, PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, pair_log, batch_id)
 
-def _check_order(rows: DataFrame, earlier: list[DataFrame]) -> None:
-    """Fail if a posting arrives after a later one: its pairs could not be taken back."""
-    first = rows.agg(F.min("ID")).first()[0]
-    last = max((m for ids in earlier if (m := ids.agg(F.max(ids.columns[0])).first()[0]) is not None), default=None)
-    if first is not None and last is not None and first < last:
-        raise ValueError(f"ledger posting {first} arrived after posting {last}; postings must arrive in ascending ID")
+    run_available(pairs.writeStream.outputMode("append").foreachBatch(append), sub(work_dir, "checkpoint"), interval=interval)
+    return pair_log
 
 
 def read_pairs(spark: SparkSession, pairs_dir: str) -> DataFrame:
@@ -70,8 +75,8 @@ def read_pairs(spark: SparkSession, pairs_dir: str) -> DataFrame:
     return read_log(spark, pairs_dir, PAIR_SCHEMA).drop("batch_id")
 
 
-def match_cancellations_stream(ledger_stream: DataFrame, work_dir: str, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
-    return read_pairs(ledger_stream.sparkSession, start_ledger_stream(ledger_stream, work_dir, chunk_size))
+def match_cancellations_stream(ledger_stream: DataFrame, work_dir: str) -> DataFrame:
+    return read_pairs(ledger_stream.sparkSession, start_ledger_stream(ledger_stream, work_dir))
 
 
 def match_cancellations_stream_job(spark: SparkSession, root: str) -> DataFrame:

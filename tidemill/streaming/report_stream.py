@@ -1,54 +1,56 @@
 """Sales report sheets normalised as their cells stream in.
 
 A sheet's cells may arrive in several micro-batches and in any order, and a sheet can only
-be normalised from all of its cells. Each micro-batch appends its cells to a cell log,
-re-normalises only the sheets it touched (from all their logged cells, copies counted
-once) and appends their tidy rows plus a record of every touched sheet to logs under its
-batch id. The current table takes, per sheet, the rows of the latest batch that touched
-it, so a sheet's rows are replaced, not appended, and a replayed batch, which overwrites
-its own folders, changes nothing.
+be normalised from all of its cells. Two tables, both split by sheet, hold the cells so far and the tidy rows. Each micro-batch
+upserts its cells, reads back the parts with its own sheets, normalises these sheets again and replaces their tidy rows. So a
+batch neither reads nor writes what its sheets do not touch, each part stays one folder of files however many batches have run,
+and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemill.plans.reports import SHEET, normalize_sales_report
 from tidemill.session import scratch_path
+from tidemill.sources.snapshots import SnapshotTable
 from tidemill.sources.tables import lake_stream
-from tidemill.streaming.common import read_log, run_available, sub, write_batch
+from tidemill.streaming.common import run_available, sub
 
 CELL_SCHEMA = "doc_id string, sheet string, row_idx int, col_idx int, value string, cell_type string"
+CELL_KEYS = [*SHEET, "row_idx", "col_idx"]
 TIDY_SCHEMA = (
     "doc_id string, sheet string, shop_barcode string, branch_id string, qty double, amount double, sale_date date"
 )
-TOUCHED_SCHEMA = "doc_id string, sheet string"
+TIDY_KEYS = [*SHEET, "shop_barcode", "branch_id"]
+
+
+def report_tables(spark: SparkSession, work_dir: str) -> tuple[SnapshotTable, SnapshotTable]:
+    """The tables of cells and tidy rows in ``work_dir``, created where they are missing."""
+    tables = SnapshotTable(spark, sub(work_dir, "cells"), CELL_KEYS), SnapshotTable(spark, sub(work_dir, "tidy"), TIDY_KEYS)
+    for table, schema in zip(tables, (CELL_SCHEMA, TIDY_SCHEMA)):
+        if not table.exists():
+            table.create(schema, SHEET)
+    return tables
 
 
 def start_report_stream(cell_stream: DataFrame, work_dir: str, interval: str | None = None):
-    spark = cell_stream.sparkSession
-    cells_log, tidy_log, touched_log = sub(work_dir, "cells"), sub(work_dir, "tidy"), sub(work_dir, "touched")
+    cells, tidy = report_tables(cell_stream.sparkSession, work_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates([*SHEET, "row_idx", "col_idx"]), cells_log, batch_id)
-        touched = read_log(spark, cells_log, CELL_SCHEMA).where(F.col("batch_id") == batch_id).select(*SHEET).distinct()
-        touched = touched.persist()
-        logged = read_log(spark, cells_log, CELL_SCHEMA).where(F.col("batch_id") <= batch_id)
-        sheet_cells = logged.join(touched, list(SHEET), "left_semi").drop("batch_id")
-        write_batch(normalize_sales_report(sheet_cells), tidy_log, batch_id)
-        write_batch(touched, touched_log, batch_id)
-        touched.unpersist()
+        batch = batch.dropDuplicates(CELL_KEYS).persist()
+        touched = batch.select(*SHEET).distinct()
+        cells.upsert(batch)
+        sheets = cells.read(near=touched).join(touched, list(SHEET), "left_semi")
+        tidy.replace_groups(normalize_sales_report(sheets), touched, SHEET)
+        batch.unpersist()
 
     return run_available(cell_stream.writeStream.foreachBatch(step), sub(work_dir, "checkpoint"), interval=interval)
 
 
 def current_rows(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Per sheet, the tidy rows written by the latest batch that touched it."""
-    touched = read_log(spark, sub(work_dir, "touched"), TOUCHED_SCHEMA)
-    latest = touched.groupBy(*SHEET).agg(F.max("batch_id").alias("batch_id"))
-    rows = read_log(spark, sub(work_dir, "tidy"), TIDY_SCHEMA)
-    return rows.join(latest, [*SHEET, "batch_id"], "left_semi").drop("batch_id")
+    """The tidy rows of every sheet, from all of its cells so far."""
+    return report_tables(spark, work_dir)[1].read()
 
 
 def sales_report_stream(cell_stream: DataFrame, work_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ TARGET_SCHEMA = (
 
 def create_target(spark: SparkSession, path: str) -> SnapshotTable:
     """The daily table with the provenance columns the stream needs to order updates."""
-    return SnapshotTable(spark, path, TARGET_KEYS).create(TARGET_SCHEMA)
+    return SnapshotTable(spark, path, TARGET_KEYS).create(TARGET_SCHEMA, ["station_code"])
 
 
 def start_sun_stream(page_stream: DataFrame, target: SnapshotTable, checkpoint: str,
@@ -36,12 +36,13 @@ def start_sun_stream(page_stream: DataFrame, target: SnapshotTable, checkpoint:
         latest = latest_per_key(daily_rows(batch)).select(
             *TARGET_KEYS, "sunrise_time", "sunset_time",
             F.col("fetched_at").alias("src_fetched_at"), F.col("page_id").alias("src_page_id"),
-        )
-        stored = target.read().select(*TARGET_KEYS, F.struct("src_fetched_at", "src_page_id").alias("_have"))
+        ).persist()
+        stored = target.read(near=latest).select(*TARGET_KEYS, F.struct("src_fetched_at", "src_page_id").alias("_have"))
         newer = latest.join(stored, list(TARGET_KEYS), "left").where(
             F.col("_have").isNull() | (F.struct("src_fetched_at", "src_page_id") > F.col("_have"))
         ).drop("_have")
         target.upsert(newer)
+        latest.unpersist()
 
     run_available(page_stream.writeStream.foreachBatch(merge), checkpoint, interval=interval)
     return target
