@@ -97,14 +97,38 @@ def test_frame_of_unmarked_pages_is_found_by_comparison(spark):
     assert main_texts(table.limit(0)).collect() == []
 
 
-@settings(max_examples=100, deadline=None)
-@given(st.permutations(range(7)), st.lists(st.integers(0, 9), unique=True, max_size=7))
-def test_shared_lines_are_a_longest_common_subsequence(a, b):
-    lines, other = list(map(str, a)), list(map(str, b))
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_frame_with_repeated_lines_copies_and_many_partitions(spark, partitions):
+    # Made-up site: its menu repeats a line and is longer than the stories, of which one has 30 copies and another a near copy.
+    menu, footer = ["Home", "More", "News", "More", "Shop " * 40, "More"], ["More", "Imprint"]
+    stories = {f"/news/{i:03d}": [f"Story {i}", "More", f"It ends {i}"] for i in range(60)}
+    stories |= {f"/news/030-copy{i:02d}": stories["/news/030"] for i in range(30)}
+    stories["/news/041b"] = ["Story 41", "More", "It ends well"]
+    page_html = {p: "".join(f"<div>{line}</div>" for line in menu + own + footer) for p, own in stories.items()}
+    table = spark.createDataFrame([(i, f"http://a.example{p}", h) for i, (p, h) in enumerate(page_html.items())], "page_id long, url string, html string")
+    previous = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        rows = main_texts(table).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous[0])
+        spark.conf.set("spark.sql.adaptive.enabled", previous[1])
+    assert len(rows) == len(stories)
+    found = {r.url.removeprefix("http://a.example"): r.text.split("\n\n") for r in rows}
+    # A line that the frame has too may count as a part of it.
+    assert {p: [line for line in own if line != "More"] for p, own in found.items()} == {
+        p: [line for line in own if line != "More"] for p, own in stories.items()
+    }
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from("abcd"), max_size=8), st.lists(st.sampled_from("abcd"), max_size=8))
+def test_shared_lines_are_a_longest_common_subsequence(lines, other):
     found = [lines[i] for i in sorted(shared_lines(lines, other))]
     rest = iter(other)
     assert all(line in rest for line in found)
-    longest = max(k for k in range(8) for c in itertools.combinations(lines, k) if _is_subsequence(c, other))
+    longest = max(k for k in range(9) for c in itertools.combinations(lines, k) if _is_subsequence(c, other))
     assert len(found) == longest
 
 

@@ -3,18 +3,17 @@
 A page is read as lines, one for each block of text. What its markup names as a menu, header, footer,
 sidebar, notice, advert, form or reader comment is left out. A page that marks its article is reduced to
 it. On other pages, what is left of the site's frame is found by comparison: pages are sorted by host and
-path, each is aligned line by line with the neighbour whose path has more in common with its own, and the
-lines both share, in the same order, are deleted.
+path, each is aligned line by line with its nearest neighbours on both sides, and lines that it shares with most of them, in the same
+order, are deleted. Copies of a page say nothing about its frame, so the next different page takes their place.
 """
 
 from __future__ import annotations
 
 import html
-import os
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -130,54 +129,91 @@ def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def shared_lines(lines: list[str], other: list[str]) -> set[int]:
-    """Positions in ``lines`` of a longest common subsequence with ``other``.
-
-    The n-th occurrence of a line is matched with its n-th occurrence on the other page.
-    """
-    seen: Counter = Counter()
-    places = {}
-    for i, line in enumerate(other):
-        seen[line] += 1
-        places[line, seen[line]] = i
-    seen.clear()
-    # The longest rising run of places in the other page, by the smallest end of each length.
+def shared_lines(lines: Sequence[str], other: Sequence[str]) -> set[int]:
+    """Positions in ``lines`` of a longest common subsequence with ``other``."""
+    places: dict[str, list[int]] = {}
+    for i in range(len(other) - 1, -1, -1):
+        places.setdefault(other[i], []).append(i)
+    # For each length of a common subsequence, the earliest place in the other page where one can end, and its last pair of lines.
     ends: list[int] = []
-    tails: list[int] = []
-    before: dict[int, int | None] = {}
+    tails: list[tuple[int, tuple | None]] = []
     for i, line in enumerate(lines):
-        seen[line] += 1
-        place = places.get((line, seen[line]))
-        if place is None:
-            continue
-        k = bisect_left(ends, place)
-        before[i] = tails[k - 1] if k else None
-        ends[k : k + 1], tails[k : k + 1] = [place], [i]
-    found, i = set(), tails[-1] if tails else None
-    while i is not None:
-        found.add(i)
-        i = before[i]
+        # Later places first, so that one line is never used twice.
+        for place in places.get(line, ()):
+            k = bisect_left(ends, place)
+            if k == len(ends) or place < ends[k]:
+                ends[k : k + 1], tails[k : k + 1] = [place], [(i, tails[k - 1] if k else None)]
+    found, tail = set(), tails[-1] if tails else None
+    while tail is not None:
+        found.add(tail[0])
+        tail = tail[1]
     return found
 
 
-def without_frame(lines: list[str], other: list[str], most: float = 0.8) -> list[str]:
-    """The lines that a neighbouring page does not share.
+def without_frame(lines: Sequence[str], others: list[Sequence[str]]) -> list[str]:
+    """The lines that a page does not share with most of its neighbours; all lines, if it has none of its own."""
+    shared = Counter(i for other in others for i in shared_lines(lines, other))
+    own = [line for i, line in enumerate(lines) if 2 * shared[i] <= len(others)]
+    return own or list(lines)
+
+
+@dataclass
+class Run:
+    """Pages in a row of one host that have the same lines outside of any article."""
+
+    host: str
+    lines: tuple[str, ...]
+    pages: list[tuple] = field(default_factory=list)
+    neighbours: list[tuple[str, ...]] = field(default_factory=list)
+    # Whether pages of the host before or after these may lie in another partition.
+    open: bool = False
+    at_edge: bool = False
 
-    Pages that share more than ``most`` of the text are copies of one article, which tell nothing about
-    the frame; then all lines stay.
-    """
-    shared = shared_lines(lines, other)
-    if sum(len(lines[i]) for i in shared) > most * sum(map(len, lines)):
-        return lines
-    return [line for i, line in enumerate(lines) if i not in shared]
 
+def compare_runs(pages: Iterator[tuple], reach: int, whole: bool = False) -> Iterator[Run]:
+    """Group sorted pages, given as (host, lines, page), and name up to ``reach`` different neighbours on each side of every group.
 
-def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+    Unless the pages are ``whole``, the first and the last host may go on in another partition.
+    """
+    first_host, window, at, seen = None, [], 0, 0
+
+    def close(last: bool) -> Iterator[Run]:
+        """Give out the groups with enough groups behind them, or all at the end of a host."""
+        nonlocal at, seen
+        while at < len(window) and (last is not None or len(window) - at > 2 * reach):
+            run = window[at]
+            before, after = window[max(0, at - reach) : at], window[at + 1 : at + 1 + reach]
+            run.neighbours = [r.lines for r in before + after if r.lines != run.lines]
+            starts, ends = not whole and run.host == first_host, not whole and bool(last)
+            left = len(window) - at - 1
+            run.open = (starts and seen < reach) or (ends and left < reach)
+            run.at_edge = (starts and seen < 2 * reach) or (ends and left < 2 * reach)
+            yield run
+            seen += 1
+            at += 1
+            if at > reach:
+                window.pop(0)
+                at -= 1
+
+    for host, lines, page in pages:
+        first_host = host if first_host is None else first_host
+        if window and window[-1].host != host:
+            yield from close(last=False)
+            window, at, seen = [], 0, 0
+        if not window or window[-1].lines != lines:
+            window.append(Run(host, lines))
+            yield from close(last=None)
+        window[-1].pages.append(page)
+    yield from close(last=True)
+
+
+def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", reach: int = 2) -> DataFrame:
     """The main text of every page: (id, url, text).
 
     Blocks of text are joined by an empty line. A null page, or one without text, gives an empty text;
     a page without a neighbour on its host keeps all lines that its markup does not rule out. A host may
-    have any number of pages: they are spread over tasks by path, and each is compared with one other.
+    have any number of pages: they are spread over tasks by path, and each is compared with ``reach`` different pages on each side. The few
+    pages at the edges of a task are compared in a second step, together with those at the edge of the next one.
     """
     url = F.coalesce(column(url_col), F.lit(""))
     rows = pages.select(
@@ -187,54 +223,74 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     )
     # The splitters go to the driver: a path of any length is cut for them, not for the comparison.
     key = ("host", F.substring("path", 1, 200), "id")
-    ranged = rows.repartitionByRange(*key).sortWithinPartitions("host", "path", "id")
+    ranged = rows.repartitionByRange(*key).sortWithinPartitions("host", "path", "id").select("id", "url", "html", "host", "path")
     schema = StructType([StructField(id_col, rows.schema["id"].dataType), StructField(url_col, StringType()), StructField("text", StringType())])
+    edge_schema = StructType([rows.schema["id"], *StructType.fromDDL("url string, host string, path string, lines string, open boolean").fields])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            ids, urls, sources, hosts, paths = batch.columns
+            for i in range(batch.num_rows):
+                page = read_page(sources[i].as_py())
+                text = "\n\n".join(page.article) if page.marked else None
+                yield hosts[i].as_py(), tuple(page.plain), (ids[i], urls[i].as_py(), paths[i].as_py(), text)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read() -> Iterator[tuple]:
-            for batch in batches:
-                ids, urls, sources, hosts, paths = batch.columns
-                for i in range(batch.num_rows):
-                    yield ids[i], urls[i].as_py(), hosts[i].as_py(), paths[i].as_py(), read_page(sources[i].as_py())
+        def texts() -> Iterator[tuple]:
+            for run in compare_runs(read(batches), reach):
+                own = None if run.open or all(p[3] is not None for p in run.pages) else "\n\n".join(without_frame(run.lines, run.neighbours))
+                yield from ((i, u, own if text is None else text) for i, u, _, text in run.pages if text is not None or not run.open)
+
+        return _batches(texts(), schema)
 
-        def likeness(row: tuple, other: tuple | None) -> int:
-            return -1 if other is None or other[2] != row[2] else len(os.path.commonprefix([row[3], other[3]]))
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def at_edges() -> Iterator[tuple]:
+            for run in compare_runs(read(batches), reach):
+                if run.at_edge:
+                    unmarked = [p for p in run.pages if p[3] is None] if run.open else []
+                    # One page stands for a group that only serves as a neighbour.
+                    for i, u, path, _ in unmarked or run.pages[:1]:
+                        yield i, u, run.host, path, "\n".join(run.lines), bool(unmarked)
+
+        return _batches(at_edges(), edge_schema)
+
+    def join_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pages() -> Iterator[tuple]:
+            for batch in batches:
+                for i, row in enumerate(batch.drop_columns(["id"]).to_pylist()):
+                    yield row["host"], tuple(row["lines"].split("\n") if row["lines"] else ()), (batch.column("id")[i], row["url"], row["open"])
 
         def texts() -> Iterator[tuple]:
-            previous, row = None, None
-            for following in _with_end(read()):
-                if row is not None:
-                    lines = row[4].article if row[4].marked else row[4].plain
-                    left, right = likeness(row, previous), likeness(row, following)
-                    if not row[4].marked and max(left, right) >= 0:
-                        lines = without_frame(lines, (previous if left >= right else following)[4].plain)
-                    yield row[0], row[1], "\n\n".join(lines)
-                previous, row = row, following
-
-        held: list[tuple] = []
-        size = 0
-        for row in texts():
-            held.append(row)
-            size += len(row[2])
-            if len(held) == 5_000 or size > 1 << 24:
-                yield _batch(held, schema)
-                held, size = [], 0
-        if held:
-            yield _batch(held, schema)
+            for run in compare_runs(pages(), reach, whole=True):
+                if any(p[2] for p in run.pages):
+                    own = "\n\n".join(without_frame(run.lines, run.neighbours))
+                    yield from ((i, u, own) for i, u, is_open in run.pages if is_open)
 
-    return ranged.select("id", "url", "html", "host", "path").mapInArrow(extract, schema)
+        return _batches(texts(), schema)
 
+    at_edges = ranged.mapInArrow(edges, edge_schema).repartition("host").sortWithinPartitions("host", "path", "id")
+    return ranged.mapInArrow(extract, schema).unionByName(at_edges.mapInArrow(join_edges, schema))
 
-def _with_end(rows: Iterator[tuple]) -> Iterator[tuple | None]:
-    yield from rows
-    yield None
+
+def _batches(rows: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Rows with an Arrow value first, in batches of bounded size."""
+    held: list[tuple] = []
+    size = 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(v) for v in row[1:] if isinstance(v, str))
+        if len(held) == 5_000 or size > 1 << 24:
+            yield _batch(held, schema)
+            held, size = [], 0
+    if held:
+        yield _batch(held, schema)
 
 
 def _batch(rows: list[tuple], schema: StructType) -> pa.RecordBatch:
-    ids, urls, texts = zip(*rows, strict=True)
+    ids, *columns = zip(*rows, strict=True)
+    kinds = [pa.bool_() if f.dataType.typeName() == "boolean" else pa.string() for f in schema.fields[1:]]
     return pa.RecordBatch.from_arrays(
-        [pa.array([i.as_py() for i in ids], ids[0].type), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
-        names=schema.names,
+        [pa.array([i.as_py() for i in ids], ids[0].type), *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))], names=schema.names
     )
 
 
