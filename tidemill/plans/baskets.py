@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.numeric import exact_sum
 from tidemill.functions.text import item_label
 from tidemill.operators.relational import top_k, unique_by_key
-from tidemill.session import shared_root
+from tidemill.session import scratch_path, shared_root
 from tidemill.sources.tables import read_table
 
 DEFAULT_K = 1000
@@ -206,7 +206,9 @@ def write_json_records(df: DataFrame, path: str) -> None:
 
 def basket_combinations_wide_job(spark: SparkSession, root: str) -> DataFrame:
     """The most frequent baskets as a flat sheet, as wide as the largest of them."""
-    top = basket_combinations(*load_basket_tables(spark, root))
+    path = scratch_path(spark, "top-baskets")
+    basket_combinations(*load_basket_tables(spark, root)).write.parquet(path)
+    top = spark.read.parquet(path)
     return spread_products(top, top.agg(F.max(F.size("products"))).first()[0] or 0)
 
 

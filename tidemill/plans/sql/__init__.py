@@ -7,10 +7,14 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this package; ``{{other}}`` in it stands for the result of another query."""
+    """Text of ``<name>.sql`` in this package.
+
+    In it, ``{{other}}`` stands for the result of another query and ``{{with other}}`` for the text of another file.
+    """
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{reference_sql(other[1])})", text)
 
+    def filled(place: re.Match) -> str:
+        other = reference_sql(place[2])
+        return other if place[1] else f"(\n{other})"
 
-def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return re.sub(r"\{\{(with )?(\w+)\}\}", filled, text)
