@@ -32,7 +32,8 @@ BACKOFF = 0.4
 # TEXT_START stands before the first word of a text.
 NO_WORD, TEXT_START, FIRST_WORD = 0, 1, 2
 # What an exploded row counts: a pair of numbered words, a hashed word with the word before or after it, or by itself.
-NUMBERED, BEFORE, AFTER, ALONE = range(4)
+ROLES = 4
+NUMBERED, BEFORE, AFTER, ALONE = range(ROLES)
 NUMBERED_WORDS = 1 << 16
 FREQUENT_WORDS = 1 << 9
 MIX = np.int64(0x1E3779B97F4A7C17)
@@ -136,7 +137,7 @@ def frequent_pair_counts(docs: DataFrame, text_col: str, words: Broadcast) -> np
 
 
 def explode_pairs(text: str, words: WordKeys) -> list[np.ndarray]:
-    """The distinct pairs of a text but the very frequent ones, and its hashed words: word, other, role and n.
+    """The distinct pairs of a text but the very frequent ones, and its hashed words: word, other, and role and n in one number.
 
     A pair of two hashed words is given twice, once for each of them.
     """
@@ -151,16 +152,16 @@ def explode_pairs(text: str, words: WordKeys) -> list[np.ndarray]:
     return [
         np.concatenate([first[numbered] * NUMBERED_WORDS + second[numbered], second[before], first[after], alone]),
         np.concatenate([np.full(sizes[0], NO_WORD), first[before], second[after], np.full(sizes[3], NO_WORD)]),
-        np.repeat([NUMBERED, BEFORE, AFTER, ALONE], sizes),
-        np.concatenate([n[numbered], n[before], n[after], n_alone]),
+        ROLES * np.concatenate([n[numbered], n[before], n[after], n_alone]) + np.repeat([NUMBERED, BEFORE, AFTER, ALONE], sizes),
     ]
 
 
 def pair_scores(exploded: DataFrame, logs: np.ndarray, back: float) -> DataFrame:
     """What pairs seen elsewhere add to a score, and the counts of hashed words: (id, n_words, seen, score)."""
     role, n = F.col("role"), F.col("n")
-    # One exchange by word serves both windows.
-    counted = exploded.repartition("word").withColumn(
+    # One exchange by word serves both windows; role and number travel as one column.
+    dealt = exploded.repartition("word").withColumns({"role": F.col("counted") % ROLES, "n": F.floor(F.col("counted") / ROLES)})
+    counted = dealt.withColumn(
         "elsewhere", F.sum("n").over(Window.partitionBy("word", "role", "other")) - n
     ).withColumn("times", F.sum(F.when(role == ALONE, n)).over(Window.partitionBy("word")))
     numbers = exploded.sparkSession.createDataFrame(pd.DataFrame({"number": np.arange(len(logs)), "log": logs}), "number long, log double")
@@ -199,7 +200,7 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def explode(texts: list[str]) -> dict[str, pa.Array]:
         parts = [explode_pairs(text, words.value) for text in texts]
         ends = pa.array(np.r_[0, np.cumsum([len(p[0]) for p in parts])].astype(np.int32))
-        kinds = {"word": np.int64, "other": np.int64, "role": np.int32, "n": np.int32}
+        kinds = {"word": np.int64, "other": np.int64, "counted": np.int64}
         return {
             name: pa.ListArray.from_arrays(ends, pa.array(np.concatenate([p[i] for p in parts]).astype(kind)))
             for i, (name, kind) in enumerate(kinds.items())
@@ -220,8 +221,8 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return {"n_words": pa.array(sizes, pa.int64()), "seen": pa.array(seen, pa.int64()), "score": pa.array(scores, pa.float64())}
 
     exploded = map_texts(
-        docs, id_col, text_col, lambda: explode, "word array<long>, other array<long>, role array<int>, n array<int>"
-    ).select(column(id_col).alias("id"), F.inline(F.arrays_zip("word", "other", "role", "n")))
+        docs, id_col, text_col, lambda: explode, "word array<long>, other array<long>, counted array<long>"
+    ).select(column(id_col).alias("id"), F.inline(F.arrays_zip("word", "other", "counted")))
     rare = pair_scores(exploded, logs, back)
     plain = map_texts(docs, id_col, text_col, lambda: score, "n_words long, seen long, score double")
     return plain.toDF("id", "n_words", "seen", "score").unionByName(rare).groupBy("id").agg(
