@@ -32,7 +32,7 @@ BACKOFF = 0.4
 # TEXT_START stands before the first word of a text.
 NO_WORD, TEXT_START, FIRST_WORD = 0, 1, 2
 # What an exploded row counts: a pair of numbered words, a hashed word with the word before or after it, or by itself.
-ROLES = 4
+ROLES = 1 << 2
 NUMBERED, BEFORE, AFTER, ALONE = range(ROLES)
 NUMBERED_WORDS = 1 << 16
 FREQUENT_WORDS = 1 << 9
@@ -160,7 +160,9 @@ def pair_scores(exploded: DataFrame, logs: np.ndarray, back: float) -> DataFrame
     """What pairs seen elsewhere add to a score, and the counts of hashed words: (id, n_words, seen, score)."""
     role, n = F.col("role"), F.col("n")
     # One exchange by word serves both windows; role and number travel as one column.
-    dealt = exploded.repartition("word").withColumns({"role": F.col("counted") % ROLES, "n": F.floor(F.col("counted") / ROLES)})
+    dealt = exploded.repartition("word").withColumns({
+        "role": F.col("counted").bitwiseAND(ROLES - 1), "n": F.shiftright("counted", 2)
+    })
     counted = dealt.withColumn(
         "elsewhere", F.sum("n").over(Window.partitionBy("word", "role", "other")) - n
     ).withColumn("times", F.sum(F.when(role == ALONE, n)).over(Window.partitionBy("word")))
