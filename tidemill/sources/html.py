@@ -169,7 +169,7 @@ def scan_html_table(html: Column, header_class: str, body_class: str) -> Column:
 # so a match neither goes back nor takes a deeper stack for a longer tag.
 
 _ATTRIBUTE = r"""(?<=[\s"'/])[^\s=>"'/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?"""
-_VALUE = r"""(?s)^[^=]*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(.*+))"""
+_NAME_AND_VALUE = r"""(?s)^[^=]*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(.*+)))?$"""
 
 
 def tags(html: Column, tag: str) -> Column:
@@ -183,8 +183,7 @@ def attribute(tag_text: Column, name: str) -> Column:
         F.regexp_extract_all(tag_text, F.lit(_ATTRIBUTE), F.lit(0)),
         lambda a: F.lower(F.regexp_extract(a, r"^[^\s=]++", 0)) == name,
     )
-    first = F.get(own, F.lit(0))
-    return F.concat(*(F.regexp_extract(first, _VALUE, kind) for kind in (1, 2, 3)))
+    return F.regexp_replace(F.get(own, F.lit(0)), _NAME_AND_VALUE, "$1$2$3")
 
 
 def first_tag(html: Column, tag: str, item_id: str, prefix: bool = False) -> Column:
@@ -223,9 +222,11 @@ def scan_html_attrs(pages: DataFrame, selectors: dict[str, tuple[str, str, bool,
     The value is the decoded attribute of the first matching tag, '' when the tag has no
     such attribute, and NULL when no tag matches.
     """
-    shown = F.regexp_replace("html", r"(?s)<!--.*?(?:-->|\z)", "")
-    cols = []
-    for name, (tag, item_id, prefix, attr) in selectors.items():
-        t = first_tag(shown, tag, item_id, prefix)
-        cols.append(F.when(t.isNotNull(), decode_entities(F.coalesce(attribute(t, attr), F.lit("")))).alias(name))
-    return pages.select("*", *cols)
+    # Each step is a projection of its own, so that no tag is looked for twice.
+    shown = pages.withColumn("_shown", F.regexp_replace("html", r"(?s)<!--.*?(?:-->|\z)", ""))
+    found = shown.withColumns({f"_tag_{n}": first_tag(F.col("_shown"), *where) for n, (*where, _) in selectors.items()})
+    raw = found.withColumns({
+        f"_raw_{n}": F.when(F.col(f"_tag_{n}").isNotNull(), F.coalesce(attribute(F.col(f"_tag_{n}"), attr), F.lit("")))
+        for n, (*_, attr) in selectors.items()
+    })
+    return raw.select(*pages.columns, *(decode_entities(F.col(f"_raw_{n}")).alias(n) for n in selectors))
