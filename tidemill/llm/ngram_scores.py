@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ NUMBERED, BEFORE, AFTER, ALONE = range(ROLES)
 NUMBERED_WORDS = 1 << 16
 FREQUENT_WORDS = 1 << 9
 MIX = np.int64(0x1E3779B97F4A7C17)
+# Texts are looked at in runs of about this many characters, so that short texts share their array operations.
+RUN_CHARS = 1 << 18
 
 
 def split_words(text: str) -> list[str]:
@@ -44,6 +47,13 @@ def split_words(text: str) -> list[str]:
     return text.lower().split()
 
 
+def runs(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in runs of about ``RUN_CHARS`` characters; a longer text is not cut."""
+    ends = accumulate(map(len, texts))
+    for _, run in groupby(zip(texts, ends, strict=True), key=lambda t: t[1] // RUN_CHARS):
+        yield [text for text, _ in run]
+
+
 def hash_words(words: np.ndarray) -> np.ndarray:
     """A negative number for each word, the same in every process."""
     return (pd.util.hash_array(words, categorize=False) | np.uint64(1 << 63)).view(np.int64)
@@ -86,10 +96,14 @@ class WordKeys:
             self.met.update(zip(names[numbered].tolist(), self.numbers[at[numbered]].tolist(), strict=True))
         return keys
 
-    def pairs(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of all words of a text, and before them of the words they follow."""
-        second = self.keys(split_words(text))
-        return np.r_[TEXT_START, second[:-1]][: len(second)], second
+    def pairs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many words each text has, the keys of all words, and before them of the words they follow."""
+        words = [split_words(text) for text in texts]
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        second = self.keys(list(chain.from_iterable(words)))
+        first = np.r_[TEXT_START, second[:-1]][: len(second)]
+        first[(np.cumsum(sizes) - sizes)[sizes > 0]] = TEXT_START
+        return sizes, first, second
 
 
 def is_frequent(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -121,11 +135,10 @@ def frequent_pair_counts(docs: DataFrame, text_col: str, words: Broadcast) -> np
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(FREQUENT_WORDS**2, dtype=np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                first, second = words.value.pairs(text)
+            for run in runs(batch.column("text").to_pylist()):
+                _, first, second = words.value.pairs(run)
                 often = is_frequent(first, second)
-                pair, n = np.unique(first[often] * FREQUENT_WORDS + second[often], return_counts=True)
-                sums[pair] += n
+                np.add.at(sums, first[often] * FREQUENT_WORDS + second[often], 1)
         found = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums[found])], names=["pair", "n"])
 
@@ -136,12 +149,11 @@ def frequent_pair_counts(docs: DataFrame, text_col: str, words: Broadcast) -> np
     return table.reshape(FREQUENT_WORDS, FREQUENT_WORDS)
 
 
-def explode_pairs(text: str, words: WordKeys) -> list[np.ndarray]:
+def explode_pairs(first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
     """The distinct pairs of a text but the very frequent ones, and its hashed words: word, other, and role and n in one number.
 
     A pair of two hashed words is given twice, once for each of them.
     """
-    first, second = words.pairs(text)
     alone, n_alone = np.unique(second[second < 0], return_counts=True)
     rare = ~is_frequent(first, second)
     first, second = first[rare], second[rare]
@@ -156,6 +168,25 @@ def explode_pairs(text: str, words: WordKeys) -> list[np.ndarray]:
     ]
 
 
+def score_frequent(
+    sizes: np.ndarray, first: np.ndarray, second: np.ndarray, counts: np.ndarray, logs: np.ndarray, back: float
+) -> tuple[np.ndarray, ...]:
+    """What each text gets for its numbered words and its pairs of very frequent words: n_words, seen, score."""
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    often = is_frequent(first, second)
+    found, n = np.unique((text[often] * FREQUENT_WORDS + first[often]) * FREQUENT_WORDS + second[often], return_counts=True)
+    of, one, two = found // FREQUENT_WORDS**2, found // FREQUENT_WORDS % FREQUENT_WORDS, found % FREQUENT_WORDS
+    elsewhere = counts[one, two] - n
+    n = np.where(elsewhere > 0, n, 0)
+    gain = n * (np.log(np.maximum(elsewhere, 1)) - logs[one] - logs[two] - back)
+    numbered = second >= 0
+
+    def total(of: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(of, weights=values, minlength=len(sizes))
+
+    return sizes, total(of, n).astype(np.int64), total(text[numbered], logs[second[numbered]]) + sizes * back + total(of, gain)
+
+
 def pair_scores(exploded: DataFrame, logs: np.ndarray, back: float) -> DataFrame:
     """What pairs seen elsewhere add to a score, and the counts of hashed words: (id, n_words, seen, score)."""
     role, n = F.col("role"), F.col("n")
@@ -200,7 +231,11 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     back = math.log(backoff) - math.log(total)
 
     def explode(texts: list[str]) -> dict[str, pa.Array]:
-        parts = [explode_pairs(text, words.value) for text in texts]
+        parts = []
+        for run in runs(texts):
+            sizes, first, second = words.value.pairs(run)
+            cuts = np.cumsum(sizes)[:-1]
+            parts.extend(map(explode_pairs, np.split(first, cuts), np.split(second, cuts)))
         ends = pa.array(np.r_[0, np.cumsum([len(p[0]) for p in parts])].astype(np.int32))
         kinds = {"word": np.int64, "other": np.int64, "counted": np.int64}
         return {
@@ -209,18 +244,9 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         }
 
     def score(texts: list[str]) -> dict[str, pa.Array]:
-        sizes, seen, scores = [], [], []
-        for text in texts:
-            first, second = words.value.pairs(text)
-            often = is_frequent(first, second)
-            pair, n = np.unique(first[often] * FREQUENT_WORDS + second[often], return_counts=True)
-            elsewhere = frequent.value.ravel()[pair] - n
-            known = elsewhere > 0
-            gain = np.log(np.maximum(elsewhere, 1)) - logs[pair // FREQUENT_WORDS] - logs[pair % FREQUENT_WORDS] - back
-            sizes.append(len(second))
-            seen.append(int(n[known].sum()))
-            scores.append(float(logs[second[second >= 0]].sum() + len(second) * back + (n * gain)[known].sum()))
-        return {"n_words": pa.array(sizes, pa.int64()), "seen": pa.array(seen, pa.int64()), "score": pa.array(scores, pa.float64())}
+        parts = [score_frequent(*words.value.pairs(run), frequent.value, logs, back) for run in runs(texts)]
+        kinds = {"n_words": pa.int64(), "seen": pa.int64(), "score": pa.float64()}
+        return {name: pa.array(np.concatenate([p[i] for p in parts] or [[]]), kind) for i, (name, kind) in enumerate(kinds.items())}
 
     exploded = map_texts(
         docs, id_col, text_col, lambda: explode, "word array<long>, other array<long>, counted array<long>"
