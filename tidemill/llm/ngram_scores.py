@@ -16,8 +16,9 @@ corpus that its rarer word has. A pair with a hashed word is dealt out by that w
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain, groupby
+from itertools import accumulate, chain, groupby, repeat
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tidemill.llm.texts import column, map_texts, read_corpus, settled
 
@@ -64,9 +66,9 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([w for t in batch.column("text").to_pylist() for w in split_words(t)], pa.large_string()).value_counts()
-            words = hash_words(np.array(found.field("values").to_pylist(), dtype=object))
-            yield pa.RecordBatch.from_arrays([pa.array(words), found.field("counts")], names=["word", "n"])
+            found = Counter(chain.from_iterable(map(split_words, batch.column("text").to_pylist())))
+            words = hash_words(np.array(list(found), dtype=object))
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
     texts = docs.select(column(text_col).alias("text")).where("text is not null")
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -85,7 +87,7 @@ class WordKeys:
 
     def keys(self, words: list[str]) -> np.ndarray:
         """The key of each word; numbered words are remembered once met."""
-        keys = np.fromiter((self.met.get(w, 0) for w in words), dtype=np.int64, count=len(words))
+        keys = np.fromiter(map(self.met.get, words, repeat(0)), dtype=np.int64, count=len(words))
         new = np.flatnonzero(keys == 0)
         if len(new):
             names = np.array([words[i] for i in new], dtype=object)
@@ -149,22 +151,26 @@ def frequent_pair_counts(docs: DataFrame, text_col: str, words: Broadcast) -> np
     return table.reshape(FREQUENT_WORDS, FREQUENT_WORDS)
 
 
-def explode_pairs(first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
-    """The distinct pairs of a text but the very frequent ones, and its hashed words: word, other, and role and n in one number.
+def explode_pairs(sizes: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+    """The distinct pairs of each text but the very frequent ones, and its hashed words: text, word, other, and role and n in one number.
 
     A pair of two hashed words is given twice, once for each of them.
     """
-    alone, n_alone = np.unique(second[second < 0], return_counts=True)
-    rare = ~is_frequent(first, second)
-    first, second = first[rare], second[rare]
-    _, at, n = np.unique(first * MIX + second, return_index=True, return_counts=True)
-    first, second = first[at], second[at]
-    numbered, before, after = (first >= 0) & (second >= 0), second < 0, first < 0
-    sizes = [int(numbered.sum()), int(before.sum()), int(after.sum()), len(alone)]
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    hashed = np.flatnonzero(second < 0)
+    _, alone, n_alone = np.unique(text[hashed] * MIX + second[hashed], return_index=True, return_counts=True)
+    alone = hashed[alone]
+    rare = np.flatnonzero(~is_frequent(first, second))
+    _, at, n = np.unique((text[rare] * MIX + first[rare]) * MIX + second[rare], return_index=True, return_counts=True)
+    at = rare[at]
+    one, two = first[at], second[at]
+    numbered, before, after = (one >= 0) & (two >= 0), two < 0, one < 0
+    roles = np.repeat([NUMBERED, BEFORE, AFTER, ALONE], [numbered.sum(), before.sum(), after.sum(), len(alone)])
     return [
-        np.concatenate([first[numbered] * NUMBERED_WORDS + second[numbered], second[before], first[after], alone]),
-        np.concatenate([np.full(sizes[0], NO_WORD), first[before], second[after], np.full(sizes[3], NO_WORD)]),
-        ROLES * np.concatenate([n[numbered], n[before], n[after], n_alone]) + np.repeat([NUMBERED, BEFORE, AFTER, ALONE], sizes),
+        text[np.concatenate([at[numbered], at[before], at[after], alone])],
+        np.concatenate([one[numbered] * NUMBERED_WORDS + two[numbered], two[before], one[after], second[alone]]),
+        np.concatenate([np.full(numbered.sum(), NO_WORD), one[before], two[after], np.full(len(alone), NO_WORD)]),
+        ROLES * np.concatenate([n[numbered], n[before], n[after], n_alone]) + roles,
     ]
 
 
@@ -230,27 +236,22 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     logs = np.log(np.maximum(words.value.counts, 1))
     back = math.log(backoff) - math.log(total)
 
-    def explode(texts: list[str]) -> dict[str, pa.Array]:
-        parts = []
-        for run in runs(texts):
-            sizes, first, second = words.value.pairs(run)
-            cuts = np.cumsum(sizes)[:-1]
-            parts.extend(map(explode_pairs, np.split(first, cuts), np.split(second, cuts)))
-        ends = pa.array(np.r_[0, np.cumsum([len(p[0]) for p in parts])].astype(np.int32))
-        kinds = {"word": np.int64, "other": np.int64, "counted": np.int64}
-        return {
-            name: pa.ListArray.from_arrays(ends, pa.array(np.concatenate([p[i] for p in parts]).astype(kind)))
-            for i, (name, kind) in enumerate(kinds.items())
-        }
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id")
+            for run in runs(batch.column("text").to_pylist()):
+                text, *rows = map(pa.array, explode_pairs(*words.value.pairs(run)))
+                yield pa.RecordBatch.from_arrays([ids.take(text), *rows], names=["id", "word", "other", "counted"])
+                ids = ids.slice(len(run))
 
     def score(texts: list[str]) -> dict[str, pa.Array]:
         parts = [score_frequent(*words.value.pairs(run), frequent.value, logs, back) for run in runs(texts)]
         kinds = {"n_words": pa.int64(), "seen": pa.int64(), "score": pa.float64()}
         return {name: pa.array(np.concatenate([p[i] for p in parts] or [[]]), kind) for i, (name, kind) in enumerate(kinds.items())}
 
-    exploded = map_texts(
-        docs, id_col, text_col, lambda: explode, "word array<long>, other array<long>, counted array<long>"
-    ).select(column(id_col).alias("id"), F.inline(F.arrays_zip("word", "other", "counted")))
+    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).where("text is not null")
+    fields = StructType.fromDDL("word long, other long, counted long").fields
+    exploded = texts.mapInArrow(explode, StructType([StructField("id", texts.schema["id"].dataType), *fields]))
     rare = pair_scores(exploded, logs, back)
     plain = map_texts(docs, id_col, text_col, lambda: score, "n_words long, seen long, score double")
     return plain.toDF("id", "n_words", "seen", "score").unionByName(rare).groupBy("id").agg(
