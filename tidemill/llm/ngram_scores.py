@@ -166,12 +166,15 @@ def explode_pairs(sizes: np.ndarray, first: np.ndarray, second: np.ndarray) -> l
     one, two = first[at], second[at]
     numbered, before, after = (one >= 0) & (two >= 0), two < 0, one < 0
     roles = np.repeat([NUMBERED, BEFORE, AFTER, ALONE], [numbered.sum(), before.sum(), after.sum(), len(alone)])
-    return [
+    rows = [
         text[np.concatenate([at[numbered], at[before], at[after], alone])],
         np.concatenate([one[numbered] * NUMBERED_WORDS + two[numbered], two[before], one[after], second[alone]]),
         np.concatenate([np.full(numbered.sum(), NO_WORD), one[before], two[after], np.full(len(alone), NO_WORD)]),
         ROLES * np.concatenate([n[numbered], n[before], n[after], n_alone]) + roles,
     ]
+    # Rows of one text stay together: runs of equal identifiers compress well when they are shuffled.
+    order = np.argsort(rows[0], kind="stable")
+    return [values[order] for values in rows]
 
 
 def score_frequent(
