@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -150,3 +151,13 @@ def test_basket_stream_keeps_one_row_per_order_and_sku(spark, workdir):
     lines = read_stream_table(spark, workdir + "/in", "order_lines")
     assert basket_stream.basket_frequency_stream(lines, master, workdir + "/w").collect() == [(["Pillow (A)_ [1000]"], 1)]
     assert spark.read.parquet(workdir + "/w/item_log").count() == 1
+
+
+def test_ledger_stream_takes_part_files_in_any_order(spark, workdir):
+    # Two made-up part files of one load; the one with the cancellation is older and comes first by name.
+    for name, row, age in (("part-2", (1, "A", "M", 5.0), 0), ("part-10", (2, "A", "M", -5.0), 10)):
+        path = os.path.join(workdir, "prod_ledger.parquet", f"{name}.parquet")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(pa.Table.from_pylist([dict(zip(("ID", "PRODORDER", "MATERIAL", "QUANTITY"), row))]), path)
+        os.utime(path, (1_700_000_000 - age, 1_700_000_000 - age))
+    assert ledger_stream.match_cancellations_stream_job(spark, workdir).collect() == [("A", 2, 1)]
