@@ -6,15 +6,18 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.oracle import diff, duck
 from tidemill.plans import places, sun
 from tidemill.plans.sql import reference_sql
 from tidemill.sources.schemas import SCHEMAS
-from tidemill.sources.tables import read_stream_table, read_table
+from tidemill.sources.tables import lake_stream, read_stream_table, read_table
 from tidemill.streaming import basket_stream, ledger_stream, place_stream, price_stream, report_stream, sun_stream
+from tidemill.streaming.common import run_available
 
 
 def _split(src, parts, order=None, shuffle_seed=None):
@@ -161,3 +164,14 @@ def test_ledger_stream_takes_part_files_in_any_order(spark, workdir):
         pq.write_table(pa.Table.from_pylist([dict(zip(("ID", "PRODORDER", "MATERIAL", "QUANTITY"), row))]), path)
         os.utime(path, (1_700_000_000 - age, 1_700_000_000 - age))
     assert ledger_stream.match_cancellations_stream_job(spark, workdir).collect() == [("A", 2, 1)]
+
+
+@pytest.mark.parametrize("table", ["order_lines"])
+def test_small_part_files_share_a_micro_batch(spark, workdir, table):
+    empty_row = spark.range(1).select(F.from_json(F.lit("{}"), SCHEMAS[table]).alias("row")).select("row.*")
+    for _ in range(3):
+        empty_row.write.mode("append").parquet(f"{workdir}/{table}.parquet")
+    rows = []
+    stream = lake_stream(spark, workdir, table).writeStream.foreachBatch(lambda batch, _: rows.append(batch.count()))
+    run_available(stream, workdir + "/ck")
+    assert rows == [3]
