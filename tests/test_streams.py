@@ -166,7 +166,7 @@ def test_ledger_stream_takes_part_files_in_any_order(spark, workdir):
     assert ledger_stream.match_cancellations_stream_job(spark, workdir).collect() == [("A", 2, 1)]
 
 
-@pytest.mark.parametrize("table", ["order_lines", "order_data", "sun_pages"])
+@pytest.mark.parametrize("table", ["order_lines", "order_data", "sun_pages", "report_cells"])
 def test_small_part_files_share_a_micro_batch(spark, workdir, table):
     empty_row = spark.range(1).select(F.from_json(F.lit("{}"), SCHEMAS[table]).alias("row")).select("row.*")
     for _ in range(3):
