@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from tidemill.llm.language_id import (
 )
 from tidemill.llm.bpe import vocabulary_path
 from tidemill.llm.main_text import main_texts, read_page, shared_lines
-from tidemill.llm.ngram_scores import text_scores
+from tidemill.llm.ngram_scores import WordKeys, hash_words, pack_pairs, text_scores, unpack_pairs
 
 LANGUAGES = {
     "de": "der hund und die katze sind nicht im haus sondern auf der strasse wo sie schlafen",
@@ -166,6 +167,23 @@ def test_scores_equal_their_definition(spark, texts):
     assert text_scores(table.limit(0)).collect() == []
 
 
+def test_packed_pairs_are_small_and_come_back_whole():
+    # Made-up texts of words by number; the first half of the words is frequent enough to be numbered.
+    rng = np.random.default_rng(1)
+    texts = ["", *(" ".join(f"w{i}" for i in rng.integers(600, 4000, 500)) for _ in range(200)), "w1"]
+    top = [(int(word), 1) for word in hash_words(np.array([f"w{i}" for i in range(2000)], dtype=object))]
+    sizes, first, second = WordKeys(top, 1, len(texts)).pairs(texts)
+    packed = pack_pairs(pa.array(range(len(texts))), sizes, first, second, 8)
+    assert len(packed["part"]) == 8
+    assert sum(column.nbytes for column in packed.values()) < 20 * len(second)
+    text, word, near = unpack_pairs(pa.table(packed))
+    of = packed["ids"].flatten().to_numpy()[text]
+    found = Counter(zip(of.tolist(), near[:, 0].tolist(), np.where(word == 0, near[:, 1], word).tolist()))
+    rare = [(i, a, b) for i, a, b in zip(np.repeat(np.arange(len(texts)), sizes).tolist(), first.tolist(), second.tolist())
+            if b < 0 or (a >= 0 and max(a, b) >= 512)]
+    assert found == Counter(rare)
+
+
 def test_conversations_are_read_back_whole(spark):
     # Turns made up to imitate the template's markers.
     turns = [

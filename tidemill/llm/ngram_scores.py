@@ -5,12 +5,11 @@ backs off to a fixed part of the second word's own share. What a document says a
 evidence: its own occurrences are taken out of a pair's count before it is scored, so a text scores well
 only if other documents read like it.
 
-The model is a relation and has every word and every pair of the corpus. Documents are exploded into their
-distinct word pairs, which are dealt out by key, counted where they meet and summed per document. Words are
-known by a hash of 63 bits, so no task needs the vocabulary. Two bounded tables that every task holds keep
-the work even and the keys short: frequent words go by a small number, and pairs of two very frequent
-words, which nearly every document has, are counted apart. Any other pair has at most the share of the
-corpus that its rarer word has. A pair with a hashed word is dealt out by that word and so meets the word's own count.
+The model has every word and every pair of the corpus. The pairs of each text are dealt out by key to parts, packed into one row for
+each part, counted where they meet and summed per document. Words are known by a hash of 63 bits, so no task needs the
+vocabulary. Two bounded tables that every task holds keep the parts even and the keys short: frequent words go by a small
+number, and pairs of two very frequent words, which nearly every document has, are counted apart. Any other pair has at most the
+share of the corpus that its rarer word has. A pair with a hashed word is dealt out by that word and so meets the word's own count.
 """
 
 from __future__ import annotations
@@ -23,25 +22,25 @@ from itertools import accumulate, chain, groupby, repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from tidemill.llm.texts import column, map_texts, read_corpus, settled
+from tidemill.llm.texts import column, read_corpus, settled
 
 BACKOFF = 0.4
 # Keys of words: by frequency from FIRST_WORD on for frequent words, a negative hash for all others.
 # TEXT_START stands before the first word of a text.
 NO_WORD, TEXT_START, FIRST_WORD = 0, 1, 2
-# What an exploded row counts: a pair of numbered words, a hashed word with the word before or after it, or by itself.
-ROLES = 1 << 2
-NUMBERED, BEFORE, AFTER, ALONE = range(ROLES)
 NUMBERED_WORDS = 1 << 16
 FREQUENT_WORDS = 1 << 9
 MIX = np.int64(0x1E3779B97F4A7C17)
 # Texts are looked at in runs of about this many characters, so that short texts share their array operations.
-RUN_CHARS = 1 << 18
+RUN_CHARS = 1 << 20
+# A task holds the pairs of one part at a time, which come from about this many words of the corpus.
+PART_WORDS, LEAST_PARTS = 1 << 21, 1 << 6
 
 
 def split_words(text: str) -> list[str]:
@@ -151,30 +150,44 @@ def frequent_pair_counts(docs: DataFrame, text_col: str, words: Broadcast) -> np
     return table.reshape(FREQUENT_WORDS, FREQUENT_WORDS)
 
 
-def explode_pairs(sizes: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
-    """The distinct pairs of each text but the very frequent ones, and its hashed words: text, word, other, and role and n in one number.
+def binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Values cut at ``ends``, each piece as the bytes of its values."""
+    offsets = np.r_[0, ends].astype(np.int32) * np.int32(values.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    A pair of two hashed words is given twice, once for each of them.
+
+def pack_pairs(ids: pa.Array, sizes: np.ndarray, first: np.ndarray, second: np.ndarray, parts: int) -> dict[str, pa.Array]:
+    """All pairs of some texts but the very frequent ones, as one row for each part that they are dealt to.
+
+    An entry is a pair of numbered words, or a hashed word between its neighbours. A pair of two hashed words is so given twice,
+    once for each of them.
     """
     text = np.repeat(np.arange(len(sizes)), sizes)
-    hashed = np.flatnonzero(second < 0)
-    _, alone, n_alone = np.unique(text[hashed] * MIX + second[hashed], return_index=True, return_counts=True)
-    alone = hashed[alone]
-    rare = np.flatnonzero(~is_frequent(first, second))
-    _, at, n = np.unique((text[rare] * MIX + first[rare]) * MIX + second[rare], return_index=True, return_counts=True)
-    at = rare[at]
-    one, two = first[at], second[at]
-    numbered, before, after = (one >= 0) & (two >= 0), two < 0, one < 0
-    roles = np.repeat([NUMBERED, BEFORE, AFTER, ALONE], [numbered.sum(), before.sum(), after.sum(), len(alone)])
-    rows = [
-        text[np.concatenate([at[numbered], at[before], at[after], alone])],
-        np.concatenate([one[numbered] * NUMBERED_WORDS + two[numbered], two[before], one[after], second[alone]]),
-        np.concatenate([np.full(numbered.sum(), NO_WORD), one[before], two[after], np.full(len(alone), NO_WORD)]),
-        ROLES * np.concatenate([n[numbered], n[before], n[after], n_alone]) + roles,
-    ]
-    # Rows of one text stay together: runs of equal identifiers compress well when they are shuffled.
-    order = np.argsort(rows[0], kind="stable")
-    return [values[order] for values in rows]
+    after = np.r_[second[1:], TEXT_START][: len(second)]
+    after[(np.cumsum(sizes) - 1)[sizes > 0]] = TEXT_START
+    hashed = second < 0
+    at = np.flatnonzero(hashed | ((first >= 0) & ~is_frequent(first, second)))
+    hashed, text = hashed[at], text[at]
+    word = np.where(hashed, second[at], NO_WORD)
+    near = np.stack([first[at], np.where(hashed, after[at], second[at])], axis=1)
+    part = ((np.where(hashed, word, near[:, 0] * NUMBERED_WORDS + near[:, 1]) * MIX >> 32) % parts).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    part, text, word, near, hashed = part[order], text[order], word[order], near[order], hashed[order]
+    used, ends = np.unique(part, return_counts=True)
+    ends = np.cumsum(ends)
+    # Entries of one text stay together, so that its identifier travels once for each part.
+    starts = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (text[1:] != text[:-1])][: len(part)])
+    texts = np.searchsorted(starts, ends)
+    far = np.cumsum(np.r_[0, (near < 0).sum(axis=1)])
+    return {
+        "part": pa.array(used.astype(np.int32)),
+        "ids": pa.ListArray.from_arrays(pa.array(np.r_[0, texts].astype(np.int32)), ids.take(pa.array(text[starts]))),
+        "entries": binaries(np.diff(np.r_[starts, len(part)]).astype(np.uint32), texts),
+        "hashed": binaries(hashed, ends),
+        "words": binaries(word[hashed], np.cumsum(np.r_[0, hashed])[ends]),
+        "near": binaries(np.maximum(near, NO_WORD).astype(np.uint16).ravel(), 2 * ends),
+        "far": binaries(near[near < 0], far[ends]),
+    }
 
 
 def score_frequent(
@@ -196,32 +209,46 @@ def score_frequent(
     return sizes, total(of, n).astype(np.int64), total(text[numbered], logs[second[numbered]]) + sizes * back + total(of, gain)
 
 
-def pair_scores(exploded: DataFrame, logs: np.ndarray, back: float) -> DataFrame:
-    """What pairs seen elsewhere add to a score, and the counts of hashed words: (id, n_words, seen, score)."""
-    role, n = F.col("role"), F.col("n")
-    # One exchange by word serves both windows; role and number travel as one column.
-    dealt = exploded.repartition("word").withColumns({
-        "role": F.col("counted").bitwiseAND(ROLES - 1), "n": F.shiftright("counted", 2)
-    })
-    counted = dealt.withColumn(
-        "elsewhere", F.sum("n").over(Window.partitionBy("word", "role", "other")) - n
-    ).withColumn("times", F.sum(F.when(role == ALONE, n)).over(Window.partitionBy("word")))
-    numbers = exploded.sparkSession.createDataFrame(pd.DataFrame({"number": np.arange(len(logs)), "log": logs}), "number long, log double")
-    one, two = (F.broadcast(numbers.toDF(f"{side}_number", f"{side}_log")) for side in ("one", "two"))
-    is_numbered = role == NUMBERED
-    found = (
-        counted.where((role == ALONE) | (F.col("elsewhere") > 0))
-        .join(one, F.when(is_numbered, F.shiftright("word", 16)).otherwise(F.col("other")) == F.col("one_number"), "left")
-        .join(two, F.when(is_numbered, F.col("word").bitwiseAND(NUMBERED_WORDS - 1)).otherwise(NO_WORD) == F.col("two_number"), "left")
-    )
-    word_log = F.when(is_numbered, 0.0).otherwise(F.log("times"))
-    # The second row of a pair of two hashed words only brings the count of its first word.
-    rest = (role == AFTER) & (F.col("other") < 0)
-    gain = F.log("elsewhere") - F.coalesce("one_log", F.lit(0.0)) - F.col("two_log") - word_log - back
-    return found.select(
-        "id", F.lit(0).cast("long").alias("n_words"), F.when((role == ALONE) | rest, 0).otherwise(n).cast("long").alias("seen"),
-        (n * F.when(role == ALONE, word_log).when(rest, -word_log).otherwise(gain)).alias("score"),
-    )
+def unpack_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of a part: position of the text among all identifiers, hashed word, and its neighbours or the pair."""
+
+    def values(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind)
+
+    entries, hashed = values("entries", np.uint32), values("hashed", np.bool_)
+    word = np.full(len(hashed), NO_WORD, dtype=np.int64)
+    word[hashed] = values("words", np.int64)
+    near = values("near", np.uint16).astype(np.int64)
+    near[near == NO_WORD] = values("far", np.int64)
+    return np.repeat(np.arange(len(entries)), entries), word, near.reshape(-1, 2)
+
+
+def score_pairs(text: np.ndarray, word: np.ndarray, near: np.ndarray, texts: int, logs: np.ndarray, back: float) -> tuple[np.ndarray, np.ndarray]:
+    """What each text gets for its hashed words and for its pairs that other texts have too: seen, score."""
+    plain, hashed = np.flatnonzero(word == NO_WORD), np.flatnonzero(word)
+    _, which, times = np.unique(word[hashed], return_inverse=True, return_counts=True)
+    alone = np.log(times)[which]
+    follows = near[hashed, 1] != TEXT_START
+    after = hashed[follows]
+    one, two, before, behind = near[plain, 0], near[plain, 1], near[hashed, 0], near[after, 1]
+    # A pair of two hashed words has its count with the second; its entry with the first only brings the count of that word.
+    rest = behind < 0
+    known = np.concatenate([
+        logs[one] + logs[two] + back,
+        np.where(before < 0, 0.0, logs[np.maximum(before, NO_WORD)]) + alone + back,
+        np.where(rest, 0.0, logs[np.maximum(behind, NO_WORD)] + back) + alone[follows],
+    ])
+    rest = np.r_[np.zeros(len(plain) + len(hashed), dtype=bool), rest]
+    keys = np.concatenate([one * NUMBERED_WORDS + two, word[hashed] * MIX + before, (word[after] * MIX + behind) * MIX])
+    _, at, pair, total = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    found, n = np.unique(pair * texts + np.concatenate([text[plain], text[hashed], text[after]]), return_counts=True)
+    pair, of = np.divmod(found, max(texts, 1))
+    elsewhere = total[pair] - n
+    kept = elsewhere > 0
+    at, of, n, elsewhere = at[pair[kept]], of[kept], n[kept], elsewhere[kept]
+    gain = n * (np.where(rest[at], 0.0, np.log(elsewhere)) - known[at])
+    seen = np.bincount(of, weights=np.where(rest[at], 0, n), minlength=texts)
+    return seen, np.bincount(of, weights=gain, minlength=texts) + np.bincount(text[hashed], weights=alone, minlength=texts)
 
 
 def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = BACKOFF) -> DataFrame:
@@ -238,26 +265,45 @@ def text_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     total = max(words.value.total, 1)
     logs = np.log(np.maximum(words.value.counts, 1))
     back = math.log(backoff) - math.log(total)
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = min(max(LEAST_PARTS, total // PART_WORDS), 1 << 16)
+    texts = docs.select(column(id_col).alias("id"), F.coalesce(column(text_col), F.lit("")).alias("text"))
+    id_type = texts.schema["id"].dataType
+    packed = StructType([
+        StructField("part", IntegerType()), StructField("ids", ArrayType(id_type)),
+        *(StructField(name, BinaryType()) for name in ("entries", "hashed", "words", "near", "far", "scores")),
+    ])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id")
             for run in runs(batch.column("text").to_pylist()):
-                text, *rows = map(pa.array, explode_pairs(*words.value.pairs(run)))
-                yield pa.RecordBatch.from_arrays([ids.take(text), *rows], names=["id", "word", "other", "counted"])
-                ids = ids.slice(len(run))
-
-    def score(texts: list[str]) -> dict[str, pa.Array]:
-        parts = [score_frequent(*words.value.pairs(run), frequent.value, logs, back) for run in runs(texts)]
-        kinds = {"n_words": pa.int64(), "seen": pa.int64(), "score": pa.float64()}
-        return {name: pa.array(np.concatenate([p[i] for p in parts] or [[]]), kind) for i, (name, kind) in enumerate(kinds.items())}
-
-    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).where("text is not null")
-    fields = StructType.fromDDL("word long, other long, counted long").fields
-    exploded = texts.mapInArrow(explode, StructType([StructField("id", texts.schema["id"].dataType), *fields]))
-    rare = pair_scores(exploded, logs, back)
-    plain = map_texts(docs, id_col, text_col, lambda: score, "n_words long, seen long, score double")
-    return plain.toDF("id", "n_words", "seen", "score").unionByName(rare).groupBy("id").agg(
+                own, ids = ids.slice(0, len(run)), ids.slice(len(run))
+                sizes, first, second = words.value.pairs(run)
+                # What a text gets without any other text's pairs travels along, so that texts are taken apart once.
+                scores = np.stack(score_frequent(sizes, first, second, frequent.value, logs, back), axis=1).astype(np.float64)
+                alone = {
+                    "part": pa.array([len(second) % parts], pa.int32()), "ids": pa.ListArray.from_arrays([0, len(own)], own),
+                    "scores": pa.array([scores.tobytes()]),
+                }
+                for columns in (alone, pack_pairs(own, sizes, first, second, parts)):
+                    missing = pa.nulls(len(columns["part"]), pa.binary())
+                    yield pa.RecordBatch.from_arrays([columns.get(name, missing) for name in packed.names], names=packed.names)
+
+    def score(part: pa.Table) -> pa.Table:
+        alone, pairs = (part.filter(test(part["scores"])) for test in (pc.is_valid, pc.is_null))
+        alone_ids, pair_ids = (rows["ids"].combine_chunks().flatten() for rows in (alone, pairs))
+        seen, gained = score_pairs(*unpack_pairs(pairs), len(pair_ids), logs, back)
+        found = np.flatnonzero((seen > 0) | (gained != 0))
+        scores = np.frombuffer(b"".join(alone["scores"].to_pylist())).reshape(-1, 3)
+        n_words, seen, gained = np.concatenate([scores, np.stack([np.zeros(len(found)), seen[found], gained[found]], axis=1)]).T
+        return pa.table({
+            "id": pa.chunked_array([alone_ids, pair_ids.take(pa.array(found))]),
+            "n_words": n_words.astype(np.int64), "seen": seen.astype(np.int64), "score": np.ascontiguousarray(gained),
+        })
+
+    fields = StructType.fromDDL("n_words long, seen long, score double").fields
+    scored = texts.mapInArrow(pack, packed).groupBy("part").applyInArrow(score, StructType([StructField("id", id_type), *fields]))
+    return scored.groupBy("id").agg(
         F.sum("n_words").alias("n_words"), F.sum("seen").alias("seen_words"), F.sum("score").alias("log_likelihood")
     ).withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))).withColumnRenamed("id", id_col)
 
